@@ -263,3 +263,70 @@ def response_validation(service_calls: DataFrame, keep_body: bool = False) -> Da
     if keep_body:
         cols.append("body")
     return checked.select(*cols)
+
+
+def distinct_requests(service_calls: DataFrame) -> DataFrame:
+    """One row per ``call_id``; a row logged twice is an identical copy."""
+    return service_calls.dropDuplicates(["call_id"])
+
+
+def request_rate_check(service_calls: DataFrame, limit_per_second: int = 5) -> DataFrame:
+    """Requests per run and the busiest calendar second against the limit."""
+    from coverlens.functions.timeutil import utc_trunc
+
+    req = distinct_requests(service_calls.select("call_id", "run_id", "sent_at"))
+    per_second = req.groupBy("run_id", utc_trunc("sent_at", "second").alias("_s")).agg(
+        F.count("*").alias("_n")
+    )
+    busiest = per_second.groupBy("run_id").agg(F.max("_n").alias("max_per_second"))
+    per_run = req.groupBy("run_id").agg(
+        F.count("*").alias("requests"),
+        F.min("sent_at").alias("first_sent"),
+        F.max("sent_at").alias("last_sent"),
+    )
+    return per_run.join(busiest, "run_id").select(
+        "run_id",
+        "requests",
+        "first_sent",
+        "last_sent",
+        "max_per_second",
+        (F.col("max_per_second") > limit_per_second).alias("over_limit"),
+    )
+
+
+def latency_percentiles(service_calls: DataFrame) -> DataFrame:
+    """Exact nearest-rank median and 95th percentile, and the maximum latency per run.
+
+    Latencies are counted per distinct value first; the running count over
+    those values finds the smallest latency with at least 50 % (95 %) of the
+    run's requests at or below it, using integer arithmetic only.
+    """
+    from pyspark.sql import Window
+
+    req = distinct_requests(service_calls.select("call_id", "run_id", "latency_ms"))
+    per_value = req.groupBy("run_id", "latency_ms").agg(F.count("*").alias("_n"))
+    w = Window.partitionBy("run_id").orderBy("latency_ms").rowsBetween(Window.unboundedPreceding, 0)
+    running = per_value.withColumn("_cum", F.sum("_n").over(w)).withColumn(
+        "_total", F.sum("_n").over(Window.partitionBy("run_id"))
+    )
+
+    def nearest_rank(pct: int):
+        return F.min(F.when(F.col("_cum") * 100 >= F.col("_total") * pct, F.col("latency_ms")))
+
+    return running.groupBy("run_id").agg(
+        F.first("_total").alias("requests"),
+        nearest_rank(50).cast("int").alias("p50_ms"),
+        nearest_rank(95).cast("int").alias("p95_ms"),
+        F.max("latency_ms").cast("int").alias("max_ms"),
+    )
+
+
+def rate_limit_by_hour(service_calls: DataFrame) -> DataFrame:
+    """Share of requests refused with 429, per UTC hour across runs."""
+    from coverlens.functions.timeutil import utc_trunc
+
+    req = distinct_requests(service_calls.select("call_id", "sent_at", "status"))
+    per_hour = req.groupBy(utc_trunc("sent_at", "hour").alias("hour")).agg(
+        F.count("*").alias("requests"), F.count_if(F.col("status") == 429).alias("rate_limited")
+    )
+    return per_hour.withColumn("share", F.col("rate_limited") / F.col("requests"))

@@ -104,6 +104,21 @@ def response_validation(spark: SparkSession, folder: str) -> DataFrame:
     return attempts.response_validation(Tables(spark, folder).service_calls)
 
 
+def request_rate_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run's busiest second of requests against the five-per-second limit."""
+    return attempts.request_rate_check(Tables(spark, folder).service_calls, 5)
+
+
+def latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact median, 95th percentile and maximum service latency per run."""
+    return attempts.latency_percentiles(Tables(spark, folder).service_calls)
+
+
+def rate_limit_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of requests refused with 429 per hour."""
+    return attempts.rate_limit_by_hour(Tables(spark, folder).service_calls)
+
+
 def merge_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     """The enriched listing table of recorded runs, paired by batch position."""
     t = Tables(spark, folder)
