@@ -19,9 +19,12 @@ from coverlens.operators import (
     extract,
     merge,
     registry,
+    service,
     supply,
     timeline,
 )
+from coverlens.plans import runs
+from coverlens.session import work_dir
 from coverlens.sources.pages import scan_pages as scan_snapshot_pages
 from coverlens.sources.tables import Tables
 
@@ -365,3 +368,100 @@ def first_covered_day(spark: SparkSession, folder: str) -> DataFrame:
     """First and last crawl day each catalog combination was listed."""
     t = Tables(spark, folder)
     return timeline.first_covered_day(t.enriched_ads, t.crawl_runs, t.catalog_entries)
+
+
+# service calls and end-to-end runs ---------------------------------------------
+#
+# In these jobs the classifier is the recorded one: every attempt is answered
+# with the reply stored for it in ``service_calls``, and pacing waits are
+# skipped because no live service is called. Pass an HttpTransport to the
+# functions in coverlens.plans.runs to call the live service instead.
+
+
+def _no_wait(seconds: float) -> None:
+    return None
+
+
+def _recorded_requests(t: Tables) -> DataFrame:
+    batched = batches.assign_batches(_stored_listings(t), t.crawl_runs)
+    requests = batches.build_requests(batched, t.crawl_runs).join(
+        t.crawl_runs.select("run_id", "max_attempts"), "run_id"
+    )
+    return service.with_recorded_attempts(requests, t.service_calls)
+
+
+def _stored_listings(t: Tables) -> DataFrame:
+    path = work_dir(t.spark, "raw-listings")
+    _listings(t).write.mode("overwrite").parquet(path)
+    return t.spark.read.parquet(path)
+
+
+def call_service(spark: SparkSession, folder: str) -> DataFrame:
+    """Send every batch of the saved pages to the (recorded) classifier; the attempt log."""
+    t = Tables(spark, folder)
+    log = service.call_service(_recorded_requests(t), service.RecordedTransport(), lanes=4, sleep=_no_wait)
+    path = work_dir(spark, "attempt-log")
+    log.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def enrich_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrich every listing of the saved pages through the (recorded) classifier."""
+    t = Tables(spark, folder)
+    result = runs.enrich_listings(
+        _stored_listings(t),
+        t.crawl_runs,
+        service.RecordedTransport(),
+        work_dir(spark, "attempt-log"),
+        lanes=4,
+        sleep=_no_wait,
+        recorded=t.service_calls,
+    )
+    return result.enriched
+
+
+def coverage_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages and catalog to listings, enriched listings, gap list and report; the report."""
+    t = Tables(spark, folder)
+    result = runs.coverage_run(
+        t.snapshots,
+        t.crawl_runs,
+        t.catalog_entries,
+        work_dir(spark, "coverage-run"),
+        service.RecordedTransport(),
+        lanes=4,
+        sleep=_no_wait,
+        recorded=t.service_calls,
+    )
+    if result.report is None:
+        return coverage.coverage_report(t.enriched_ads.limit(0), t.catalog_entries)
+    return result.report
+
+
+def replay_coverage_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Each crawl run from saved pages and recorded answers, with its catalog coverage."""
+    t = Tables(spark, folder)
+    return runs.replay_coverage_run(
+        t.snapshots, t.service_calls, t.crawl_runs, t.catalog_entries, work_dir(spark, "replay")
+    )
+
+
+def resume_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    """Batches of unfinished runs still to send, and the attempt to send next."""
+    t = Tables(spark, folder)
+    return runs.unsettled_batches(_batched(t), t.service_calls, t.crawl_runs)
+
+
+def retry_until_settled(spark: SparkSession, folder: str) -> DataFrame:
+    """Resend unsettled batches of unfinished runs until each is settled."""
+    t = Tables(spark, folder)
+    return runs.retry_until_settled(
+        _batched(t),
+        t.service_calls,
+        t.crawl_runs,
+        service.RecordedTransport(),
+        work_dir(spark, "retry"),
+        lanes=4,
+        sleep=_no_wait,
+        recorded=t.service_calls,
+    )
