@@ -11,10 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverlens.functions.keys import KEY
 from coverlens.operators import (
+    approx,
     attempts,
     batches,
     catalog,
+    classify,
+    clusters,
     coverage,
     extract,
     merge,
@@ -24,7 +28,8 @@ from coverlens.operators import (
     timeline,
 )
 from coverlens.plans import runs
-from coverlens.session import work_dir
+from coverlens.session import checkpoint_root, work_dir
+from coverlens.sources.csv_io import read_csv_table, write_csv_table
 from coverlens.sources.pages import scan_pages as scan_snapshot_pages
 from coverlens.sources.tables import Tables
 
@@ -465,3 +470,80 @@ def retry_until_settled(spark: SparkSession, folder: str) -> DataFrame:
         sleep=_no_wait,
         recorded=t.service_calls,
     )
+
+
+# exports, approximate aggregates, clusters and learned classifiers -------------
+
+
+ENRICHED_TYPES = {"run_id": "bigint"}
+
+
+def export_enriched_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the enriched export as a headered CSV folder and read it back by name."""
+    t = Tables(spark, folder)
+    path = work_dir(spark, "enriched-csv")
+    write_csv_table(t.enriched_ads, path)
+    back = read_csv_table(spark, path, ENRICHED_TYPES)
+    return back.select(*t.enriched_ads.columns)
+
+
+def approx_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Coverage report from approximate distinct counts."""
+    t = Tables(spark, folder)
+    return approx.approx_coverage_report(t.enriched_ads, t.catalog_entries)
+
+
+def approx_distinct_ads_per_combination(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct listings per listed combination."""
+    return approx.approx_distinct_ads_per_combination(Tables(spark, folder).enriched_ads)
+
+
+def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of prices per top-level group."""
+    return approx.approx_price_quantiles(Tables(spark, folder).enriched_ads)
+
+
+def approx_top_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty most repeated normalized titles."""
+    return approx.approx_top_titles(Tables(spark, folder).enriched_ads, 20)
+
+
+def product_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings linked transitively through shared part numbers or normalized titles."""
+    checkpoint_root(spark)
+    return clusters.product_clusters(Tables(spark, folder).enriched_ads)
+
+
+def _answered(t: Tables) -> DataFrame:
+    return merge.merge_enrichment(_batched(t), t.service_calls)
+
+
+def title_group_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted combination of every extracted listing from its title.
+
+    The trained model is stored under the shared checkpoint folder, and the
+    agreement with the service's answers on the recorded runs is written
+    beside it.
+    """
+    t = Tables(spark, folder)
+    model = classify.train_group_model(t.enriched_ads)
+    out = work_dir(spark, "title-group-model")
+    model.model.write().overwrite().save(f"{out}/model")
+    listings = _stored_listings(t)
+    predicted = model.predict(listings.select("snapshot_id", "card_pos", "title"))
+    answered = _answered(t).where(F.col("group0").isNotNull())
+    classify.agreement(predicted, answered, list(KEY)).write.mode("overwrite").json(f"{out}/agreement")
+    return predicted.select("snapshot_id", "card_pos", *KEY, "confidence")
+
+
+def brand_from_title(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted brand of every extracted listing from its title."""
+    t = Tables(spark, folder)
+    model = classify.train_brand_model(t.enriched_ads)
+    out = work_dir(spark, "brand-model")
+    model.model.write().overwrite().save(f"{out}/model")
+    listings = _stored_listings(t)
+    predicted = model.predict(listings.select("snapshot_id", "card_pos", "title"))
+    answered = _answered(t).where(F.col("marka").isNotNull())
+    classify.agreement(predicted, answered, ["marka"]).write.mode("overwrite").json(f"{out}/agreement")
+    return predicted.select("snapshot_id", "card_pos", "marka", "confidence")
