@@ -73,7 +73,7 @@ def page_cards(
     keep = list(keep)
     ship_package(pages.sparkSession)
     source = pages if include_unreadable else pages.where(F.col("html").isNotNull())
-    source = source.select(*keep, "html")
+    source = spread_small_input(source.select(*keep, "html"))
     out_fields = [f for f in source.schema.fields if f.name != "html"]
     out_schema = StructType(out_fields + [StructField("cards", ArrayType(CARD_TYPE, False), False)])
 
@@ -88,6 +88,23 @@ def page_cards(
     return source.mapInArrow(parse_batches, out_schema)
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a coarse batch input over the cluster before a Python stage.
+
+    A large table scans into many splits and is parsed where it lies. A
+    small one (a single row group, say) would be parsed by one task, so when
+    the scan has fewer partitions than the default parallelism its rows are
+    dealt round-robin to that many partitions. The shuffle only happens when
+    the input is small enough to fit in so few splits.
+    """
+    if df.isStreaming:
+        return df
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def _explode(cards_df: DataFrame, keep: Sequence[str], condition) -> DataFrame:
     return cards_df.select(*keep, F.inline(F.filter("cards", condition)))
 

@@ -27,7 +27,7 @@ from coverlens.operators import (
     supply,
     timeline,
 )
-from coverlens.plans import runs
+from coverlens.plans import runs, summary
 from coverlens.session import checkpoint_root, work_dir
 from coverlens.sources.csv_io import read_csv_table, write_csv_table
 from coverlens.sources.pages import scan_pages as scan_snapshot_pages
@@ -547,3 +547,12 @@ def brand_from_title(spark: SparkSession, folder: str) -> DataFrame:
     answered = _answered(t).where(F.col("marka").isNotNull())
     classify.agreement(predicted, answered, ["marka"]).write.mode("overwrite").json(f"{out}/agreement")
     return predicted.select("snapshot_id", "card_pos", "marka", "confidence")
+
+
+def run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One line per crawl run joining pages, listings, attempts, enriched and exported rows."""
+    t = Tables(spark, folder)
+    listings = _stored_listings(t)
+    batched = batches.assign_batches(listings, t.crawl_runs)
+    enriched = merge.merge_enrichment(batched, t.service_calls)
+    return summary.run_summary(t.crawl_runs, t.snapshots, listings, t.service_calls, enriched, t.enriched_ads)
