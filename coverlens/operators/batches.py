@@ -34,9 +34,9 @@ def number_listings(listings: DataFrame, bucket_ids: int = DEFAULT_BUCKET_IDS) -
     with_bucket = listings.withColumn("pos_bucket", bucket)
     local = Window.partitionBy("run_id", "pos_bucket").orderBy("snapshot_id", "card_pos")
     numbered = with_bucket.withColumn("local_pos", F.row_number().over(local) - 1)
-    # Totals come from the numbered rows, which are already partitioned by
-    # bucket, so the listings are computed and shuffled only once.
-    totals = numbered.groupBy("run_id", "pos_bucket").agg(F.count("*").alias("bucket_rows"))
+    # Totals are read off the numbered rows (the largest position plus one),
+    # so both branches share one shuffle and the listings are computed once.
+    totals = numbered.groupBy("run_id", "pos_bucket").agg((F.max("local_pos") + 1).alias("bucket_rows"))
     before = Window.partitionBy("run_id").orderBy("pos_bucket").rowsBetween(
         Window.unboundedPreceding, -1
     )

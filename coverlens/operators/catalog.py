@@ -116,7 +116,7 @@ def part_number_mentions(enriched: DataFrame, catalog: DataFrame, min_length: in
     each part number contributes its first ``min_length`` characters as a
     join key; only title/part pairs sharing that key are compared in full.
     """
-    trimmed = F.trim(F.col("catalog_number"))
+    trimmed = strip_unicode_space(F.col("catalog_number"))
     parts = (
         catalog.where(F.col("catalog_number").isNotNull())
         .select(trimmed.alias("part_number"))

@@ -38,20 +38,21 @@ def merge_items(batched: DataFrame, items: DataFrame) -> DataFrame:
 
     ``batched`` has the listing columns plus ``run_id, batch_no, slot``;
     ``items`` has ``run_id, batch_no, item_pos, fields``. Declared item keys
-    fill their columns; other keys go to ``extra``. ``title_mismatch`` is
+    fill their columns; other keys go to ``extra`` (null when there are
+    none). ``title_mismatch`` is
     true when the item has a title that is not exactly the listing's.
     """
     joined = batched.join(
         items.withColumnRenamed("item_pos", "slot"), ["run_id", "batch_no", "slot"], "inner"
     )
     fields = F.col("fields")
+    others = F.map_filter(fields, lambda k, v: ~F.array_contains(F.array(*[F.lit(c) for c in ITEM_COLUMNS]), k))
 
     def overlay(name: str):
         present = F.coalesce(F.map_contains_key(fields, F.lit(name)), F.lit(False))
         listing_value = F.col(name) if name in LISTING_FIELDS else F.lit(None).cast("string")
         return F.when(present, fields[name]).otherwise(listing_value)
 
-    declared = F.array(*[F.lit(c) for c in ITEM_COLUMNS])
     item_title_differs = F.coalesce(
         F.map_contains_key(fields, F.lit("title")), F.lit(False)
     ) & ~F.coalesce(fields["title"] == F.col("title"), F.lit(False))
@@ -67,7 +68,8 @@ def merge_items(batched: DataFrame, items: DataFrame) -> DataFrame:
         "region",
         "price",
         *[overlay(c).alias(c) for c in ITEM_COLUMNS if c != "title"],
-        F.map_filter(fields, lambda k, v: ~F.array_contains(declared, k)).alias("extra"),
+        # like the export, extra is null when the item has no other fields
+        F.when(F.size(others) > 0, others).alias("extra"),
         item_title_differs.alias("title_mismatch"),
     )
 
@@ -135,7 +137,11 @@ def misaligned_batches(batched: DataFrame, service_calls: DataFrame) -> DataFram
         .agg(F.min("slot").cast("int").alias("first_bad_slot"))
     )
     sizes = batched.groupBy("run_id", "batch_no").agg(F.count("*").cast("int").alias("n_titles"))
-    per_batch = counts.join(sizes, ["run_id", "batch_no"], "inner").join(bad, ["run_id", "batch_no"], "left")
+    per_batch = (
+        counts.join(sizes, ["run_id", "batch_no"], "left")
+        .join(bad, ["run_id", "batch_no"], "left")
+        .withColumn("n_titles", F.coalesce(F.col("n_titles"), F.lit(0)))
+    )
     return per_batch.where(
         F.col("first_bad_slot").isNotNull() | (F.col("n_returned") != F.col("n_titles"))
     ).select("run_id", "batch_no", "n_titles", "n_returned", "first_bad_slot")

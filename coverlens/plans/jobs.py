@@ -38,8 +38,19 @@ def _listings(t: Tables, keep=("snapshot_id", "run_id")) -> DataFrame:
     return extract.extract_listings(t.snapshots, keep)
 
 
+def _stored_listings(t: Tables, keep=("snapshot_id", "run_id")) -> DataFrame:
+    """Extracted listings written once to the shared folder and read back.
+
+    Jobs that use the listings more than once read this copy, so pages are
+    parsed once per job and a lost executor recomputes from storage.
+    """
+    path = work_dir(t.spark, "raw-listings")
+    _listings(t, keep).write.mode("overwrite").parquet(path)
+    return t.spark.read.parquet(path)
+
+
 def _batched(t: Tables) -> DataFrame:
-    return batches.assign_batches(_listings(t), t.crawl_runs)
+    return batches.assign_batches(_stored_listings(t), t.crawl_runs)
 
 
 # extraction ------------------------------------------------------------------
@@ -313,14 +324,14 @@ def dedup_enriched_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def pinned_ads(spark: SparkSession, folder: str) -> DataFrame:
     """Promoted listings that appear on most result pages of a run."""
-    return supply.pinned_ads(_listings(Tables(spark, folder)))
+    return supply.pinned_ads(_stored_listings(Tables(spark, folder)))
 
 
 # listings over time -----------------------------------------------------------
 
 
 def _sightings(t: Tables) -> DataFrame:
-    return _listings(t, ("snapshot_id", "run_id", "fetched_at"))
+    return _stored_listings(t, ("snapshot_id", "run_id", "fetched_at"))
 
 
 def listing_registry_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -395,12 +406,6 @@ def _recorded_requests(t: Tables) -> DataFrame:
     return service.with_recorded_attempts(requests, t.service_calls)
 
 
-def _stored_listings(t: Tables) -> DataFrame:
-    path = work_dir(t.spark, "raw-listings")
-    _listings(t).write.mode("overwrite").parquet(path)
-    return t.spark.read.parquet(path)
-
-
 def call_service(spark: SparkSession, folder: str) -> DataFrame:
     """Send every batch of the saved pages to the (recorded) classifier; the attempt log."""
     t = Tables(spark, folder)
