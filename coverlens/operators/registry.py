@@ -89,32 +89,61 @@ def listing_registry(sighted: DataFrame) -> DataFrame:
     return finish_registry(registry_state(sighted), ad_run_pairs(sighted))
 
 
-def price_history(sighted: DataFrame) -> DataFrame:
+# width of the time buckets that split an ad's sightings for price periods
+PRICE_BUCKET_MICROS = 3_600_000_000
+
+
+def price_history(sighted: DataFrame, bucket_micros: int = PRICE_BUCKET_MICROS) -> DataFrame:
     """Each listing's price periods.
 
     A period starts at an ad's first sighting and wherever the price text
-    differs from the previous sighting's. ``valid_to`` is the next period's
-    ``valid_from`` (null for the open period).
+    differs from the previous sighting's (ordered by ``fetched_at,
+    snapshot_id, card_pos``). ``valid_to`` is the next period's
+    ``valid_from``, null for the open period.
+
+    An ad promoted on most pages would put a large share of all sightings
+    into one window partition, so the sightings are split by (ad, time
+    bucket): each bucket compares neighbours and counts changes on its own,
+    a small per-bucket table (first and last price, changes) links each
+    bucket to the one before it and numbers the periods, and ``valid_to``
+    comes from an equi-join of period ``k`` with period ``k + 1``.
     """
     order = ["fetched_at", "snapshot_id", "card_pos"]
-    w = Window.partitionBy("ad_id").orderBy(*order)
-    flagged = sighted.select("ad_id", *order, "price").withColumn(
-        "_starts",
-        F.coalesce(F.lag("price").over(w) != F.col("price"), F.lit(True)).cast("int"),
+    rows = sighted.select("ad_id", *order, "price").withColumn(
+        "_b", F.floor(F.unix_micros("fetched_at") / F.lit(bucket_micros))
+    )
+    in_bucket = Window.partitionBy("ad_id", "_b").orderBy(*order)
+    prev = F.lag("price").over(in_bucket)
+    flagged = rows.withColumn(
+        "_inner_start", (prev.isNotNull() & (prev != F.col("price"))).cast("int")
+    ).withColumn("_inner_count", F.sum("_inner_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+    buckets = flagged.groupBy("ad_id", "_b").agg(
+        F.min_by("price", F.struct(*order)).alias("_first_price"),
+        F.max_by("price", F.struct(*order)).alias("_last_price"),
+        F.sum("_inner_start").alias("_inner_starts"),
+    )
+    over_buckets = Window.partitionBy("ad_id").orderBy("_b")
+    prev_last = F.lag("_last_price").over(over_buckets)
+    linked = buckets.withColumn(
+        "_first_start", (prev_last.isNull() | (prev_last != F.col("_first_price"))).cast("int")
+    ).withColumn("_starts", F.col("_first_start") + F.col("_inner_starts"))
+    linked = linked.withColumn(
+        "_offset",
+        F.coalesce(F.sum("_starts").over(over_buckets.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    ).select("ad_id", "_b", "_first_start", "_offset")
+    numbered = flagged.join(linked, ["ad_id", "_b"]).withColumn(
+        "_period", F.col("_offset") + F.col("_first_start") + F.col("_inner_count")
     )
-    numbered = flagged.withColumn("_period", F.sum("_starts").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     periods = numbered.groupBy("ad_id", "_period").agg(
         F.min_by("price", F.struct(*order)).alias("price"),
         F.min("fetched_at").alias("valid_from"),
         F.count("*").alias("sightings"),
     )
-    nxt = Window.partitionBy("ad_id").orderBy("_period")
-    return periods.select(
-        "ad_id",
-        "valid_from",
-        F.lead("valid_from").over(nxt).alias("valid_to"),
-        "price",
-        "sightings",
+    following = periods.select(
+        "ad_id", (F.col("_period") - 1).alias("_period"), F.col("valid_from").alias("valid_to")
+    )
+    return periods.join(following, ["ad_id", "_period"], "left").select(
+        "ad_id", "valid_from", "valid_to", "price", "sightings"
     )
 
 
