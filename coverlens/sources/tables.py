@@ -15,6 +15,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLE_NAMES = ("crawl_runs", "snapshots", "service_calls", "enriched_ads", "catalog_entries")
 
+_ENRICHED_TEXT = (
+    "ad_id title url region price raw_item day marka model catalog_number "
+    "group0 group1 group2 group3 group4 clear_item extra"
+).split()
+
+# Declared schemas: reading with them skips schema inference, and a file
+# with extra columns still reads.
+SCHEMAS = {
+    "crawl_runs": (
+        "run_id bigint, search_query string, region_hint string, started_at timestamp, "
+        "finished_at timestamp, request_day date, batch_size int, max_attempts int, "
+        "pause_ms int, source_tag string"
+    ),
+    "snapshots": (
+        "snapshot_id bigint, run_id bigint, page_no int, file_path string, "
+        "fetched_at timestamp, arrived_at timestamp, html string"
+    ),
+    "service_calls": (
+        "call_id bigint, run_id bigint, batch_no int, attempt int, sent_at timestamp, "
+        "n_titles int, status int, error string, latency_ms int, body string"
+    ),
+    "enriched_ads": "run_id bigint, " + ", ".join(f"{c} string" for c in _ENRICHED_TEXT),
+    "catalog_entries": ", ".join(
+        f"{c} string"
+        for c in "title marka model catalog_number group0 group1 group2 group3 group4".split()
+    ),
+}
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -28,7 +56,10 @@ class Tables:
         self.folder = folder
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(table_path(self.folder, name))
+        reader = self.spark.read
+        if name in SCHEMAS:
+            reader = reader.schema(SCHEMAS[name])
+        return reader.parquet(table_path(self.folder, name))
 
     @property
     def crawl_runs(self) -> DataFrame:
