@@ -7,9 +7,11 @@ connected components of these links, labelled by their smallest ``ad_id``.
 The graph is bipartite (ads and shared values), so no ad-to-ad pairs are
 ever formed, even for a value shared by a large share of all ads. Labels
 spread by alternating minimum aggregations, ads to values and values back to
-ads, until no label changes; each round's labels are checkpointed to cut the
-lineage. The minimum aggregations combine map-side, so a heavily shared
-value costs one row per partition in each shuffle.
+ads, and then jump: every ad takes its label's own label, so long chains
+collapse in a logarithmic number of rounds. Rounds repeat until no label
+changes; each round's labels are checkpointed to cut the lineage. The
+minimum aggregations combine map-side, so a heavily shared value costs one
+row per partition in each shuffle.
 """
 
 from __future__ import annotations
@@ -42,11 +44,19 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int | None
     while max_rounds is None or rounds < max_rounds:
         value_labels = edges.join(labels, "ad_id").groupBy("value").agg(F.min("label").alias("vlabel"))
         offered = edges.join(value_labels, "value").groupBy("ad_id").agg(F.min("vlabel").alias("offer"))
-        updated = labels.join(offered, "ad_id", "left").select(
+        spread = labels.join(offered, "ad_id", "left").select(
             "ad_id",
+            F.col("label").alias("_old"),
             F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("_changed"),
-        ).checkpoint()
+        )
+        # a label is itself an ad of the same component; take that ad's label too
+        jumps = labels.select(F.col("ad_id").alias("label"), F.col("label").alias("_jump"))
+        updated = spread.join(jumps, "label", "left").select(
+            "ad_id",
+            F.least(F.col("label"), F.coalesce(F.col("_jump"), F.col("label"))).alias("label"),
+            "_old",
+        )
+        updated = updated.withColumn("_changed", F.col("label") < F.col("_old")).drop("_old").checkpoint()
         rounds += 1
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverlens.functions.keys import KEY, normalized_keys
@@ -81,8 +81,6 @@ def top_gaps(enriched: DataFrame, catalog: DataFrame, n: int = 20, keys: Sequenc
     """
     top = gap_rows(enriched, catalog, keys).orderBy(*gap_order(keys)).limit(n)
     # the ranks come from at most n rows, so one window partition is fine here
-    from pyspark.sql import Window
-
     w = Window.orderBy(*gap_order(keys))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), *top.columns)
 
@@ -288,8 +286,6 @@ def regional_gaps(enriched: DataFrame, catalog: DataFrame) -> DataFrame:
     ``listed_elsewhere`` is true when any listing has the key: a gap region
     has none, so such a listing belongs to another region or to none.
     """
-    from pyspark.sql import Window
-
     regional = enriched.where(F.col("region").isNotNull())
     regions = regional.select("region").distinct()
     n_regions = regions.count()
@@ -328,3 +324,16 @@ def search_query_coverage(enriched: DataFrame, crawl_runs: DataFrame, catalog: D
         "runs",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("covered_combinations", "unique_combinations")],
     )
+
+
+def gap_priority_by_group0(enriched: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per top-level group: missing combinations and their total catalog rows,
+    the weight of the group's gaps, with its share of all missing weight."""
+    freq = catalog_frequency(catalog)
+    missing = freq.join(distinct_keys(enriched), list(KEY), "left_anti")
+    per_group = missing.groupBy("group0").agg(
+        F.count("*").alias("missing_combinations"), F.sum("frequency").alias("missing_catalog_rows")
+    )
+    # one row per top-level group reaches this window
+    total = F.sum("missing_catalog_rows").over(Window.partitionBy())
+    return per_group.withColumn("weight_share", F.col("missing_catalog_rows") / total)

@@ -246,3 +246,18 @@ def titles_to_classify(listings: DataFrame, enriched: DataFrame) -> DataFrame:
         F.count("*").alias("listings"), F.min("snapshot_id").alias("first_snapshot_id")
     )
     return per_title.join(known, "title", "left_anti")
+
+
+def cache_hit_rate(listings: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Per run: listings, those whose title the classification cache already
+    knows (equal to a non-null ``raw_item``), distinct titles, and the share
+    of listings that need no service call."""
+    known = enriched.where(F.col("raw_item").isNotNull()).select(F.col("raw_item").alias("title")).distinct()
+    known = known.withColumn("_known", F.lit(True))
+    tagged = listings.select("run_id", "title").join(known, "title", "left")
+    per_run = tagged.groupBy("run_id").agg(
+        F.count("*").alias("listings"),
+        F.count_if(F.coalesce(F.col("_known"), F.lit(False))).alias("known_listings"),
+        F.count_distinct("title").alias("titles"),
+    )
+    return per_run.withColumn("hit_share", F.col("known_listings") / F.col("listings"))

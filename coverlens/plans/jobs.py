@@ -561,3 +561,15 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     batched = batches.assign_batches(listings, t.crawl_runs)
     enriched = merge.merge_enrichment(batched, t.service_calls)
     return summary.run_summary(t.crawl_runs, t.snapshots, listings, t.service_calls, enriched, t.enriched_ads)
+
+
+def classification_cache_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per crawl run, the share of extracted listings the classification cache already answers."""
+    t = Tables(spark, folder)
+    return registry.cache_hit_rate(_listings(t), t.enriched_ads)
+
+
+def gap_priority_by_group0(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing combinations per top-level group, weighted by catalog rows."""
+    t = Tables(spark, folder)
+    return coverage.gap_priority_by_group0(t.enriched_ads, t.catalog_entries)
