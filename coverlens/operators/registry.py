@@ -147,21 +147,21 @@ def price_history(sighted: DataFrame, bucket_micros: int = PRICE_BUCKET_MICROS)
     )
 
 
-def upsert_price_history(history: DataFrame, new_sightings: DataFrame, old_sightings_tail: DataFrame) -> DataFrame:
-    """Merge new sightings into stored price periods.
-
-    ``old_sightings_tail`` is the last stored sighting of every ad (its open
-    period's end). Periods of ads not seen in the batch are kept as they are;
-    for seen ads, the open period is reopened with the new sightings so a
-    price change closes it.
+def upsert_price_history(history: DataFrame, stored_sightings: DataFrame, new_sightings: DataFrame) -> DataFrame:
+    """Merge a batch of new sightings into stored price periods.
+
+    Periods of ads the batch does not mention stay as stored. For ads it
+    mentions, the periods are rebuilt from their stored sightings plus the
+    new ones, so a changed price closes the open period and a page that
+    arrives late lands in its place in time instead of reopening history.
+    Only the mentioned ads' sightings are read back.
     """
     seen = new_sightings.select("ad_id").distinct()
     untouched = history.join(seen, "ad_id", "left_anti")
-    closed = history.join(seen, "ad_id", "left_semi").where(F.col("valid_to").isNotNull())
-    reopened = price_history(old_sightings_tail.join(seen, "ad_id", "left_semi").unionByName(new_sightings))
-    open_start = history.where(F.col("valid_to").isNull()).select("ad_id", F.col("valid_from").alias("_open"))
-    fresh = reopened.join(open_start, "ad_id", "left")
-    return untouched.unionByName(closed).unionByName(fresh.drop("_open"))
+    columns = ["ad_id", "fetched_at", "snapshot_id", "card_pos", "price"]
+    mentioned = stored_sightings.select(*columns).join(seen, "ad_id", "left_semi")
+    rebuilt = price_history(mentioned.unionByName(new_sightings.select(*columns)))
+    return untouched.unionByName(rebuilt.select(*history.columns))
 
 
 def new_listings_per_day(sighted: DataFrame) -> DataFrame:
