@@ -181,3 +181,8 @@ def snapshot_health(snapshots: DataFrame) -> DataFrame:
         (F.col("cards") - F.col("listings")).alias("rejected"),
         F.when(F.col("first_id") < F.col("snapshot_id"), F.col("first_id")).alias("duplicate_of"),
     )
+
+
+def quarantined_pages(health: DataFrame) -> DataFrame:
+    """Pages to set aside: unreadable ones and repeated saves of a run's page."""
+    return health.where((F.col("status") == "unreadable") | F.col("duplicate_of").isNotNull())

@@ -122,11 +122,24 @@ def coverage_run(
     enriched = _store(result.enriched, f"{out_dir}/enriched")
     write_csv_table(enriched.withColumn("extra", F.to_json("extra")), f"{out_dir}/enriched_csv")
     gaps = coverage.find_missing_coverage(enriched, catalog)
-    write_csv_table(gaps, f"{out_dir}/missing_coverage")
+    write_gap_list(gaps, f"{out_dir}/missing_coverage")
     report = _store(coverage.coverage_report(enriched, catalog), f"{out_dir}/report")
     return CoverageRun(listings, enriched, result.stats, gaps, report)
 
 
+def write_gap_list(gaps: DataFrame, path: str) -> None:
+    """Write the gap list as a headered CSV folder in priority order.
+
+    The sort is a range partitioning, so part files follow each other in
+    order. With no gaps the folder still holds the header line, so a reader
+    sees the columns.
+    """
+    write_csv_table(gaps, path)
+    spark = gaps.sparkSession
+    if spark.read.option("header", "true").csv(path).columns != gaps.columns:
+        write_csv_table(gaps.coalesce(1), path)
+
+
 def group_gap_rows(keyed: DataFrame, group: str, groups: DataFrame, catalog: DataFrame) -> DataFrame:
     """Gap rows of each group: catalog ``(key, marka, model)`` pairs whose key
     no row of that group has, with the key's catalog frequency.
@@ -248,7 +261,8 @@ def retry_until_settled(
     Each round sends only the unsettled batches, continuing their attempt
     numbers, and appends the new attempts to the log folder. The loop ends
     because every round settles a batch or raises its attempt number toward
-    the run's limit. A run whose batches are all settled is finished.
+    the run's limit. Runs whose batches are all settled are written to
+    ``finished_runs`` in the log folder.
     """
     spark = batched.sparkSession
     batched = _store(batched, f"{log_dir}/batched")
@@ -282,4 +296,7 @@ def retry_until_settled(
         rounds += 1
     outcomes = attempts.batch_outcomes(log, crawl_runs)
     open_runs = crawl_runs.where(F.col("finished_at").isNull()).select("run_id")
+    # a run is finished once no batch of it is left to send
+    still_open = spark.read.parquet(f"{log_dir}/pending-{rounds}").select("run_id").distinct()
+    open_runs.join(still_open, "run_id", "left_anti").write.mode("overwrite").parquet(f"{log_dir}/finished_runs")
     return outcomes.join(open_runs, "run_id", "left_semi")
