@@ -109,12 +109,17 @@ def catalog_number_matches(enriched: DataFrame, catalog: DataFrame) -> DataFrame
 def part_number_mentions(enriched: DataFrame, catalog: DataFrame, min_length: int = MIN_PART_NUMBER) -> DataFrame:
     """Listings whose title mentions a catalog part number.
 
-    A part number is a trimmed catalog number of at least ``min_length``
-    characters; it matches when it occurs, case-insensitively, inside a
-    listing title. Instead of testing every title against every part number,
-    each title is cut into all its substrings of length ``min_length`` and
-    each part number contributes its first ``min_length`` characters as a
-    join key; only title/part pairs sharing that key are compared in full.
+    A part number is a catalog number, trimmed of Unicode white space, of at
+    least ``min_length`` characters; it matches when it occurs,
+    case-insensitively, inside a listing title.
+
+    Instead of testing every title against every part number, each distinct
+    title is cut into its substrings of length ``min_length`` and each part
+    number offers its first ``min_length`` characters; only titles and part
+    numbers sharing such a substring are compared in full. The substrings
+    travel with a 64-bit hash of the title rather than the title itself; a
+    hash collision can only add candidates, which the full comparison on the
+    real text removes.
     """
     trimmed = strip_unicode_space(F.col("catalog_number"))
     parts = (
@@ -126,15 +131,15 @@ def part_number_mentions(enriched: DataFrame, catalog: DataFrame, min_length: in
         .withColumn("_lower", F.lower("part_number"))
         .withColumn("_gram", F.substring("_lower", 1, min_length))
     )
-    titles = enriched.where(F.col("title").isNotNull()).groupBy("ad_id", "title").agg(
+    ad_titles = enriched.where(F.col("title").isNotNull()).groupBy("ad_id", "title").agg(
         F.count("*").alias("listing_rows")
-    ).withColumn("_ltitle", F.lower("title"))
+    )
+    titles = ad_titles.select("title").distinct().select(
+        "title", F.lower("title").alias("_ltitle"), F.xxhash64("title").alias("_tid")
+    )
     n = F.char_length("_ltitle")
     grams = titles.select(
-        "ad_id",
-        "title",
-        "listing_rows",
-        "_ltitle",
+        "_tid",
         F.explode(
             F.when(
                 n >= min_length,
@@ -145,5 +150,8 @@ def part_number_mentions(enriched: DataFrame, catalog: DataFrame, min_length: in
             ).otherwise(F.array().cast("array<string>"))
         ).alias("_gram"),
     ).distinct()
-    pairs = grams.join(parts, "_gram").where(F.col("_ltitle").contains(F.col("_lower")))
-    return pairs.select("ad_id", "title", "part_number", "catalog_lines", "listing_rows").distinct()
+    candidates = grams.join(parts, "_gram").select("_tid", "part_number", "_lower", "catalog_lines").distinct()
+    matched = candidates.join(titles, "_tid").where(F.col("_ltitle").contains(F.col("_lower")))
+    return matched.select("title", "part_number", "catalog_lines").join(ad_titles, "title").select(
+        "ad_id", "title", "part_number", "catalog_lines", "listing_rows"
+    )

@@ -23,17 +23,28 @@ from coverlens.functions.keys import KEY, null_as_empty
 
 # separator of the key parts inside one label string
 _SEP = "\u0001"
-# Hashed term space. Naive Bayes aggregates a dense labels x features matrix,
-# so the width bounds training memory: 2^15 doubles per label.
-NUM_FEATURES = 1 << 15
+# Naive Bayes aggregates a dense labels x features matrix of doubles in every
+# training task, so the hashed term space is sized from the number of labels
+# to keep that matrix within this many bytes, between 2^10 and 2^15 terms.
+MATRIX_BYTES = 16 << 20
+MIN_FEATURES = 1 << 10
+MAX_FEATURES = 1 << 15
 
 
-def _features() -> list:
+def feature_width(n_labels: int, budget: int = MATRIX_BYTES) -> int:
+    """The largest power of two of hashed terms whose matrix fits the budget."""
+    width = MAX_FEATURES
+    while width > MIN_FEATURES and n_labels * width * 8 > budget:
+        width //= 2
+    return width
+
+
+def _features(width: int) -> list:
     return [
         RegexTokenizer(inputCol="text", outputCol="_words", pattern="[^\\p{L}\\p{N}]+", toLowercase=True),
         NGram(n=2, inputCol="_words", outputCol="_pairs"),
         SQLTransformer(statement="SELECT *, concat(_words, _pairs) AS _terms FROM __THIS__"),
-        HashingTF(inputCol="_terms", outputCol="features", numFeatures=NUM_FEATURES),
+        HashingTF(inputCol="_terms", outputCol="features", numFeatures=width),
     ]
 
 
@@ -44,8 +55,8 @@ def fit_text_classifier(rows: DataFrame, label_col: str, out_col: str) -> Pipeli
     and ``probability``; it needs no label column to predict and can be saved
     as one model.
     """
-    features = PipelineModel(stages=_features())
     indexer = StringIndexer(inputCol=label_col, outputCol="label").fit(rows)
+    features = PipelineModel(stages=_features(feature_width(len(indexer.labels))))
     train = indexer.transform(features.transform(rows))
     nb = NaiveBayes(featuresCol="features", labelCol="label", smoothing=0.1, modelType="multinomial").fit(train)
     to_label = IndexToString(inputCol="prediction", outputCol=out_col, labels=list(indexer.labels))
