@@ -88,9 +88,13 @@ class _CardParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.stack: list[_Element] = []
         self.cards: list[dict] = []
-        self.collecting: list[_Element] = []
         self.pending: list[str] = []
 
+    def updatepos(self, i: int, j: int) -> int:
+        # Positions only serve error messages; skipping the line counting
+        # saves a pass over every piece of the page.
+        return j
+
     # text handling ---------------------------------------------------------
 
     def handle_data(self, data: str) -> None:
@@ -243,6 +247,8 @@ def parse_cards(html: str) -> list[Card]:
     Windows line ends become ``\\n`` first. ``card_pos`` numbers the kept
     cards from 0 and is ``None`` for rejected ones, whose ``reason`` says why.
     """
+    if CARD_ATTR not in html:
+        return []
     parser = _CardParser()
     parser.feed(html.replace("\r\n", "\n"))
     parser.close()

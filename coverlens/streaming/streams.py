@@ -207,8 +207,13 @@ def stream_daily_page_counts(pages: DataFrame, out_dir: str, checkpoint: str, gr
     """
     ship_package(pages.sparkSession)
     day = utc_date("fetched_at")
-    grace = F.expr(f"INTERVAL {int(grace_hours)} HOURS")
-    closes = F.to_timestamp(F.date_add(day, 1)) + grace
+    grace_us = int(grace_hours) * 3_600_000_000
+
+    def closing_time(d):
+        # end of the UTC day plus the grace period, independent of the session time zone
+        return F.timestamp_micros((F.unix_date(d).cast("bigint") + 1) * F.lit(86_400_000_000) + F.lit(grace_us))
+
+    closes = closing_time(day)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -228,7 +233,7 @@ def stream_daily_page_counts(pages: DataFrame, out_dir: str, checkpoint: str, gr
         clock = batch.agg(F.max("arrived_at")).first()[0]
         if clock is not None:
             totals = read_daily_page_counts(spark, out_dir)
-            closing = totals.where(F.to_timestamp(F.date_add("day", 1)) + grace < F.lit(clock))
+            closing = totals.where(closing_time(F.col("day")) < F.lit(clock))
             emitted = _emitted_days(spark, out_dir, batch_id)
             if emitted is not None:
                 closing = closing.join(emitted, "day", "left_anti")
