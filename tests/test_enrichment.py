@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from coverlens.operators.batches import assign_batches
 from coverlens.operators.service import Reply, ScriptedTransport, send_requests
 from coverlens.plans import runs
 
@@ -151,3 +152,38 @@ def test_coverage_run_stops_when_no_listings(spark, scratch):
     cat = spark.createDataFrame([("a", "b", "c", None, None)], "group0 string, group1 string, group2 string, marka string, model string")
     result = runs.coverage_run(pages, crawl_runs(spark), cat, scratch, ScriptedTransport(), sleep=no_wait)
     assert result.enriched is None and result.listings.count() == 0
+
+
+def test_retry_loop_resumes_attempt_numbers_and_finishes_runs(spark, scratch):
+    lst = listings(spark, 5)
+    runs_df = crawl_runs(spark, batch_size=2, max_attempts=3).withColumn("finished_at", F.lit(None).cast("timestamp"))
+    batched = assign_batches(lst, runs_df)
+    # made-up log of an interrupted run: batch 0 answered, batch 1 refused once with 503, batch 2 never sent
+    log = spark.createDataFrame(
+        [(1, 1, 0, 0, 2, 200, None, 1, items(2)), (2, 1, 1, 0, 2, 503, None, 1, "busy")],
+        "call_id bigint, run_id bigint, batch_no int, attempt int, n_titles int, status int, error string, latency_ms int, body string",
+    ).withColumn("sent_at", F.current_timestamp())
+    pending = runs.unsettled_batches(batched, log, runs_df).orderBy("batch_no").collect()
+    assert [(r.batch_no, r.next_attempt, r.n_titles) for r in pending] == [(1, 1, 2), (2, 0, 1)]
+    outcome = runs.retry_until_settled(batched, log, runs_df, ScriptedTransport(), scratch, sleep=no_wait)
+    finals = {r.batch_no: (r.final, r.attempts) for r in outcome.collect()}
+    assert finals == {0: ("enriched", 1), 1: ("enriched", 2), 2: ("enriched", 1)}
+    finished = [r.run_id for r in spark.read.parquet(os.path.join(scratch, "finished_runs")).collect()]
+    assert finished == [1]
+
+
+def test_coverage_run_end_to_end(spark, scratch):
+    # made-up pages: four cards, one rejected, the echo service answers every title
+    cards = "".join(
+        f'<div data-item-id="{i}"><h3 data-marker="item-title">Part {i}</h3></div>' for i in range(3)
+    ) + '<div data-item-id=""><h3 data-marker="item-title">x</h3></div>'
+    pages = spark.createDataFrame([(1, 1, cards)], "snapshot_id bigint, run_id bigint, html string")
+    cat = spark.createDataFrame(
+        [("a", "b", "c", "m", "1"), ("", "", "", None, None)],
+        "group0 string, group1 string, group2 string, marka string, model string",
+    )
+    result = runs.coverage_run(pages, crawl_runs(spark), cat, scratch, ScriptedTransport(), sleep=no_wait)
+    assert result.listings.count() == 3 and result.enriched.count() == 3
+    assert tuple(result.report.first()) == (2, 1, 1, 50.0)
+    gaps = spark.read.option("header", "true").csv(os.path.join(scratch, "missing_coverage")).collect()
+    assert [(g.group0, g.frequency) for g in gaps] == [("a", "1")]
