@@ -276,18 +276,27 @@ def stream_enrichment_stats(
 ) -> StreamingQuery:
     """Keep per-run service counters current as attempt log rows stream in.
 
-    Each micro-batch appends its rows to a stored log, then recomputes the
-    counters of the runs it touched from their whole stored log, so copies
-    and out-of-order rows resolve exactly as in the batch statistics. The
+    Each micro-batch appends its rows to a stored log partitioned by run,
+    then recomputes the counters of the runs it touched (a handful per batch,
+    collected as a list) from their whole stored log, so copies and
+    out-of-order rows resolve exactly as in the batch statistics. The
     statistics table keeps one version per run and micro-batch.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_version(batch, f"{out_dir}/log", batch_id)
-        touched = batch.select("run_id").distinct()
-        log = spark.read.parquet(f"{out_dir}/log").where(F.col("batch_id") <= batch_id).drop("batch_id")
-        stats = attempts.enrichment_stats(log.join(touched, "run_id", "left_semi"), crawl_runs)
+        # the stored log is partitioned by run, so reading back the touched runs
+        # prunes to their folders instead of scanning every earlier batch
+        batch.write.mode("overwrite").partitionBy("run_id").parquet(f"{out_dir}/log/batch_id={batch_id}")
+        touched = [r[0] for r in batch.select("run_id").distinct().collect()]
+        if not touched:
+            return
+        log = (
+            spark.read.parquet(f"{out_dir}/log")
+            .where(F.col("run_id").isin(touched) & (F.col("batch_id") <= batch_id))
+            .drop("batch_id")
+        )
+        stats = attempts.enrichment_stats(log, crawl_runs)
         write_version(stats, f"{out_dir}/stats", batch_id)
 
     return _run(log_stream, handle, checkpoint, wait)
