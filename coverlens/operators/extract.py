@@ -186,3 +186,22 @@ def snapshot_health(snapshots: DataFrame) -> DataFrame:
 def quarantined_pages(health: DataFrame) -> DataFrame:
     """Pages to set aside: unreadable ones and repeated saves of a run's page."""
     return health.where((F.col("status") == "unreadable") | F.col("duplicate_of").isNotNull())
+
+
+def union_listings(page_sets: Sequence[DataFrame]) -> DataFrame:
+    """Listings of several page sets in one table; repeated pages stay repeated.
+
+    Each set has ``page_id`` and ``html``. A page's id is prefixed with the
+    index of its set (``"0:"``, ``"1:"``, ...), so ``(page_id, card_pos)``
+    identifies a listing even when two sets hold the same file name.
+    """
+    parts = [
+        extract_listings(pages.withColumn("page_id", F.concat(F.lit(f"{i}:"), F.col("page_id"))), ("page_id",))
+        for i, pages in enumerate(page_sets)
+    ]
+    if not parts:
+        raise ValueError("no page sets given")
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
