@@ -69,12 +69,6 @@ def attempt_outcome(status: Column, error: Column, body: Column) -> Column:
     )
 
 
-def returned_items(status: Column, body: Column) -> Column:
-    """Item count of an ``ok`` answer: the array length, 0 when absent."""
-    n = F.coalesce(items_length(body), F.lit(0))
-    return n
-
-
 def processed_items(body: Column) -> Column:
     """``processed_data`` as an array of field maps, null for unusable bodies.
 

@@ -21,9 +21,6 @@ from pyspark.sql import functions as F
 # snapshot ids per numbering bucket; bounds the rows any one task numbers
 DEFAULT_BUCKET_IDS = 1 << 14
 
-# the most titles the classifier accepts in one request
-MAX_BATCH_SIZE = 200
-
 
 def number_listings(listings: DataFrame, bucket_ids: int = DEFAULT_BUCKET_IDS) -> DataFrame:
     """Add ``pos``: the 0-based position of each listing within its run.

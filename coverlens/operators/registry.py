@@ -30,11 +30,11 @@ def sightings(listings: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def registry_state(sighted: DataFrame) -> DataFrame:
-    """Mergeable registry state: one row per ``ad_id`` plus its run set.
+    """Mergeable registry state: per ``ad_id`` the first and last sighting,
+    the number of sightings and the latest sighting's values.
 
-    Returns ``(registry, ad_runs)``-style columns in one table: the counts and
-    latest values per ad, and ``runs`` as distinct run ids per ad are kept in
-    a separate pair table by :func:`merge_registry`.
+    The distinct runs per ad are kept apart, as ``(ad_id, run_id)`` pairs
+    (:func:`ad_run_pairs`), because a count of runs cannot be merged.
     """
     latest = F.max(F.struct("fetched_at", "snapshot_id", "card_pos", *REGISTRY_VALUES)).alias("_latest")
     return sighted.groupBy("ad_id").agg(

@@ -52,16 +52,6 @@ def write_version(df: DataFrame, out_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
 
-def read_versions(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
-    """All stored versions with their ``batch_id``; empty before the first batch."""
-    try:
-        return spark.read.parquet(out_dir)
-    except Exception as error:
-        if "PATH_NOT_FOUND" not in str(error) and "UNABLE_TO_INFER_SCHEMA" not in str(error):
-            raise
-        return spark.createDataFrame([], schema.add("batch_id", "int"))
-
-
 def latest_versions(versions: DataFrame, keys: list[str]) -> DataFrame:
     """The newest stored version of every key."""
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())

@@ -130,3 +130,19 @@ def test_laws(spark, listed, wanted, partitions):
     assert not miss & cov and len(miss | cov) == total
     doubled = coverage.coverage_report(e.unionByName(e), c.unionByName(c)).first()
     assert tuple(doubled)[:3] == (total, covered, missing)
+
+
+def test_clean_catalog_passes_rows_without_problems(spark):
+    from coverlens.operators.catalog import catalog_validation, clean_catalog
+
+    cols = "title string, marka string, model string, catalog_number string, group0 string, group1 string, group2 string, group3 string, group4 string"
+    rows = [
+        ("t", "m", "1", "n", "a", "b", "c", None, None),
+        ("t", "m", "1", "n", "a", " b", "c", None, None),
+        ("t", "m", "1", "n", "a", "　", "c", None, None),
+        ("t", "m", "1", "n", None, "b", "c", None, None),
+    ]
+    cat = spark.createDataFrame(rows, cols)
+    assert [tuple(r) for r in clean_catalog(cat).collect()] == [rows[0]]
+    problems = sorted((r.group1, r.problem, r.copies) for r in catalog_validation(cat).collect())
+    assert problems == [(" b", "padded_key", 1), ("b", "blank_key", 1), ("　", "blank_key", 1)]

@@ -127,3 +127,12 @@ def test_extraction_through_spark_skips_unreadable_and_repeats(spark):
         4: ("unreadable", 0, 0, 0, None),
         5: ("ok", 1, 0, 1, None),
     }
+
+
+def test_quarantine_keeps_unreadable_and_repeated_pages(spark):
+    from coverlens.operators.extract import quarantined_pages
+
+    rows = [(1, 10, FULL), (2, 10, FULL), (3, 10, None), (4, 10, card("9"))]
+    pages = spark.createDataFrame(rows, "snapshot_id bigint, run_id bigint, html string")
+    got = sorted(r.snapshot_id for r in quarantined_pages(snapshot_health(pages)).collect())
+    assert got == [2, 3]
