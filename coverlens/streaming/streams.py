@@ -285,6 +285,8 @@ def stream_enrichment_stats(
             spark.read.parquet(f"{out_dir}/log")
             .where(F.col("run_id").isin(touched) & (F.col("batch_id") <= batch_id))
             .drop("batch_id")
+            # partition folders lose the column type; restore it
+            .withColumn("run_id", F.col("run_id").cast("bigint"))
         )
         stats = attempts.enrichment_stats(log, crawl_runs)
         write_version(stats, f"{out_dir}/stats", batch_id)
