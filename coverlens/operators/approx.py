@@ -1,9 +1,11 @@
 """Approximate aggregates for quick looks at very large exports.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``),
-quantiles the Greenwald-Khanna summaries of ``percentile_approx``, and heavy
-hitters a count per item combined map-side. All of them merge partial
-results per partition, so none needs a group's rows in one place.
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``, whose sketch
+is one compact binary buffer that merges across partitions and can be
+stored and unioned later), quantiles the Greenwald-Khanna summaries of
+``percentile_approx``, and heavy hitters a count per item combined map-side.
+All of them merge partial results per partition, so none needs a group's
+rows in one place.
 """
 
 from __future__ import annotations
@@ -14,8 +16,8 @@ from pyspark.sql import functions as F
 from coverlens.functions.keys import KEY, normalized_keys, null_as_empty
 from coverlens.operators.supply import priced_listings
 
-# relative standard deviation of the distinct-count sketches
-DISTINCT_RSD = 0.005
+# log2 of the sketch size: 2^16 buckets, about 0.4 % relative standard error
+SKETCH_LG_K = 16
 # rank accuracy of the quantile summaries: rank error is at most n / ACCURACY
 QUANTILE_ACCURACY = 10_000
 
@@ -24,29 +26,38 @@ def _key_hash(cols):
     return F.xxhash64(*[F.col(c) for c in cols])
 
 
+def _estimate(c):
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, SKETCH_LG_K)).cast("double")
+
+
 def approx_coverage_report(enriched: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Estimated distinct catalog keys, covered keys and covered percent.
+    """Estimated distinct catalog keys, covered keys and covered percent, one row.
 
-    The covered estimate counts catalog keys that also occur in the listings;
-    the semi join runs on 64-bit key hashes of the distinct keys.
+    Keys travel as 64-bit hashes. The covered estimate sketches the catalog
+    keys that also occur among the listing keys; both sketches are built in
+    one aggregation over the tagged hashes.
     """
     cat = normalized_keys(catalog.select(*KEY)).select(_key_hash(KEY).alias("_h"))
     listed = normalized_keys(enriched.select(*KEY)).select(_key_hash(KEY).alias("_h")).distinct()
-    total = cat.agg(F.approx_count_distinct("_h", DISTINCT_RSD).alias("t"))
-    covered = cat.distinct().join(listed, "_h", "left_semi").agg(
-        F.approx_count_distinct("_h", DISTINCT_RSD).alias("c")
+    covered = cat.distinct().join(listed, "_h", "left_semi")
+    tagged = cat.withColumn("_covered", F.lit(False)).unionByName(covered.withColumn("_covered", F.lit(True)))
+    est = tagged.agg(
+        _estimate(F.when(~F.col("_covered"), F.col("_h"))).alias("t"),
+        _estimate(F.when(F.col("_covered"), F.col("_h"))).alias("c"),
+    )
+    t = F.coalesce(F.col("t"), F.lit(0.0))
+    c = F.coalesce(F.col("c"), F.lit(0.0))
+    return est.select(
+        t.alias("est_total"),
+        c.alias("est_covered"),
+        F.coalesce(F.try_divide(c, t) * F.lit(100.0), F.lit(0.0)).alias("est_percentage"),
     )
-    t = total.first()["t"]
-    c = covered.first()["c"]
-    spark = enriched.sparkSession
-    pct = 0.0 if t == 0 else c / t * 100.0
-    return spark.createDataFrame([(float(t), float(c), float(pct))], "est_total double, est_covered double, est_percentage double")
 
 
 def approx_distinct_ads_per_combination(enriched: DataFrame) -> DataFrame:
     """Estimated distinct ads per listed key; the key set itself is exact."""
     e = normalized_keys(enriched.select(*KEY, "ad_id"))
-    return e.groupBy(*KEY).agg(F.approx_count_distinct("ad_id", DISTINCT_RSD).cast("double").alias("est_ads"))
+    return e.groupBy(*KEY).agg(_estimate(F.col("ad_id")).alias("est_ads"))
 
 
 def approx_price_quantiles(enriched: DataFrame) -> DataFrame:
