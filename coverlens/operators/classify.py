@@ -2,10 +2,14 @@
 
 Models are trained on the enriched export (the service's past answers) and
 applied to freshly extracted titles, so listings the service did not answer
-can still be placed, and brands can be read without a call. Both are Spark
-ML pipelines: word tokens of the lower-cased title, hashed term counts, and
-a multinomial naive Bayes model, whose training is a single distributed
-aggregation of term counts per label.
+can still be placed, and brands can be read without a call. Each model has
+two parts: a memory of the exact training texts with their most frequent
+label (most titles repeat across crawls), and a Spark ML pipeline for the
+rest (word tokens of the lower-cased title, hashed term counts and a
+multinomial naive Bayes model, whose training is a single distributed
+aggregation of term counts per label). A title found in the memory takes
+its label with the label's share as confidence; any other title takes the
+naive Bayes prediction.
 """
 
 from __future__ import annotations
@@ -73,13 +77,40 @@ def training_text(enriched: DataFrame) -> DataFrame:
     return enriched.withColumn("text", F.coalesce(F.col("raw_item"), F.col("title")))
 
 
+def title_memory(rows: DataFrame, label_col: str) -> DataFrame:
+    """Most frequent label of every exact training text, with its share.
+
+    ``rows`` has ``text`` and ``label_col``. Counting per (text, label)
+    combines map-side, so a text repeated on most pages costs one row per
+    partition; ties go to the larger label.
+    """
+    counts = rows.groupBy("text", label_col).agg(F.count("*").alias("_n"))
+    best = counts.groupBy("text").agg(
+        F.max(F.struct("_n", label_col)).alias("_best"), F.sum("_n").alias("_total")
+    )
+    return best.select(
+        "text",
+        F.col(f"_best.{label_col}").alias("_memory_label"),
+        (F.col("_best._n") / F.col("_total")).alias("_memory_share"),
+    )
+
+
+def _with_memory(predicted: DataFrame, memory: DataFrame, label_col: str) -> DataFrame:
+    joined = predicted.join(memory.withColumnRenamed("text", "title"), "title", "left")
+    hit = F.col("_memory_label").isNotNull()
+    return joined.withColumn(label_col, F.when(hit, F.col("_memory_label")).otherwise(F.col(label_col))).withColumn(
+        "confidence", F.when(hit, F.col("_memory_share")).otherwise(F.col("confidence"))
+    )
+
+
 @dataclass
 class GroupModel:
     model: PipelineModel
+    memory: DataFrame
 
     def predict(self, listings: DataFrame) -> DataFrame:
         """Predicted ``group0, group1, group2`` (never null) and ``confidence``."""
-        p = predict(self.model, listings)
+        p = _with_memory(predict(self.model, listings), self.memory, "_key")
         parts = F.split(F.col("_key"), _SEP, -1)
         return p.select(
             *[c for c in listings.columns],
@@ -93,23 +124,26 @@ def train_group_model(enriched: DataFrame) -> GroupModel:
     rows = training_text(enriched.where(F.col("group0").isNotNull())).withColumn(
         "_key", F.concat_ws(_SEP, *[null_as_empty(k) for k in KEY])
     )
-    return GroupModel(fit_text_classifier(rows.select("text", "_key"), "_key", "_key"))
+    rows = rows.select("text", "_key")
+    return GroupModel(fit_text_classifier(rows, "_key", "_key"), title_memory(rows, "_key"))
 
 
 @dataclass
 class BrandModel:
     model: PipelineModel
+    memory: DataFrame
 
     def predict(self, listings: DataFrame) -> DataFrame:
         """Predicted ``marka`` and ``confidence``."""
-        p = predict(self.model, listings)
+        p = _with_memory(predict(self.model, listings), self.memory, "marka")
         return p.select(*[c for c in listings.columns if c != "marka"], "marka", "confidence")
 
 
 def train_brand_model(enriched: DataFrame) -> BrandModel:
     """Learn the brand from titles of rows with a non-null marka."""
     rows = training_text(enriched.where(F.col("marka").isNotNull()))
-    return BrandModel(fit_text_classifier(rows.select("text", "marka"), "marka", "marka"))
+    rows = rows.select("text", "marka")
+    return BrandModel(fit_text_classifier(rows, "marka", "marka"), title_memory(rows, "marka"))
 
 
 def agreement(predicted: DataFrame, answered: DataFrame, columns: list[str]) -> DataFrame:

@@ -534,6 +534,8 @@ def title_group_classifier(spark: SparkSession, folder: str) -> DataFrame:
     model = classify.train_group_model(t.enriched_ads)
     out = work_dir(spark, "title-group-model")
     model.model.write().overwrite().save(f"{out}/model")
+    model.memory.write.mode("overwrite").parquet(f"{out}/memory")
+    model = classify.GroupModel(model.model, spark.read.parquet(f"{out}/memory"))
     listings = _stored_listings(t)
     predicted = model.predict(listings.select("snapshot_id", "card_pos", "title"))
     answered = _answered(t).where(F.col("group0").isNotNull())
@@ -547,6 +549,8 @@ def brand_from_title(spark: SparkSession, folder: str) -> DataFrame:
     model = classify.train_brand_model(t.enriched_ads)
     out = work_dir(spark, "brand-model")
     model.model.write().overwrite().save(f"{out}/model")
+    model.memory.write.mode("overwrite").parquet(f"{out}/memory")
+    model = classify.BrandModel(model.model, spark.read.parquet(f"{out}/memory"))
     listings = _stored_listings(t)
     predicted = model.predict(listings.select("snapshot_id", "card_pos", "title"))
     answered = _answered(t).where(F.col("marka").isNotNull())
