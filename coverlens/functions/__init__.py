@@ -2,7 +2,7 @@
 service outcomes and UTC calendar arithmetic. All are built-in Spark
 expressions, so they stay inside whole-stage code generation."""
 
-from coverlens.functions.keys import KEY, normalized_keys, null_as_empty
+from coverlens.functions.keys import KEY, normalize_keys, null_as_empty
 from coverlens.functions.outcomes import attempt_outcome, processed_items
 from coverlens.functions.percent import percent_of, round_half_even_2
 from coverlens.functions.prices import price_rub
@@ -13,7 +13,7 @@ __all__ = [
     "KEY",
     "attempt_outcome",
     "normal_text",
-    "normalized_keys",
+    "normalize_keys",
     "null_as_empty",
     "percent_of",
     "price_rub",

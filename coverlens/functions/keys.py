@@ -23,6 +23,6 @@ def null_as_empty(column: str | Column) -> Column:
     return F.coalesce(c.cast("string"), F.lit(""))
 
 
-def normalized_keys(df: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
+def normalize_keys(df: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """Replace each key column by its text with null read as ``''``."""
     return df.withColumns({k: null_as_empty(k) for k in keys})

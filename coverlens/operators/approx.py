@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverlens.functions.keys import KEY, normalized_keys, null_as_empty
+from coverlens.functions.keys import KEY, normalize_keys, null_as_empty
 from coverlens.operators.supply import priced_listings
 
 # log2 of the sketch size: 2^16 buckets, about 0.4 % relative standard error
@@ -37,8 +37,8 @@ def approx_coverage_report(enriched: DataFrame, catalog: DataFrame) -> DataFrame
     keys that also occur among the listing keys; both sketches are built in
     one aggregation over the tagged hashes.
     """
-    cat = normalized_keys(catalog.select(*KEY)).select(_key_hash(KEY).alias("_h"))
-    listed = normalized_keys(enriched.select(*KEY)).select(_key_hash(KEY).alias("_h")).distinct()
+    cat = normalize_keys(catalog.select(*KEY)).select(_key_hash(KEY).alias("_h"))
+    listed = normalize_keys(enriched.select(*KEY)).select(_key_hash(KEY).alias("_h")).distinct()
     covered = cat.distinct().join(listed, "_h", "left_semi")
     tagged = cat.withColumn("_covered", F.lit(False)).unionByName(covered.withColumn("_covered", F.lit(True)))
     est = tagged.agg(
@@ -56,7 +56,7 @@ def approx_coverage_report(enriched: DataFrame, catalog: DataFrame) -> DataFrame
 
 def approx_distinct_ads_per_combination(enriched: DataFrame) -> DataFrame:
     """Estimated distinct ads per listed key; the key set itself is exact."""
-    e = normalized_keys(enriched.select(*KEY, "ad_id"))
+    e = normalize_keys(enriched.select(*KEY, "ad_id"))
     return e.groupBy(*KEY).agg(_estimate(F.col("ad_id")).alias("est_ads"))
 
 

@@ -19,43 +19,43 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coverlens.functions.keys import KEY, normalized_keys
+from coverlens.functions.keys import KEY, normalize_keys
 from coverlens.functions.percent import percent_of
 
 # reason given for every gap row ("absent")
 GAP_REASON = "отсутствует"
 
 
-def distinct_keys(df: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
+def distinct_combinations(df: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """Distinct normalized keys of a table."""
-    return normalized_keys(df.select(*keys), keys).distinct()
+    return normalize_keys(df.select(*keys), keys).distinct()
 
 
 def missing_combinations(enriched: DataFrame, catalog: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """Distinct catalog keys that no enriched listing has."""
-    return distinct_keys(catalog, keys).join(distinct_keys(enriched, keys), list(keys), "left_anti")
+    return distinct_combinations(catalog, keys).join(distinct_combinations(enriched, keys), list(keys), "left_anti")
 
 
 def covered_combinations(enriched: DataFrame, catalog: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """Distinct catalog keys that at least one enriched listing has."""
-    return distinct_keys(catalog, keys).join(distinct_keys(enriched, keys), list(keys), "left_semi")
+    return distinct_combinations(catalog, keys).join(distinct_combinations(enriched, keys), list(keys), "left_semi")
 
 
 def catalog_frequency(catalog: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """Catalog rows per key, repeated rows included: the priority of a gap."""
-    return normalized_keys(catalog.select(*keys), keys).groupBy(*keys).agg(
+    return normalize_keys(catalog.select(*keys), keys).groupBy(*keys).agg(
         F.count("*").alias("frequency")
     )
 
 
-def gap_rows(enriched: DataFrame, catalog: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
+def gap_details(enriched: DataFrame, catalog: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """One row per missing key and distinct catalog ``(marka, model)`` pair.
 
     ``marka`` and ``model`` stay as stored (nulls equal each other);
     ``reason`` is constant and ``frequency`` is the key's catalog row count.
     """
-    cat = normalized_keys(catalog.select(*keys, "marka", "model"), keys)
-    listed = distinct_keys(enriched, keys)
+    cat = normalize_keys(catalog.select(*keys, "marka", "model"), keys)
+    listed = distinct_combinations(enriched, keys)
     per_key = cat.groupBy(*keys).agg(F.count("*").alias("frequency"))
     pairs = cat.join(listed, list(keys), "left_anti").select(*keys, "marka", "model").distinct()
     return pairs.join(per_key, list(keys)).select(
@@ -68,9 +68,19 @@ def gap_order(keys: Sequence[str] = KEY):
     return [F.col("frequency").desc(), *[F.col(k).asc_nulls_first() for k in (*keys, "marka", "model")]]
 
 
+def prioritize_gaps(gaps: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
+    """Gap rows ordered by their key's catalog frequency, highest first.
+
+    Ties are broken by key, brand and model in code-point order with nulls
+    first, so the order is the same on every run. The sort is a range
+    exchange, so the sorted parts can be written in order.
+    """
+    return gaps.orderBy(*gap_order(keys))
+
+
 def find_missing_coverage(enriched: DataFrame, catalog: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """The prioritized gap list: gap rows ordered by catalog frequency."""
-    return gap_rows(enriched, catalog, keys).orderBy(*gap_order(keys))
+    return prioritize_gaps(gap_details(enriched, catalog, keys), keys)
 
 
 def top_gaps(enriched: DataFrame, catalog: DataFrame, n: int = 20, keys: Sequence[str] = KEY) -> DataFrame:
@@ -79,7 +89,7 @@ def top_gaps(enriched: DataFrame, catalog: DataFrame, n: int = 20, keys: Sequenc
     ``orderBy`` followed by ``limit`` plans as a top-k per partition and a
     merge of ``n`` rows per partition, never a full sort.
     """
-    top = gap_rows(enriched, catalog, keys).orderBy(*gap_order(keys)).limit(n)
+    top = gap_details(enriched, catalog, keys).orderBy(*gap_order(keys)).limit(n)
     # the ranks come from at most n rows, so one window partition is fine here
     w = Window.orderBy(*gap_order(keys))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), *top.columns)
@@ -96,8 +106,8 @@ def coverage_counts(total: str, covered: str):
 
 def marked_catalog_keys(enriched: DataFrame, catalog: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """Distinct catalog keys with ``covered`` true when some listing has the key."""
-    listed = distinct_keys(enriched, keys).withColumn("covered", F.lit(True))
-    return distinct_keys(catalog, keys).join(listed, list(keys), "left").withColumn(
+    listed = distinct_combinations(enriched, keys).withColumn("covered", F.lit(True))
+    return distinct_combinations(catalog, keys).join(listed, list(keys), "left").withColumn(
         "covered", F.coalesce(F.col("covered"), F.lit(False))
     )
 
@@ -142,7 +152,7 @@ def coverage_rollup(enriched: DataFrame, catalog: DataFrame) -> DataFrame:
         F.when(F.col("_gid") == 7, 0).when(F.col("_gid") == 3, 1).when(F.col("_gid") == 1, 2).otherwise(3)
     )
     rolled = rolled.withColumn("level", level.cast("int"))
-    listed = distinct_keys(enriched)
+    listed = distinct_combinations(enriched)
     prefixes = (
         listed.rollup(g0, g1, g2)
         .agg(F.grouping_id().alias("_gid"))
@@ -169,8 +179,8 @@ def coverage_rollup(enriched: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def uncataloged_combinations(enriched: DataFrame, catalog: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """Listed keys that no catalog row has, with their supply counts."""
-    e = normalized_keys(enriched.select(*keys, "ad_id", "run_id"), keys)
-    outside = e.join(distinct_keys(catalog, keys), list(keys), "left_anti")
+    e = normalize_keys(enriched.select(*keys, "ad_id", "run_id"), keys)
+    outside = e.join(distinct_combinations(catalog, keys), list(keys), "left_anti")
     return outside.groupBy(*keys).agg(
         F.count("*").alias("listing_rows"),
         F.count_distinct("ad_id").alias("ads"),
@@ -180,7 +190,7 @@ def uncataloged_combinations(enriched: DataFrame, catalog: DataFrame, keys: Sequ
 
 def listing_counts(enriched: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """Rows, distinct ads and distinct runs per listed key."""
-    e = normalized_keys(enriched.select(*keys, "ad_id", "run_id"), keys)
+    e = normalize_keys(enriched.select(*keys, "ad_id", "run_id"), keys)
     return e.groupBy(*keys).agg(
         F.count("*").alias("listing_rows"),
         F.count_distinct("ad_id").alias("ads"),
@@ -209,7 +219,7 @@ def near_miss_gaps(enriched: DataFrame, catalog: DataFrame) -> DataFrame:
         return df.withColumns({f"_n{i}": normal_text(F.col(f"{prefix}{k}")) for i, k in enumerate(KEY)})
 
     missing = missing_combinations(enriched, catalog)
-    listed = distinct_keys(enriched).select(*[F.col(k).alias(f"listing_{k}") for k in KEY])
+    listed = distinct_combinations(enriched).select(*[F.col(k).alias(f"listing_{k}") for k in KEY])
     m = with_normal(missing, "")
     lst = with_normal(listed, "listing_")
     pairs = m.join(lst, [f"_n{i}" for i in range(len(KEY))])
@@ -223,11 +233,11 @@ def brand_model_gaps(enriched: DataFrame, catalog: DataFrame) -> DataFrame:
     three-part key itself has listings.
     """
     five = (*KEY, "marka", "model")
-    cat = normalized_keys(catalog.select(*five), five)
+    cat = normalize_keys(catalog.select(*five), five)
     freq = cat.groupBy(*five).agg(F.count("*").alias("frequency"))
-    listed5 = distinct_keys(enriched, five)
+    listed5 = distinct_combinations(enriched, five)
     missing = freq.join(listed5, list(five), "left_anti")
-    listed3 = distinct_keys(enriched).withColumn("category_covered", F.lit(True))
+    listed3 = distinct_combinations(enriched).withColumn("category_covered", F.lit(True))
     return missing.join(listed3, list(KEY), "left").select(
         *five, "frequency", F.coalesce(F.col("category_covered"), F.lit(False)).alias("category_covered")
     )
@@ -239,15 +249,15 @@ def coverage_by_part(enriched: DataFrame, catalog: DataFrame, part: str) -> Data
     ``part`` is a listing column such as ``run_id`` or ``region``; null
     values are left out. Returns ``part, covered_combinations``.
     """
-    listed = normalized_keys(enriched.where(F.col(part).isNotNull()).select(part, *KEY)).distinct()
-    covered = listed.join(distinct_keys(catalog), list(KEY), "left_semi")
+    listed = normalize_keys(enriched.where(F.col(part).isNotNull()).select(part, *KEY)).distinct()
+    covered = listed.join(distinct_combinations(catalog), list(KEY), "left_semi")
     return covered.groupBy(part).agg(F.count("*").alias("covered_combinations"))
 
 
 def coverage_by_run(enriched: DataFrame, catalog: DataFrame) -> DataFrame:
     """How much of the catalog each exported run covered on its own."""
     rows = enriched.groupBy("run_id").agg(F.count("*").alias("rows"))
-    total = F.lit(distinct_keys(catalog).count()).cast("bigint")
+    total = F.lit(distinct_combinations(catalog).count()).cast("bigint")
     covered = coverage_by_part(enriched, catalog, "run_id")
     out = rows.join(covered, "run_id", "left")
     c = F.coalesce(F.col("covered_combinations"), F.lit(0)).cast("bigint")
@@ -264,7 +274,7 @@ def regional_coverage(enriched: DataFrame, catalog: DataFrame) -> DataFrame:
     """Catalog combinations listed in each region."""
     e = enriched.where(F.col("region").isNotNull())
     rows = e.groupBy("region").agg(F.count("*").alias("listing_rows"))
-    total = F.lit(distinct_keys(catalog).count()).cast("bigint")
+    total = F.lit(distinct_combinations(catalog).count()).cast("bigint")
     covered = coverage_by_part(e, catalog, "region")
     out = rows.join(covered, "region", "left")
     c = F.coalesce(F.col("covered_combinations"), F.lit(0)).cast("bigint")
@@ -296,9 +306,9 @@ def regional_gaps(enriched: DataFrame, catalog: DataFrame) -> DataFrame:
                            F.lit(False).alias("listed_elsewhere")).limit(0)
     slots = freq.withColumn("_r", F.explode(F.sequence(F.lit(0), F.lit(n_regions - 1))))
     candidates = slots.join(numbered, "_r").drop("_r")
-    region_keys = normalized_keys(regional.select("region", *KEY)).distinct()
+    region_keys = normalize_keys(regional.select("region", *KEY)).distinct()
     gaps = candidates.join(region_keys, ["region", *KEY], "left_anti")
-    listed = distinct_keys(enriched).withColumn("listed_elsewhere", F.lit(True))
+    listed = distinct_combinations(enriched).withColumn("listed_elsewhere", F.lit(True))
     out = gaps.join(listed, list(KEY), "left")
     return out.select(
         "region", *KEY, "frequency", F.coalesce(F.col("listed_elsewhere"), F.lit(False)).alias("listed_elsewhere")
@@ -309,8 +319,8 @@ def search_query_coverage(enriched: DataFrame, crawl_runs: DataFrame, catalog: D
     """Catalog coverage contributed by each search query, and what only it covers."""
     e = enriched.join(crawl_runs.select("run_id", "search_query"), "run_id")
     runs = e.groupBy("search_query").agg(F.count_distinct("run_id").alias("runs"))
-    covered = normalized_keys(e.select("search_query", *KEY)).distinct().join(
-        distinct_keys(catalog), list(KEY), "left_semi"
+    covered = normalize_keys(e.select("search_query", *KEY)).distinct().join(
+        distinct_combinations(catalog), list(KEY), "left_semi"
     )
     per_key = covered.groupBy(*KEY).agg(F.count("*").alias("_queries"))
     tagged = covered.join(per_key, list(KEY))
@@ -330,7 +340,7 @@ def gap_priority_by_group0(enriched: DataFrame, catalog: DataFrame) -> DataFrame
     """Per top-level group: missing combinations and their total catalog rows,
     the weight of the group's gaps, with its share of all missing weight."""
     freq = catalog_frequency(catalog)
-    missing = freq.join(distinct_keys(enriched), list(KEY), "left_anti")
+    missing = freq.join(distinct_combinations(enriched), list(KEY), "left_anti")
     per_group = missing.groupBy("group0").agg(
         F.count("*").alias("missing_combinations"), F.sum("frequency").alias("missing_catalog_rows")
     )

@@ -109,6 +109,23 @@ def _explode(cards_df: DataFrame, keep: Sequence[str], condition) -> DataFrame:
     return cards_df.select(*keep, F.inline(F.filter("cards", condition)))
 
 
+def card_rows(pages: DataFrame, keep: Sequence[str] = ("snapshot_id", "run_id")) -> DataFrame:
+    """Every card element of every readable page as a row, kept or rejected."""
+    keep = list(keep)
+    return page_cards(pages, keep).select(*keep, F.inline("cards"))
+
+
+def valid_listings(cards: DataFrame, keep: Sequence[str] = ("snapshot_id", "run_id")) -> DataFrame:
+    """Listings among card rows: a non-empty id and a non-blank title.
+
+    Absent optional fields read as ``''``. Titles are already stripped, so a
+    blank title is the empty string.
+    """
+    optional = {c: F.coalesce(F.col(c), F.lit("")) for c in ("url", "region", "price")}
+    valid = cards.where((F.col("ad_id") != "") & (F.col("title") != ""))
+    return valid.withColumns(optional).select(*keep, *LISTING_COLUMNS)
+
+
 def extract_listings(snapshots: DataFrame, keep: Sequence[str] = ("snapshot_id", "run_id")) -> DataFrame:
     """The raw listing table: one row per kept card.
 
@@ -118,8 +135,7 @@ def extract_listings(snapshots: DataFrame, keep: Sequence[str] = ("snapshot_id",
     kept cards from 0. Repeated pages give repeated rows.
     """
     keep = list(keep)
-    cards = page_cards(snapshots, keep)
-    return _explode(cards, keep, lambda c: c["reason"].isNull()).select(*keep, *LISTING_COLUMNS)
+    return valid_listings(card_rows(snapshots, keep), keep)
 
 
 def rejected_cards(snapshots: DataFrame) -> DataFrame:

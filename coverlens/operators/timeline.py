@@ -10,16 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coverlens.functions.keys import KEY, normalized_keys
+from coverlens.functions.keys import KEY, normalize_keys
 from coverlens.functions.percent import percent_of
-from coverlens.operators.coverage import distinct_keys
+from coverlens.operators.coverage import distinct_combinations
 
 
 def dated_catalog_keys(enriched: DataFrame, crawl_runs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Distinct ``(day, run_id, key)`` of enriched rows whose key is in the catalog."""
     e = enriched.select("run_id", *KEY).join(crawl_runs.select("run_id", F.col("request_day").alias("day")), "run_id")
-    keyed = normalized_keys(e).distinct()
-    return keyed.join(distinct_keys(catalog), list(KEY), "left_semi")
+    keyed = normalize_keys(e).distinct()
+    return keyed.join(distinct_combinations(catalog), list(KEY), "left_semi")
 
 
 def daily_coverage_trend(enriched: DataFrame, crawl_runs: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def daily_coverage_trend(enriched: DataFrame, crawl_runs: DataFrame, catalog: Da
     )
     bounds = runs_day.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     days = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("interval 1 day"))).alias("day"))
-    total = distinct_keys(catalog).count()
+    total = distinct_combinations(catalog).count()
     out = days.join(runs, "day", "left").join(day_covered, "day", "left").join(first, "day", "left")
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     cumulative = F.sum(F.coalesce("_new", F.lit(0))).over(w).cast("bigint")
@@ -80,5 +80,5 @@ def first_covered_day(enriched: DataFrame, crawl_runs: DataFrame, catalog: DataF
     per_key = dk.groupBy(*KEY).agg(
         F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count_distinct("run_id").alias("runs")
     )
-    out = distinct_keys(catalog).join(per_key, list(KEY), "left")
+    out = distinct_combinations(catalog).join(per_key, list(KEY), "left")
     return out.select(*KEY, "first_day", "last_day", F.coalesce("runs", F.lit(0)).cast("bigint").alias("runs"))

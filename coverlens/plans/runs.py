@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coverlens.functions.keys import KEY, normalized_keys
+from coverlens.functions.keys import KEY, normalize_keys
 from coverlens.functions.percent import percent_of
 from coverlens.operators import attempts, batches, coverage, extract, merge, service
 from coverlens.sources.csv_io import write_csv_table
@@ -149,7 +149,7 @@ def group_gap_rows(keyed: DataFrame, group: str, groups: DataFrame, catalog: Dat
     and paired with the catalog by an equi-join on the number.
     """
     n_groups = groups.count()
-    cat = normalized_keys(catalog.select(*KEY, "marka", "model"))
+    cat = normalize_keys(catalog.select(*KEY, "marka", "model"))
     freq = cat.groupBy(*KEY).agg(F.count("*").alias("frequency"))
     pairs = cat.distinct().join(freq, list(KEY))
     if n_groups == 0:
@@ -157,7 +157,7 @@ def group_gap_rows(keyed: DataFrame, group: str, groups: DataFrame, catalog: Dat
     numbered = groups.select(group).withColumn("_g", F.row_number().over(Window.orderBy(group)) - 1)
     slots = pairs.withColumn("_g", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))))
     candidates = slots.join(numbered, "_g").drop("_g")
-    present = normalized_keys(keyed.select(group, *KEY)).distinct()
+    present = normalize_keys(keyed.select(group, *KEY)).distinct()
     gaps = candidates.join(present, [group, *KEY], "left_anti")
     return gaps.select(group, *KEY, "marka", "model", F.lit(coverage.GAP_REASON).alias("reason"), "frequency")
 
@@ -188,7 +188,7 @@ def replay_coverage_run(
     listing_counts = listings.groupBy("run_id").agg(F.count("*").alias("listings"))
     enriched_counts = enriched.groupBy("run_id").agg(F.count("*").alias("enriched"))
     covered = coverage.coverage_by_part(enriched, catalog, "run_id")
-    total = F.lit(coverage.distinct_keys(catalog).count()).cast("bigint")
+    total = F.lit(coverage.distinct_combinations(catalog).count()).cast("bigint")
     out = runs.join(listing_counts, "run_id", "left").join(enriched_counts, "run_id", "left").join(
         covered, "run_id", "left"
     )

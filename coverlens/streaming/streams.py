@@ -310,8 +310,8 @@ def stream_coverage_report(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        catalog_keys = coverage.distinct_keys(catalog)
-        fresh = coverage.distinct_keys(batch).join(catalog_keys, list(coverage.KEY), "left_semi")
+        catalog_keys = coverage.distinct_combinations(catalog)
+        fresh = coverage.distinct_combinations(batch).join(catalog_keys, list(coverage.KEY), "left_semi")
         try:
             known = spark.read.parquet(f"{out_dir}/covered").where(F.col("batch_id") < batch_id).drop("batch_id")
             fresh = fresh.join(known, list(coverage.KEY), "left_anti")
