@@ -114,12 +114,16 @@ def part_number_mentions(enriched: DataFrame, catalog: DataFrame, min_length: in
     case-insensitively, inside a listing title.
 
     Instead of testing every title against every part number, each distinct
-    title is cut into its substrings of length ``min_length`` and each part
-    number offers its first ``min_length`` characters; only titles and part
-    numbers sharing such a substring are compared in full. The substrings
-    travel with a 64-bit hash of the title rather than the title itself; a
-    hash collision can only add candidates, which the full comparison on the
-    real text removes.
+    title is cut into its substrings of length ``min_length``. Each such
+    prefix seen among the part numbers carries only the set of part-number
+    lengths that start with it. A title position whose substring is such a
+    prefix becomes one exact substring per length, and those are equi-joined
+    with the part numbers themselves. The rows made per title position are
+    therefore bounded by the range of part-number lengths, not by how many
+    part numbers share a prefix (a maker's numbers often do), and no
+    candidate pair is compared after the join. The substrings travel with a
+    64-bit hash of the title rather than the title itself; the exact
+    substrings are cut from the real text after joining it back.
     """
     trimmed = strip_unicode_space(F.col("catalog_number"))
     parts = (
@@ -129,7 +133,12 @@ def part_number_mentions(enriched: DataFrame, catalog: DataFrame, min_length: in
         .groupBy("part_number")
         .agg(F.count("*").alias("catalog_lines"))
         .withColumn("_lower", F.lower("part_number"))
-        .withColumn("_gram", F.substring("_lower", 1, min_length))
+    )
+    prefix_lengths = (
+        parts.select(F.substring("_lower", 1, min_length).alias("_gram"), F.char_length("_lower").alias("_len"))
+        .where(F.char_length("_gram") == min_length)
+        .groupBy("_gram")
+        .agg(F.collect_set("_len").alias("_lens"))
     )
     ad_titles = enriched.where(F.col("title").isNotNull()).groupBy("ad_id", "title").agg(
         F.count("*").alias("listing_rows")
@@ -138,20 +147,15 @@ def part_number_mentions(enriched: DataFrame, catalog: DataFrame, min_length: in
         "title", F.lower("title").alias("_ltitle"), F.xxhash64("title").alias("_tid")
     )
     n = F.char_length("_ltitle")
-    grams = titles.select(
-        "_tid",
-        F.explode(
-            F.when(
-                n >= min_length,
-                F.transform(
-                    F.sequence(F.lit(1), n - F.lit(min_length - 1)),
-                    lambda i: F.substring(F.col("_ltitle"), i, min_length),
-                ),
-            ).otherwise(F.array().cast("array<string>"))
-        ).alias("_gram"),
-    ).distinct()
-    candidates = grams.join(parts, "_gram").select("_tid", "part_number", "_lower", "catalog_lines").distinct()
-    matched = candidates.join(titles, "_tid").where(F.col("_ltitle").contains(F.col("_lower")))
-    return matched.select("title", "part_number", "catalog_lines").join(ad_titles, "title").select(
-        "ad_id", "title", "part_number", "catalog_lines", "listing_rows"
+    positions = F.when(n >= min_length, F.sequence(F.lit(1), n - F.lit(min_length - 1))).otherwise(
+        F.array().cast("array<int>")
+    )
+    grams = titles.select("_tid", "_ltitle", F.explode(positions).alias("_pos")).select(
+        "_tid", "_pos", F.substring(F.col("_ltitle"), F.col("_pos"), min_length).alias("_gram")
+    )
+    hits = grams.join(prefix_lengths, "_gram").select("_tid", "_pos", F.explode("_lens").alias("_len"))
+    spans = hits.join(titles, "_tid").select(
+        "title", F.substring(F.col("_ltitle"), F.col("_pos"), F.col("_len")).alias("_lower")
     )
+    matched = spans.join(parts, "_lower").select("title", "part_number", "catalog_lines").distinct()
+    return matched.join(ad_titles, "title").select("ad_id", "title", "part_number", "catalog_lines", "listing_rows")
