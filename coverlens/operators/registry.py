@@ -89,11 +89,7 @@ def listing_registry(sighted: DataFrame) -> DataFrame:
     return finish_registry(registry_state(sighted), ad_run_pairs(sighted))
 
 
-# width of the time buckets that split an ad's sightings for price periods
-PRICE_BUCKET_MICROS = 3_600_000_000
-
-
-def price_history(sighted: DataFrame, bucket_micros: int = PRICE_BUCKET_MICROS) -> DataFrame:
+def price_history(sighted: DataFrame, slices: int | None = None) -> DataFrame:
     """Each listing's price periods.
 
     A period starts at an ad's first sighting and wherever the price text
@@ -102,15 +98,25 @@ def price_history(sighted: DataFrame, bucket_micros: int = PRICE_BUCKET_MICROS)
     ``valid_from``, null for the open period.
 
     An ad promoted on most pages would put a large share of all sightings
-    into one window partition, so the sightings are split by (ad, time
-    bucket): each bucket compares neighbours and counts changes on its own,
-    a small per-bucket table (first and last price, changes) links each
-    bucket to the one before it and numbers the periods, and ``valid_to``
-    comes from an equi-join of period ``k`` with period ``k + 1``.
+    into one window partition, and a crawl fetches many pages within the
+    same hour, so no clock interval bounds an ad's share either. Instead the
+    sightings are range-partitioned on ``(ad_id, fetched_at, snapshot_id,
+    card_pos)`` into ``slices`` parts (by default the session's shuffle
+    partitions); each part holds a contiguous stretch of the order, so a hot
+    ad spans many parts and each (ad, part) stretch is at most one part. Each
+    stretch compares neighbours and counts changes on its own, a small table
+    with one row per (ad, part) (first and last price, changes) links each
+    stretch to the one before it and numbers the periods, and ``valid_to``
+    comes from an equi-join of period ``k`` with period ``k + 1``. The range
+    bounds are sampled from the input once, so ``sighted`` should be a
+    stored table rather than a fresh extraction.
     """
     order = ["fetched_at", "snapshot_id", "card_pos"]
-    rows = sighted.select("ad_id", *order, "price").withColumn(
-        "_b", F.floor(F.unix_micros("fetched_at") / F.lit(bucket_micros))
+    n = slices or int(sighted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = (
+        sighted.select("ad_id", *order, "price")
+        .repartitionByRange(n, "ad_id", *order)
+        .withColumn("_b", F.spark_partition_id())
     )
     in_bucket = Window.partitionBy("ad_id", "_b").orderBy(*order)
     prev = F.lag("price").over(in_bucket)

@@ -26,7 +26,7 @@ def brute_force(rows):
     return out
 
 
-def test_periods_match_brute_force_across_buckets(spark):
+def test_periods_match_brute_force_across_slices(spark):
     rng = random.Random(11)
     base = dt.datetime(2026, 9, 1)
     rows = []
@@ -37,6 +37,18 @@ def test_periods_match_brute_force_across_buckets(spark):
         for i in range(rng.randint(1, 6)):
             rows.append((f"a{ad}", base + dt.timedelta(minutes=rng.randint(0, 3000)), 1000 + ad * 10 + i, 0, rng.choice(["5", "6"])))
     df = spark.createDataFrame(rows, "ad_id string, fetched_at timestamp, snapshot_id bigint, card_pos int, price string")
-    for width in (60_000_000, 3_600_000_000, 10**15):
-        got = {tuple(r) for r in price_history(df, width).collect()}
-        assert got == brute_force(rows), width
+    for slices in (1, 3, 16, 64):
+        got = {tuple(r) for r in price_history(df, slices).collect()}
+        assert got == brute_force(rows), slices
+
+
+def test_one_instant_and_one_hour_hot_ad(spark):
+    # every sighting of the hot ad shares one fetch time, as when a whole run is stamped at once
+    at = dt.datetime(2026, 9, 1, 12)
+    rows = [("hot", at, i, 0, ["7", "7", "8"][i % 3]) for i in range(300)]
+    rows += [("hot", at, i, 1, "7") for i in range(0, 300, 50)]
+    rows += [("cold", at + dt.timedelta(seconds=i), 5000 + i, 0, "1") for i in range(5)]
+    df = spark.createDataFrame(rows, "ad_id string, fetched_at timestamp, snapshot_id bigint, card_pos int, price string")
+    for slices in (1, 8, 40):
+        got = {tuple(r) for r in price_history(df, slices).collect()}
+        assert got == brute_force(rows), slices
