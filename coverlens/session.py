@@ -16,13 +16,15 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 # Settings the jobs are written for: adaptive execution re-plans joins and
-# skewed partitions at runtime, and Arrow batches stay small because one row
-# of a page table is a whole HTML page.
+# skewed partitions at runtime, Arrow batches stay small because one row of a
+# page table is a whole HTML page, and streaming state (one entry per listing
+# for first sightings) lives in RocksDB on local disk rather than on the heap.
 RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.speculation": "false",
     "spark.ui.enabled": "false",

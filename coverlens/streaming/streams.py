@@ -16,9 +16,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from coverlens.functions.timeutil import utc_date
@@ -109,47 +111,62 @@ def read_page_dedup(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
+FIRST_SEEN_COLUMNS = ["ad_id", "snapshot_id", "run_id", "fetched_at", "title", "price"]
+FIRST_SEEN_SCHEMA = "ad_id string, snapshot_id bigint, run_id bigint, fetched_at timestamp, title string, price string"
+# the order that decides which sighting of an ad is its first
+ARRIVAL_ORDER = ["arrived_at", "snapshot_id", "card_pos"]
+
+
+def _arrival_key(row) -> tuple:
+    # nulls first, as in Spark's ascending order
+    return tuple((0, 0) if pd.isna(v) else (1, v) for v in row)
+
+
+def _announce_first(key, chunks, state: GroupState):
+    """One ad's rows in one micro-batch: its earliest sighting, unless the
+    ad was announced in an earlier batch. The rows arrive in Arrow-sized
+    chunks, so an ad on every page never has to fit in memory at once."""
+    if state.exists:
+        for _ in chunks:
+            pass
+        return
+    best, best_key = None, None
+    for pdf in chunks:
+        if pdf.empty:
+            continue
+        top = pdf.sort_values(ARRIVAL_ORDER, na_position="first", kind="mergesort").iloc[[0]]
+        k = _arrival_key(top[ARRIVAL_ORDER].iloc[0])
+        if best_key is None or k < best_key:
+            best, best_key = top, k
+    if best is not None:
+        state.update((True,))
+        yield best[FIRST_SEEN_COLUMNS]
+
+
 def stream_first_seen_ads(pages: DataFrame, out_dir: str, checkpoint: str, wait: bool = True) -> StreamingQuery:
     """Announce every listing once, from the first page in arrival order that has it.
 
-    Each micro-batch keeps, per ad, its earliest ``(arrived_at, snapshot_id,
-    card_pos)`` sighting and appends only ads not announced before.
+    The announced ads live in the query's keyed state store, one flag per ad,
+    so a micro-batch looks up only its own ads instead of reading back
+    everything announced so far. Per ad and batch the earliest
+    ``(arrived_at, snapshot_id, card_pos)`` sighting is announced; the state
+    and the versioned output both follow the batch id, so a replayed batch
+    announces the same rows again into the same version.
     """
     ship_package(pages.sparkSession)
     listings = extract.extract_listings(pages, ("snapshot_id", "run_id", "fetched_at", "arrived_at"))
+    firsts = listings.select(*FIRST_SEEN_COLUMNS, "arrived_at", "card_pos").groupBy("ad_id").applyInPandasWithState(
+        _announce_first,
+        outputStructType=FIRST_SEEN_SCHEMA,
+        stateStructType="announced boolean",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        first = batch.groupBy("ad_id").agg(
-            F.min(F.struct("arrived_at", "snapshot_id", "card_pos", "run_id", "fetched_at", "title", "price")).alias("_s")
-        )
-        announced = _announced(spark, out_dir, batch_id)
-        if announced is not None:
-            first = first.join(announced, "ad_id", "left_anti")
-        write_version(
-            first.select(
-                "ad_id",
-                F.col("_s.snapshot_id").alias("snapshot_id"),
-                F.col("_s.run_id").alias("run_id"),
-                F.col("_s.fetched_at").alias("fetched_at"),
-                F.col("_s.title").alias("title"),
-                F.col("_s.price").alias("price"),
-            ),
-            out_dir,
-            batch_id,
-        )
-
-    return _run(listings, handle, checkpoint, wait)
+        write_version(batch, out_dir, batch_id)
 
-
-def _announced(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame | None:
-    try:
-        v = spark.read.parquet(out_dir)
-    except Exception as error:
-        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
-            return None
-        raise
-    return v.where(F.col("batch_id") < batch_id).select("ad_id")
+    return _run(firsts, handle, checkpoint, wait)
 
 
 def read_first_seen_ads(spark: SparkSession, out_dir: str) -> DataFrame:
