@@ -34,7 +34,8 @@ CONTROL = ("<<SYS>>", "<</SYS>>", "<s>", "</s>", "[INST]", "[/INST]", "<|", "|>"
 TRAINED = "assistant"  # the role whose texts are under the loss mask
 PIECE = 1_000_000
 
-_MARKER = re.compile("|".join(re.escape(c[0]) + r"\\*" + re.escape(c[1:]) for c in CONTROL))
+# The first character of a marker with any backslashes behind it; markers may overlap, as in "<|>".
+_MARKER = re.compile("|".join(re.escape(c[0]) + r"\\*(?=" + re.escape(c[1:]) + ")" for c in CONTROL))
 _BARE = re.compile("|".join(map(re.escape, CONTROL)))
 
 Turn = tuple[str, str]  # role and text
