@@ -7,8 +7,8 @@ absent (no items). Any other 200 is ``bad_body``. 401 is ``auth``, 429
 With no status, the error ``timeout`` is ``timeout`` and anything else is
 ``error``.
 
-Bodies are examined with Spark's JSON functions, which validate the whole
-document: ``json_object_keys`` is null unless the body is one JSON object.
+Bodies are parsed once into variants, whose types tell an array from text that
+looks like one.
 """
 
 from __future__ import annotations
@@ -31,34 +31,41 @@ RETRYABLE = (RATE_LIMIT, SERVER, TIMEOUT)
 ITEMS_FIELD = "processed_data"
 
 
-def body_keys(body: Column) -> Column:
-    """Top-level keys when the body is a JSON object, else null."""
-    return F.json_object_keys(body)
+def parsed_body(body: Column) -> Column:
+    """The body as a variant, null unless it is exactly one JSON value.
 
+    Inside brackets, text after the value is an error instead of being ignored.
+    """
+    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
+    return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
 
-def items_json(body: Column) -> Column:
-    """The raw JSON text of ``processed_data``, null when absent or JSON null."""
-    return F.get_json_object(body, f"$.{ITEMS_FIELD}")
 
+def json_type(value: Column) -> Column:
+    """``OBJECT``, ``ARRAY``, ``VOID`` for JSON null, or the name of a simple type."""
+    return F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
 
-def items_length(body: Column) -> Column:
-    """Length of ``processed_data`` when it is an array, else null."""
-    return F.json_array_length(items_json(body))
 
+def items_value(body: Column) -> Column:
+    """``processed_data`` of a JSON object as a variant, null when absent."""
+    parsed = parsed_body(body)
+    return F.when(json_type(parsed) == "OBJECT", F.try_variant_get(parsed, f"$.{ITEMS_FIELD}", "variant"))
 
-def has_items_key(body: Column) -> Column:
-    return F.array_contains(body_keys(body), ITEMS_FIELD)
+
+def items_length(body: Column) -> Column:
+    """Length of ``processed_data`` when it is an array, else null."""
+    items = items_value(body)
+    return F.when(json_type(items) == "ARRAY", F.size(F.try_variant_get(items, "$", "array<variant>")))
 
 
 def is_usable_answer(status: Column, body: Column) -> Column:
     """Status 200 with a JSON object body whose ``processed_data`` is an array."""
-    return (status == 200) & body_keys(body).isNotNull() & items_length(body).isNotNull()
+    return (status == 200) & items_length(body).isNotNull()
 
 
 def attempt_outcome(status: Column, error: Column, body: Column) -> Column:
     """The outcome name of one attempt."""
-    is_object = body_keys(body).isNotNull()
-    ok_body = is_object & (~has_items_key(body) | items_length(body).isNotNull())
+    is_object = F.coalesce(json_type(parsed_body(body)) == "OBJECT", F.lit(False))
+    ok_body = is_object & (items_value(body).isNull() | items_length(body).isNotNull())
     return (
         F.when(status.isNull(), F.when(error == F.lit("timeout"), F.lit(TIMEOUT)).otherwise(F.lit(ERROR)))
         .when(status == 200, F.when(ok_body, F.lit(OK)).otherwise(F.lit(BAD_BODY)))
@@ -77,4 +84,5 @@ def processed_items(body: Column) -> Column:
     that is not an object becomes null.
     """
     raw = F.from_json(body, f"struct<{ITEMS_FIELD}: array<string>>").getField(ITEMS_FIELD)
-    return F.transform(raw, lambda e: F.from_json(e, "map<string,string>"))
+    items = F.try_variant_get(items_value(body), "$", "array<variant>")
+    return F.zip_with(raw, items, lambda text, item: F.when(json_type(item) == "OBJECT", F.from_json(text, "map<string,string>")))

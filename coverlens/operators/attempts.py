@@ -26,6 +26,9 @@ from coverlens.functions.outcomes import (
     attempt_outcome,
     is_usable_answer,
     items_length,
+    items_value,
+    json_type,
+    parsed_body,
     processed_items,
 )
 
@@ -235,16 +238,13 @@ def response_validation(service_calls: DataFrame, keep_body: bool = False) -> Da
     attempts = distinct_attempts(service_calls, ("call_id", "run_id", "batch_no", "attempt", "n_titles", "status", "body"))
     ok200 = attempts.where(F.col("status") == 200)
     body = F.col("body")
-    is_json = F.coalesce(F.expr("try_parse_json(body)").isNotNull(), F.lit(False)) & body.isNotNull()
-    keys = F.json_object_keys(body)
-    has_key = F.array_contains(keys, "processed_data")
-    raw_items = F.get_json_object(body, "$.processed_data")
-    n = F.json_array_length(raw_items)
+    parsed, items = parsed_body(body), items_value(body)
+    n = items_length(body)
     problem = (
-        F.when(~is_json, F.lit("not_json"))
-        .when(keys.isNull(), F.lit("not_object"))
-        .when(has_key & raw_items.isNull(), F.lit("null_items"))
-        .when(has_key & n.isNull(), F.lit("not_array"))
+        F.when(parsed.isNull(), F.lit("not_json"))
+        .when(json_type(parsed) != "OBJECT", F.lit("not_object"))
+        .when(json_type(items) == "VOID", F.lit("null_items"))
+        .when(items.isNotNull() & n.isNull(), F.lit("not_array"))
         .when(F.coalesce(n, F.lit(0)) < F.col("n_titles"), F.lit("short"))
         .when(F.coalesce(n, F.lit(0)) > F.col("n_titles"), F.lit("long"))
     )

@@ -4,14 +4,9 @@ Two ads are linked when some row of each has the same non-null
 ``catalog_number`` or the same non-null ``clear_item``. Clusters are the
 connected components of these links, labelled by their smallest ``ad_id``.
 
-The graph is bipartite (ads and shared values), so no ad-to-ad pairs are
-ever formed, even for a value shared by a large share of all ads. Labels
-spread by alternating minimum aggregations, ads to values and values back to
-ads, and then jump: every ad takes its label's own label, so long chains
-collapse in a logarithmic number of rounds. Rounds repeat until no label
-changes; each round's labels are checkpointed to cut the lineage. The
-minimum aggregations combine map-side, so a heavily shared value costs one
-row per partition in each shuffle.
+Every ad is linked to the smallest ad that shares its value, so no pairs of ads are
+formed, even for a value that a large share of all ads has. The minimum combines
+map-side: a heavily shared value costs one row for each partition.
 """
 
 from __future__ import annotations
@@ -19,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coverlens.operators.components import component_roots
+
 
 def link_edges(enriched: DataFrame) -> DataFrame:
     """Distinct ``(ad_id, value)`` links; values are tagged by the column they come from."""
@@ -31,43 +28,12 @@ def link_edges(enriched: DataFrame) -> DataFrame:
     return by_number.unionByName(by_item).distinct()
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """Smallest node id of each node's component: ``(ad_id, label)``.
-
-    ``nodes`` has ``ad_id``; ``edges`` has ``ad_id, value``. Runs until no
-    label changes (or ``max_rounds``, when given, for callers that accept a
-    partial result).
-    """
-    edges = edges.checkpoint()
-    labels = nodes.select("ad_id", F.col("ad_id").alias("label")).checkpoint()
-    rounds = 0
-    while max_rounds is None or rounds < max_rounds:
-        value_labels = edges.join(labels, "ad_id").groupBy("value").agg(F.min("label").alias("vlabel"))
-        offered = edges.join(value_labels, "value").groupBy("ad_id").agg(F.min("vlabel").alias("offer"))
-        spread = labels.join(offered, "ad_id", "left").select(
-            "ad_id",
-            F.col("label").alias("_old"),
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-        )
-        # a label is itself an ad of the same component; take that ad's label too
-        jumps = labels.select(F.col("ad_id").alias("label"), F.col("label").alias("_jump"))
-        updated = spread.join(jumps, "label", "left").select(
-            "ad_id",
-            F.least(F.col("label"), F.coalesce(F.col("_jump"), F.col("label"))).alias("label"),
-            "_old",
-        )
-        updated = updated.withColumn("_changed", F.col("label") < F.col("_old")).drop("_old").checkpoint()
-        rounds += 1
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    return labels
-
-
 def product_clusters(enriched: DataFrame) -> DataFrame:
     """One row per distinct ad: its cluster id (smallest ad id of the component) and cluster size."""
     nodes = enriched.select("ad_id").distinct()
-    labels = connected_labels(nodes, link_edges(enriched))
+    edges = link_edges(enriched)
+    smallest = edges.groupBy("value").agg(F.min("ad_id").alias("first_ad"))
+    roots = component_roots(edges.join(smallest, "value").select("ad_id", "first_ad")).withColumnRenamed("node", "ad_id")
+    labels = nodes.join(roots, "ad_id", "left").select("ad_id", F.coalesce("root", "ad_id").alias("label"))
     sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
     return labels.join(sizes, "label").select("ad_id", F.col("label").alias("cluster_id"), "size")

@@ -11,13 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverlens.session import work_dir
-
-
-def _stored(edges: DataFrame) -> DataFrame:
-    path = work_dir(edges.sparkSession, "components")
-    edges.write.parquet(path)
-    return edges.sparkSession.read.schema(edges.schema).parquet(path)
+from coverlens.session import stored
 
 
 def _hook_larger(edges: DataFrame) -> DataFrame:
@@ -40,10 +34,10 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     edges = edges.toDF("a", "b").where("a <> b")
     ends = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    current, state = _stored(ends.distinct()), None
+    current, state = stored(ends.distinct(), "components"), None
     while True:
         now = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state or now[0] == 0:
             return current.select(F.col("a").alias("node"), F.col("b").alias("root"))
         state = now
-        current = _stored(_hook_smaller(_hook_larger(current)))
+        current = stored(_hook_smaller(_hook_larger(current)), "components")

@@ -148,6 +148,11 @@ def coverage_rollup(enriched: DataFrame, catalog: DataFrame) -> DataFrame:
         F.count_if(F.col("covered")).alias("covered_combinations"),
         F.grouping_id().alias("_gid"),
     )
+    # a total over no keys is still a row, which a rollup leaves out
+    total = marked.agg(F.count("*").alias("total_combinations"), F.count_if(F.col("covered")).alias("covered_combinations"))
+    nothing = [F.lit(None).cast("string").alias(g) for g in (g0, g1, g2)]
+    total = total.select(*nothing, "*", F.lit(7).cast("long").alias("_gid"))
+    rolled = rolled.where("_gid <> 7").unionByName(total)
     level = (
         F.when(F.col("_gid") == 7, 0).when(F.col("_gid") == 3, 1).when(F.col("_gid") == 1, 2).otherwise(3)
     )

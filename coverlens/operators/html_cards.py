@@ -50,6 +50,15 @@ SPECIAL = frozenset(
 
 # Elements that bound the search for an open element to close.
 SCOPE = frozenset("applet caption html table td th marquee object template".split())
+# Open table parts that the start of another one ends.
+TABLE_ENDS = {
+    "td": frozenset(("td", "th", "caption")),
+    "th": frozenset(("td", "th", "caption")),
+    "tr": frozenset(("td", "th", "tr", "caption")),
+    "tbody": frozenset(("td", "th", "tr", "tbody", "thead", "tfoot", "caption")),
+    "thead": frozenset(("td", "th", "tr", "tbody", "thead", "tfoot", "caption")),
+    "tfoot": frozenset(("td", "th", "tr", "tbody", "thead", "tfoot", "caption")),
+}
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Reasons a card yields no listing.
@@ -157,6 +166,14 @@ class _CardParser(HTMLParser):
             self._close_list_item(("dd", "dt"))
         elif tag in HEADINGS and self.stack and self.stack[-1].tag in HEADINGS:
             self.stack.pop()
+        elif tag in TABLE_ENDS:
+            self._close_in_table(TABLE_ENDS[tag])
+        elif tag in ("option", "optgroup") and self.stack and self.stack[-1].tag == "option":
+            self.stack.pop()
+        elif tag == "a":
+            i = self._find_in_scope("a")
+            if i >= 0:
+                self._pop_through(i)
 
         attributes: dict[str, str] = {}
         for name, value in attrs:
@@ -186,6 +203,17 @@ class _CardParser(HTMLParser):
         if tag not in VOID:
             self.stack.append(element)
 
+    def _close_in_table(self, names: frozenset[str]) -> None:
+        """End the outermost open element of ``names`` inside the nearest table."""
+        found = -1
+        for i in range(len(self.stack) - 1, -1, -1):
+            if self.stack[i].tag in names:
+                found = i
+            elif self.stack[i].tag in ("table", "template"):
+                break
+        if found >= 0:
+            self._pop_through(found)
+
     def _close_list_item(self, names: tuple[str, ...]) -> None:
         for i in range(len(self.stack) - 1, -1, -1):
             name = self.stack[i].tag
@@ -247,8 +275,6 @@ def parse_cards(html: str) -> list[Card]:
     Windows line ends become ``\\n`` first. ``card_pos`` numbers the kept
     cards from 0 and is ``None`` for rejected ones, whose ``reason`` says why.
     """
-    if CARD_ATTR not in html:
-        return []
     parser = _CardParser()
     parser.feed(html.replace("\r\n", "\n"))
     parser.close()

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverlens.functions.timeutil import utc_date
+from coverlens.session import stored
 
 REGISTRY_VALUES = ("title", "url", "region", "price")
 
@@ -113,10 +114,12 @@ def price_history(sighted: DataFrame, slices: int | None = None) -> DataFrame:
     """
     order = ["fetched_at", "snapshot_id", "card_pos"]
     n = slices or int(sighted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = (
+    # stored, since both branches below need the same part numbers
+    rows = stored(
         sighted.select("ad_id", *order, "price")
         .repartitionByRange(n, "ad_id", *order)
-        .withColumn("_b", F.spark_partition_id())
+        .withColumn("_b", F.spark_partition_id()),
+        "sightings",
     )
     in_bucket = Window.partitionBy("ad_id", "_b").orderBy(*order)
     prev = F.lag("price").over(in_bucket)

@@ -1,9 +1,8 @@
-"""Stream runs over the given tables.
+"""The streaming jobs over stored tables, to fill their results from history.
 
-Each table is landed in arrival order as a few single-file chunks; the
-stream job runs once per chunk from the same checkpoint, so every chunk is a
-micro-batch and every run after the first is a restart. The library's
-streaming jobs do all of the work; this only lands the files.
+A table is landed in arrival order, a part at a time, and the stream job runs
+once for each part from the same checkpoint: every part is a micro-batch, and
+every run after the first is a restart.
 """
 
 from __future__ import annotations
@@ -15,11 +14,13 @@ from coverlens.session import work_dir
 from coverlens.sources.tables import Tables
 from coverlens.streaming import streams
 
-CHUNKS = 4
+PARTS = 4  # restarts of the stream; each part is written by as many tasks as the session shuffles to
 
 
 def _chunked(df: DataFrame, order: list[str], scratch: str) -> list[str]:
-    staged = df.repartitionByRange(CHUNKS, *order).withColumn("_chunk", F.spark_partition_id())
+    tasks = PARTS * max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) // PARTS)
+    part = F.floor(F.spark_partition_id() * PARTS / tasks).cast("int")
+    staged = df.repartitionByRange(tasks, *order).withColumn("_chunk", part)
     staged.write.mode("overwrite").partitionBy("_chunk").parquet(f"{scratch}/staged")
     spark = df.sparkSession
     present = sorted(r[0] for r in spark.read.parquet(f"{scratch}/staged").select("_chunk").distinct().collect())
@@ -33,8 +34,8 @@ def _run_chunks(spark: SparkSession, df: DataFrame, order: list[str], start, nam
     out = f"{scratch}/out"
     schema = df.schema
     for chunk in _chunked(df, order, scratch):
-        spark.read.parquet(chunk).sortWithinPartitions(*order).coalesce(1).write.mode("append").parquet(landing)
-        start(streams.file_stream(spark, landing, schema, 1), out, checkpoint)
+        spark.read.parquet(chunk).write.mode("append").parquet(landing)
+        start(streams.file_stream(spark, landing, schema, FILES), out, checkpoint)
     return out
 
 
@@ -42,6 +43,7 @@ def _snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
     return Tables(spark, sf_dir).snapshots
 
 
+FILES = 1_000_000  # all files of a part in one micro-batch
 ARRIVAL = ["arrived_at", "snapshot_id"]
 
 

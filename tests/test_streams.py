@@ -6,8 +6,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from _checks.coverlens import streams
 from coverlens.plans import jobs
+from coverlens.plans import stream_jobs as streams
 
 
 def rows(df):
