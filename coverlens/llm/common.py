@@ -1,15 +1,13 @@
-"""Words, intermediate tables and streamed groups, shared by the corpus operators."""
+"""Words, smaller batches and streamed groups, shared by the corpus operators."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from coverlens.session import work_dir
-
 # Words are the runs of characters other than these: space and \x09 to \x0D.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -31,17 +29,6 @@ def word_count(text: Column) -> Column:
     return F.coalesce(spaced, F.lit(0)).cast("long")
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written once to the shared working folder and read back.
-
-    Later steps read the files instead of repeating the work, also after an
-    executor is lost.
-    """
-    path = work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches, for steps whose arrays are much larger than the rows."""
     for batch in batches:

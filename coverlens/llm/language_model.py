@@ -28,9 +28,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverlens.llm.common import document_text, slices, stored
+from coverlens.llm.common import document_text, slices
 from coverlens.llm.shingles import hash_spans, mixed, text_bytes, word_spans
-from coverlens.session import ship_package
+from coverlens.session import ship_package, stored
 from coverlens.sources.tables import Tables
 
 LISTED = 65_536  # commonest words, looked up in each task
@@ -173,6 +173,18 @@ def _token_parts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy().astype(np.int64), lists.value_lengths().to_numpy().astype(np.int64)
 
 
+def _sums(rows: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums of runs of rows, which begin at ``first``; most runs are short, for which ``reduceat`` is slow."""
+    sizes = np.diff(first, append=len(rows))
+    total, short = rows[first], 8
+    for k in range(1, short):
+        longer = np.flatnonzero((sizes > k) & (sizes <= short))
+        total[longer] += rows[first[longer] + k]
+    for run in np.flatnonzero(sizes > short):
+        total[run] = rows[first[run] : first[run] + sizes[run]].sum(axis=0)
+    return total
+
+
 def _moves(batches: Iterator[pa.RecordBatch], known: Vocabulary, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Gradient steps over a task's documents: how far each feature's weights moved, and how often it was seen."""
     model = Softmax(known, weights.copy())
@@ -188,12 +200,15 @@ def _moves(batches: Iterator[pa.RecordBatch], known: Vocabulary, weights: np.nda
                 _, wrong = model.step(prior, rows, right)
                 wrong[np.arange(len(right)), right] -= 1
                 flat = rows.ravel()
-                order = np.argsort(flat, kind="stable")
-                touched, first, times = np.unique(flat[order], return_index=True, return_counts=True)
-                slope = np.add.reduceat(wrong[order % len(right)], first, axis=0)
-                squares[touched] += np.square(slope).mean(axis=1)
-                model.weights[touched] -= STEP / np.sqrt(squares[touched])[:, None] * slope
-                seen[touched] += times
+                order = np.argsort(flat.astype(np.uint16), kind="stable")
+                ordered = flat[order]
+                first = np.flatnonzero(np.diff(ordered, prepend=-1))
+                touched = ordered[first]
+                slope = _sums(wrong[order % len(right)], first)
+                squares[touched] += np.einsum("ij,ij->i", slope, slope) / WIDTH
+                slope *= (STEP / np.sqrt(squares[touched]))[:, None]
+                model.weights[touched] -= slope
+                seen[touched] += np.diff(first, append=len(ordered))
     moved = np.flatnonzero(seen)
     change = (model.weights[moved] - weights[moved]).astype(np.float16)
     for at in range(0, len(moved), 4096):

@@ -21,8 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coverlens.llm.common import document_text, stored, word_count
-from coverlens.session import ship_package
+from coverlens.llm.common import document_text, word_count
+from coverlens.session import ship_package, stored
 from coverlens.sources.tables import Tables
 
 WEIGHTS = (3.0, 1.0, 2.0)  # of the sources in order, repeating

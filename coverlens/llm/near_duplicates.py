@@ -27,10 +27,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverlens.llm.common import runs_of_rows, stored
+from coverlens.llm.common import runs_of_rows
 from coverlens.llm.shingles import mixed, shingle_hashes, word_hashes
 from coverlens.operators.components import component_roots
-from coverlens.session import ship_package
+from coverlens.session import ship_package, stored
 from coverlens.sources.tables import Tables
 
 SHINGLE = 5
@@ -129,13 +129,14 @@ def compared(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[p
 
 def _links(group: pa.Table, similarity: float) -> np.ndarray:
     rows, copies, side = (group.column(c).to_numpy() for c in ("row_no", "copies", "side"))
+    across = group.column("across")[0].as_py()  # only pairs of one block with the other
     shingles, first = shingle_hashes(*word_hashes(group.column("text").combine_chunks()), SHINGLE)
     sets = [np.unique(shingles[a:b]) for a, b in zip(first[:-1], first[1:])]
     sizes = np.array([len(s) for s in sets], np.float32)
     both = _overlaps(sets)
     linked = both * (1 + similarity) >= similarity * (sizes[:, None] + sizes) - 1e-3
     np.fill_diagonal(linked, False)
-    if side.min() != side.max():
+    if across:
         linked &= side[:, None] != side
     bands = group.column("bands").combine_chunks().values.to_numpy().reshape(len(rows), -1)
     for earlier in bands.T[: group.column("band")[0].as_py()]:
@@ -175,7 +176,7 @@ def classes(rows: DataFrame, similarity: float = SIMILARITY, recall: float = REC
     dealt = members.join(met, ["band", "hash"]).select("row_no", "band", "hash", side.alias("side"), "blocks")
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     meeting = F.xxhash64("band", "hash", F.least("side", "other"), F.greatest("side", "other"))
-    dealt = dealt.select("row_no", "band", "side", meeting.alias("meeting"))
+    dealt = dealt.select("row_no", "band", "side", (F.col("side") != F.col("other")).alias("across"), meeting.alias("meeting"))
     together = dealt.join(distinct.select("row_no", "bands", "copies"), "row_no").join(texts, "row_no")
     links = stored(
         together.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(

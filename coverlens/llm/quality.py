@@ -22,7 +22,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverlens.llm.common import WHITE_SPACE, document_text, stored, words
+from coverlens.llm.common import WHITE_SPACE, document_text, words
+from coverlens.session import stored
 from coverlens.sources.tables import Tables
 
 SYMBOLS = "#*$%&|<>"
