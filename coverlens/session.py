@@ -71,7 +71,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     executor is lost.
     """
     path = work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
