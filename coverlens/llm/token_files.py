@@ -117,7 +117,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int) -
     rows = rows.withColumn("tie", F.xxhash64("text"))
     rows = rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
     rows = rows.select("doc_id", pieces(F.col("text")).alias("pieces"))
-    rows.mapInArrow(lambda batches: _encoded(batches, tokenizer, end_id), FILE_SCHEMA).write.parquet(path)
+    rows.mapInArrow(lambda batches: _encoded(batches, tokenizer, end_id), FILE_SCHEMA).write.option("compression", "zstd").parquet(path)
 
 
 def _decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
