@@ -41,6 +41,8 @@ ENDINGS = WIDTH - WORD_CLASSES
 FEATURES = 1 << 15
 ROUNDS = 2
 STEP, BATCH = 0.3, 4096
+MOST = np.float32(80)  # largest exponent of a choice, which keeps sums finite
+FEW_RUNS = 16  # so few runs are summed one by one
 SLICE_ROWS = 500  # texts held as arrays at a time
 END = np.int64(1 << 40)  # stands for the end of a text
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -147,15 +149,17 @@ class Softmax:
         last, skipped = last.astype(np.uint64), skipped.astype(np.uint64)
         return np.stack([mixed(last, 11), mixed(skipped, 12), mixed(last * np.uint64(1 << 20) + skipped, 13)])
 
-    def step(self, prior: np.ndarray, rows: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Natural log of the chance of each right choice, and the chances of all."""
-        scores = prior + self.weights[rows[0]]
+    def step(self, prior: np.ndarray, rows: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Natural log of the chance of each right choice; the weight of every choice, and their sums."""
+        scores = _taken(self.weights, rows[0])
+        scores += prior
         for more in rows[1:]:
-            scores += self.weights[more]
-        scores -= scores.max(axis=1, keepdims=True)
+            scores += _taken(self.weights, more)
+        np.minimum(scores, MOST, out=scores)
         np.exp(scores, out=scores)
-        scores /= scores.sum(axis=1, keepdims=True)
-        return np.log(np.maximum(scores[np.arange(len(right)), right], 1e-30)), scores
+        total = np.einsum("ij->i", scores)
+        chosen = scores[np.arange(len(right)), right]
+        return np.log(np.maximum(chosen / total, 1e-30)), scores, total
 
     def levels(self, codes: np.ndarray, features: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """For classes, then for words in their class: which words are concerned, priors, table rows, right choices."""
@@ -173,15 +177,21 @@ def _token_parts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy().astype(np.int64), lists.value_lengths().to_numpy().astype(np.int64)
 
 
-def _sums(rows: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Sums of runs of rows, which begin at ``first``; most runs are short, for which ``reduceat`` is slow."""
-    sizes = np.diff(first, append=len(rows))
-    total, short = rows[first], 8
-    for k in range(1, short):
-        longer = np.flatnonzero((sizes > k) & (sizes <= short))
-        total[longer] += rows[first[longer] + k]
-    for run in np.flatnonzero(sizes > short):
-        total[run] = rows[first[run] : first[run] + sizes[run]].sum(axis=0)
+def _taken(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """``table[rows]``, faster for whole rows."""
+    return np.take(table, rows, axis=0, mode="clip")
+
+
+def _sums(table: np.ndarray, rows: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sums of ``table`` over runs of ``rows``, which begin at ``first``, the longest run first."""
+    total = _taken(table, rows[first])
+    for k in range(1, sizes[0]):
+        longer = int(np.searchsorted(-sizes, -k))
+        if longer < FEW_RUNS:
+            for run in range(longer):
+                total[run] += _taken(table, rows[first[run] + k : first[run] + sizes[run]]).sum(axis=0)
+            break
+        total[:longer] += _taken(table, rows[first[:longer] + k])
     return total
 
 
@@ -197,18 +207,23 @@ def _moves(batches: Iterator[pa.RecordBatch], known: Vocabulary, weights: np.nda
             for _, prior, rows, right in model.levels(codes[some], features[:, some]):
                 if not len(right):
                     continue
-                _, wrong = model.step(prior, rows, right)
+                _, wrong, total = model.step(prior, rows, right)
+                wrong /= total[:, None]
                 wrong[np.arange(len(right)), right] -= 1
                 flat = rows.ravel()
                 order = np.argsort(flat.astype(np.uint16), kind="stable")
                 ordered = flat[order]
                 first = np.flatnonzero(np.diff(ordered, prepend=-1))
+                sizes = np.diff(first, append=len(ordered))
+                longest = np.argsort(-sizes, kind="stable")
+                first, sizes = first[longest], sizes[longest]
                 touched = ordered[first]
-                slope = _sums(wrong[order % len(right)], first)
+                slope = _sums(wrong, order % len(right), first, sizes)
                 squares[touched] += np.einsum("ij,ij->i", slope, slope) / WIDTH
-                slope *= (STEP / np.sqrt(squares[touched]))[:, None]
-                model.weights[touched] -= slope
-                seen[touched] += np.diff(first, append=len(ordered))
+                slope *= (-STEP / np.sqrt(squares[touched]))[:, None]
+                slope += _taken(model.weights, touched)
+                model.weights[touched] = slope
+                seen[touched] += sizes
     moved = np.flatnonzero(seen)
     change = (model.weights[moved] - weights[moved]).astype(np.float16)
     for at in range(0, len(moved), 4096):
