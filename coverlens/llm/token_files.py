@@ -28,7 +28,9 @@ from coverlens.sources.tables import Tables
 
 FILE_SCHEMA = "file int, doc_id long, before long, n_tokens long, words binary, blocks binary"
 SLICE_ROWS = 1000  # documents encoded at a time
-REMEMBERED = 500_000  # pieces whose ids each Python worker keeps
+REMEMBERED = 1_000_000  # pieces whose ids each Python worker keeps
+MARK = "\x01"  # stands between pieces that are encoded in one call
+TOGETHER = 100  # pieces in such a call
 
 # Between a character that isn't white space and one that is. Tokenizers that split at white space first never
 # join text across it, so what stands between two such places can be encoded by itself.
@@ -46,16 +48,37 @@ class PieceEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        alone = self._ids([" " + MARK])[0]
+        self.mark = alone[0] if len(alone) == 1 else None
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encoded(self, texts: list[str]) -> dict[str, bytes]:
+        """The ids of each text. Most calls hold many texts, since a call costs more than a word."""
+        together, single = [], []
+        for t in texts:
+            joins = self.mark is not None and t[:1] in (" ", "\n", "\t", "\r") and not t[-1].isspace() and MARK not in t
+            (together if joins else single).append(t)
+        found = {}
+        groups = [together[at : at + TOGETHER] for at in range(0, len(together), TOGETHER)]
+        for group, ids in zip(groups, self._ids([f" {MARK}".join(g) + f" {MARK}" for g in groups])):
+            ends = np.flatnonzero(ids == self.mark)
+            if len(ends) != len(group):  # the tokenizer has another way to the mark's id
+                single += group
+                continue
+            data, begin = ids.tobytes(), 0
+            for t, end in zip(group, (4 * ends).tolist()):
+                found[t] = data[begin:end]
+                begin = end + 4
+        found.update(zip(single, (ids.tobytes() for ids in self._ids(single))))
+        return found
 
     def encode(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces in order, and how many each has."""
         coded = pieces.dictionary_encode()
         texts = coded.dictionary.to_pylist()
-        new = [t for t in texts if t not in self.known]
-        found = {
-            t: np.array(e.ids, np.uint32).tobytes()
-            for t, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))
-        }
+        found = self._encoded([t for t in texts if t not in self.known])
         ids = [self.known.get(t) if t in self.known else found[t] for t in texts]
         if len(self.known) < REMEMBERED:
             self.known.update(found)
