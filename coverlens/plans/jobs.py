@@ -28,7 +28,7 @@ from coverlens.operators import (
     timeline,
 )
 from coverlens.plans import runs, summary
-from coverlens.session import checkpoint_root, work_dir
+from coverlens.session import checkpoint_root, stored, work_dir
 from coverlens.sources.csv_io import read_csv_table, write_csv_table
 from coverlens.sources.pages import scan_pages as scan_snapshot_pages
 from coverlens.sources.tables import Tables
@@ -401,7 +401,7 @@ def _no_wait(seconds: float) -> None:
 def _recorded_requests(t: Tables) -> DataFrame:
     batched = batches.assign_batches(_stored_listings(t), t.crawl_runs)
     requests = batches.build_requests(batched, t.crawl_runs).join(
-        t.crawl_runs.select("run_id", "max_attempts"), "run_id"
+        t.crawl_runs.select("run_id", "max_attempts", "pause_ms"), "run_id"
     )
     return service.with_recorded_attempts(requests, t.service_calls)
 
@@ -409,10 +409,8 @@ def _recorded_requests(t: Tables) -> DataFrame:
 def call_service(spark: SparkSession, folder: str) -> DataFrame:
     """Send every batch of the saved pages to the (recorded) classifier; the attempt log."""
     t = Tables(spark, folder)
-    log = service.call_service(_recorded_requests(t), service.RecordedTransport(), lanes=4, sleep=_no_wait)
-    path = work_dir(spark, "attempt-log")
-    log.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    requests = stored(_recorded_requests(t), "requests")
+    return service.send_logged(requests, service.RecordedTransport(), work_dir(spark, "attempt-log"), lanes=4, sleep=_no_wait)
 
 
 def enrich_listings(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,6 +39,11 @@ def _check_batch_sizes(crawl_runs: DataFrame) -> None:
         service.validate_batch_size(int(largest[1]))
 
 
+def _sending(crawl_runs: DataFrame) -> list[str]:
+    """The run settings that the service client follows; the pause is optional."""
+    return [c for c in ("max_attempts", "pause_ms") if c in crawl_runs.columns]
+
+
 @dataclass
 class Enrichment:
     """Enriched listings, statistics and the stored attempt log of one enrichment."""
@@ -62,18 +67,17 @@ def enrich_listings(
 
     ``listings`` should be stored (read back from storage), since they are
     numbered once for the requests and once for the merge. The attempt log
-    is written to ``log_path`` by the only action that calls the service; the
+    is written to ``log_path`` by the only actions that call the service; the
     enriched listings and statistics are derived from it. ``recorded`` is an
     attempt log to replay with :class:`~coverlens.operators.service.RecordedTransport`.
     """
     _check_batch_sizes(crawl_runs)
     batched = batches.assign_batches(listings, crawl_runs)
-    requests = batches.build_requests(batched, crawl_runs).join(
-        crawl_runs.select("run_id", "max_attempts"), "run_id"
-    )
+    requests = batches.build_requests(batched, crawl_runs).join(crawl_runs.select("run_id", *_sending(crawl_runs)), "run_id")
     if recorded is not None:
         requests = service.with_recorded_attempts(requests, recorded)
-    log = _store(service.call_service(requests, transport, lanes, max_rps, sleep), log_path)
+    requests = _store(requests, f"{log_path}-requests")
+    log = service.send_logged(requests, transport, log_path, lanes, max_rps, sleep)
     enriched = merge.merge_enrichment(batched, log)
     stats = attempts.enrichment_stats(log, crawl_runs)
     return Enrichment(enriched, stats, log)
@@ -259,40 +263,46 @@ def retry_until_settled(
     aborted or out of attempts; return the final settlement per batch.
 
     Each round sends only the unsettled batches, continuing their attempt
-    numbers, and appends the new attempts to the log folder. The loop ends
-    because every round settles a batch or raises its attempt number toward
-    the run's limit. Runs whose batches are all settled are written to
+    numbers, and stores the new attempts in the log folder. A run whose key is
+    refused here is not sent again. The loop ends because every round settles a
+    batch or raises its attempt number toward the run's limit, or, in a replay,
+    because no reply is left. Runs whose batches are all settled are written to
     ``finished_runs`` in the log folder.
     """
     spark = batched.sparkSession
     batched = _store(batched, f"{log_dir}/batched")
     log = service_calls
+    refused = None
     rounds = 0
     while True:
         pending = _store(unsettled_batches(batched, log, crawl_runs), f"{log_dir}/pending-{rounds}")
-        if pending.isEmpty() or (max_rounds is not None and rounds >= max_rounds):
+        to_send = pending if refused is None else pending.join(refused, "run_id", "left_anti")
+        if to_send.isEmpty() or (max_rounds is not None and rounds >= max_rounds):
             break
         runs = crawl_runs.select(
             "run_id",
-            "max_attempts",
+            *_sending(crawl_runs),
             F.col("source_tag").alias("source"),
             F.date_format("request_day", "yyyy-MM-dd").alias("_day"),
         )
-        requests = pending.join(runs, "run_id").select(
+        requests = to_send.join(runs, "run_id").select(
             "run_id",
             "batch_no",
             "source",
             F.transform("titles", lambda t: F.struct(t.alias("title"), F.col("_day").alias("day"))).alias("data"),
             "n_titles",
-            "max_attempts",
+            *_sending(crawl_runs),
             F.col("next_attempt").alias("first_attempt"),
         )
         if recorded is not None:
             requests = service.with_recorded_attempts(requests, recorded)
-        sent = service.call_service(requests, transport, lanes, max_rps, sleep)
-        sent.drop("wait_s").write.mode("append").parquet(f"{log_dir}/appended")
-        appended = spark.read.parquet(f"{log_dir}/appended")
-        log = service_calls.unionByName(appended.select(*service_calls.columns))
+        requests = _store(requests, f"{log_dir}/requests-{rounds}")
+        sent = service.send_logged(requests, transport, f"{log_dir}/sent-{rounds}", lanes, max_rps, sleep)
+        if sent.isEmpty():
+            break
+        log = log.unionByName(sent.select(*service_calls.columns))
+        refusing = sent.where(F.col("status") == 401).select("run_id").distinct()
+        refused = refusing if refused is None else refused.union(refusing)
         rounds += 1
     outcomes = attempts.batch_outcomes(log, crawl_runs)
     open_runs = crawl_runs.where(F.col("finished_at").isNull()).select("run_id")

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import http.client
+import io
 import json
 import os
+import urllib.error
 
 import pytest
 from pyspark.sql import functions as F
 
 from coverlens.operators.batches import assign_batches
-from coverlens.operators.service import Reply, ScriptedTransport, send_requests
+from coverlens.operators import service
+from coverlens.operators.service import HttpTransport, Reply
 from coverlens.plans import runs
+from tests.scripted import ScriptedTransport, send_requests
 
 STATS = ("total_sent", "total_success", "total_failed", "rate_limit_hits", "timeout_errors", "other_errors", "retry_count")
 
@@ -187,3 +192,76 @@ def test_coverage_run_end_to_end(spark, scratch):
     assert tuple(result.report.first()) == (2, 1, 1, 50.0)
     gaps = spark.read.option("header", "true").csv(os.path.join(scratch, "missing_coverage")).collect()
     assert [(g.group0, g.frequency) for g in gaps] == [("a", "1")]
+
+
+def test_a_runs_pause_passes_between_its_batches():
+    slept, now = [], [0.0]
+
+    def sleep(s):
+        slept.append(s)
+        now[0] += s
+
+    rows = [
+        {"run_id": 1, "batch_no": b, "source": "1c", "data": [{"title": "t", "day": "d"}], "n_titles": 1, "max_attempts": 3, "pause_ms": 1500}
+        for b in range(3)
+    ]
+    send_requests(rows, ScriptedTransport(), 0.5, sleep, lambda: now[0])
+    assert slept == [1.5, 1.5]
+
+
+class Broken(io.BytesIO):
+    """An answer whose body ends early."""
+
+    status = 200
+
+    def read(self, *args):
+        raise http.client.IncompleteRead(b"")
+
+
+@pytest.mark.parametrize(
+    "outcome, status, error",
+    [
+        (urllib.error.URLError(TimeoutError("connecting")), None, "timeout"),
+        (TimeoutError("reading"), None, "timeout"),
+        (urllib.error.URLError(ConnectionRefusedError()), None, "connect_error"),
+        (ConnectionResetError(), None, "connection_reset"),
+        (http.client.BadStatusLine("x"), None, "protocol_error"),
+        (Broken(), None, "protocol_error"),
+        (urllib.error.HTTPError("http://service.invalid", 503, "busy", {}, io.BytesIO(b"busy")), 503, None),
+    ],
+)
+def test_every_client_error_becomes_a_reply(monkeypatch, outcome, status, error):
+    def urlopen(request, timeout):
+        if isinstance(outcome, Exception):
+            raise outcome
+        return outcome
+
+    monkeypatch.setattr("urllib.request.urlopen", urlopen)
+    reply = HttpTransport("http://service.invalid")("{}", 0, {})
+    assert (reply.status, reply.error) == (status, error)
+
+
+def test_a_refused_key_stops_all_lanes_after_the_slice(spark, scratch):
+    requests = spark.range(12).selectExpr(
+        "1L run_id", "int(id) batch_no", "'1c' source", "array(struct('t' title, 'd' day)) data", "1 n_titles", "3 max_attempts"
+    )
+    refuse = ScriptedTransport(default=Reply(401, "", None, 1))
+    log = service.send_logged(requests, refuse, os.path.join(scratch, "log"), lanes=3, sleep=no_wait, slice_batches=4)
+    assert {r.batch_no for r in log.collect()} <= {0, 1, 2, 3}
+
+
+def test_retry_loop_ends_after_a_refusal_or_without_replies(spark, scratch):
+    runs_df = crawl_runs(spark, batch_size=2).withColumn("finished_at", F.lit(None).cast("timestamp"))
+    batched = assign_batches(listings(spark, 5), runs_df)
+    # made-up log of an interrupted run: batch 0 was refused once with 503
+    log = spark.createDataFrame(
+        [(1, 1, 0, 0, 2, 503, None, 1, "busy")],
+        "call_id bigint, run_id bigint, batch_no int, attempt int, n_titles int, status int, error string, latency_ms int, body string",
+    ).withColumn("sent_at", F.current_timestamp())
+    refused, silent = os.path.join(scratch, "refused"), os.path.join(scratch, "silent")
+    runs.retry_until_settled(batched, log, runs_df, ScriptedTransport(default=Reply(401, "", None, 1)), refused, sleep=no_wait)
+    assert not os.path.exists(os.path.join(refused, "sent-1"))
+    out = runs.retry_until_settled(batched, log, runs_df, service.RecordedTransport(), silent, sleep=no_wait, recorded=log)
+    assert [(r.batch_no, r.attempts) for r in out.collect()] == [(0, 1)]
+    for folder in (refused, silent):
+        assert spark.read.parquet(os.path.join(folder, "finished_runs")).isEmpty()
