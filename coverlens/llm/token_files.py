@@ -34,7 +34,7 @@ TOGETHER = 100  # pieces in such a call
 
 # Between a character that isn't white space and one that is. Tokenizers that split at white space first never
 # join text across it, so what stands between two such places can be encoded by itself.
-CUT = r"(?<=[^ \t-\r\p{Z}\x85])(?=[ \t\n\r])"
+CUT = r"(?=[ \t\n\r])(?<=[^ \t-\r\p{Z}\x85])"
 
 _encoders: dict[str, "PieceEncoder"] = {}
 
@@ -161,7 +161,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select("file", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("offset"))
     rows = files.mapInArrow(_decoded, "file int, doc_id long, before long, n_tokens long, ids binary")
-    return rows.join(totals, "file").select("doc_id", (F.col("offset") + F.col("before")).alias("start"), "n_tokens", "ids")
+    # one small row for each file, so that the ids aren't shuffled
+    return rows.join(F.broadcast(totals), "file").select("doc_id", (F.col("offset") + F.col("before")).alias("start"), "n_tokens", "ids")
 
 
 def token_digests(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
