@@ -20,35 +20,31 @@ def catalog(spark, rows):
     return spark.createDataFrame(rows, CATALOG)
 
 
-SHARED_ENRICHED = [
-    ("гидравлический компонент", "редуктор", "редуктор хода", "jcb", "JS 220"),
-    ("гидравлический компонент", "редуктор", "!", "jcb", "JS 160"),
-]
-SHARED_CATALOG = [
-    ("гидравлический компонент", "редуктор", "редуктор хода", "jcb", "JS 220"),
-    ("ходовая часть", "натяжитель", "натяжитель в сборе", "cat", "312"),
-    ("ходовая часть", "каток опорный", "!", "hyundai", "R210"),
-]
-
-
 def report(spark, e, c):
     return tuple(coverage.coverage_report(enriched(spark, e), catalog(spark, c)).first())
 
 
-def test_shared_fixture(spark):
-    e, c = enriched(spark, SHARED_ENRICHED), catalog(spark, SHARED_CATALOG)
-    gaps = coverage.find_missing_coverage(e, c).collect()
-    assert [(g.group0, g.group1, g.group2, g.marka, g.model, g.reason, g.frequency) for g in gaps] == [
-        ("ходовая часть", "каток опорный", "!", "hyundai", "R210", "отсутствует", 1),
-        ("ходовая часть", "натяжитель", "натяжитель в сборе", "cat", "312", "отсутствует", 1),
+def test_gaps_need_all_three_key_parts_and_come_by_frequency(spark):
+    listed = [("engine", "pump", "oil pump", "volvo", "L90"), ("cab", "seat", "!", None, None)]
+    wanted = [
+        ("engine", "pump", "oil pump", "komatsu", "PC200"),  # covered, though by another brand
+        ("engine", "pump", "water pump", "volvo", "L90"),
+        ("cab", "seat", "belt", "volvo", "L120"),
+        ("cab", "seat", "belt", "volvo", "L120"),
+        ("cab", "seat", "!", "volvo", "L120"),
+    ]
+    gaps = coverage.find_missing_coverage(enriched(spark, listed), catalog(spark, wanted)).collect()
+    assert [(g.group2, g.marka, g.model, g.reason, g.frequency) for g in gaps] == [
+        ("belt", "volvo", "L120", "отсутствует", 2),
+        ("water pump", "volvo", "L90", "отсутствует", 1),
     ]
-    assert report(spark, SHARED_ENRICHED, SHARED_CATALOG) == (3, 1, 2, 33.33)
+    assert report(spark, listed, wanted) == (4, 2, 2, 50.0)
 
 
-def test_identical_tables(spark):
-    rows = SHARED_CATALOG[:2]
-    assert coverage.find_missing_coverage(enriched(spark, rows), catalog(spark, rows)).count() == 0
-    assert report(spark, rows, rows) == (2, 2, 0, 100.0)
+def test_a_catalog_covers_itself(spark):
+    rows = [("engine", "pump", "oil pump", "volvo", "L90"), ("cab", "", "!", None, None), ("cab", "seat", "belt", "", "7")]
+    assert coverage.find_missing_coverage(enriched(spark, rows), catalog(spark, rows)).isEmpty()
+    assert report(spark, rows, rows) == (3, 3, 0, 100.0)
 
 
 def test_blank_is_a_value_not_a_wildcard(spark):
