@@ -51,10 +51,12 @@ def catalog_frequency(catalog: DataFrame, keys: Sequence[str] = KEY) -> DataFram
 def gap_details(enriched: DataFrame, catalog: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """One row per missing key and distinct catalog ``(marka, model)`` pair.
 
-    ``marka`` and ``model`` stay as stored (nulls equal each other);
-    ``reason`` is constant and ``frequency`` is the key's catalog row count.
+    ``marka`` and ``model`` stay as stored (nulls equal each other), or are
+    empty where the catalog has no such column; ``reason`` is constant and
+    ``frequency`` is the key's catalog row count.
     """
-    cat = normalize_keys(catalog.select(*keys, "marka", "model"), keys)
+    details = [F.col(c) if c in catalog.columns else F.lit("").alias(c) for c in ("marka", "model")]
+    cat = normalize_keys(catalog.select(*keys, *details), keys)
     listed = distinct_combinations(enriched, keys)
     per_key = cat.groupBy(*keys).agg(F.count("*").alias("frequency"))
     pairs = cat.join(listed, list(keys), "left_anti").select(*keys, "marka", "model").distinct()

@@ -41,6 +41,12 @@ def test_gaps_need_all_three_key_parts_and_come_by_frequency(spark):
     assert report(spark, listed, wanted) == (4, 2, 2, 50.0)
 
 
+def test_gaps_of_a_catalog_without_brand_and_model(spark):
+    wanted = catalog(spark, [("cab", "seat", "belt", "volvo", "L120")]).drop("marka", "model")
+    (gap,) = coverage.find_missing_coverage(enriched(spark, []), wanted).collect()
+    assert (gap.group2, gap.marka, gap.model, gap.frequency) == ("belt", "", "", 1)
+
+
 def test_a_catalog_covers_itself(spark):
     rows = [("engine", "pump", "oil pump", "volvo", "L90"), ("cab", "", "!", None, None), ("cab", "seat", "belt", "", "7")]
     assert coverage.find_missing_coverage(enriched(spark, rows), catalog(spark, rows)).isEmpty()
