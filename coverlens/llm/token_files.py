@@ -18,11 +18,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coverlens.llm import simple8b
 from coverlens.llm.common import document_text
+from coverlens.llm.shingles import text_bytes
 from coverlens.session import ship_package, work_dir
 from coverlens.sources.tables import Tables
 
@@ -32,9 +33,10 @@ REMEMBERED = 1_000_000  # pieces whose ids each Python worker keeps
 MARK = "\x01"  # stands between pieces that are encoded in one call
 TOGETHER = 100  # pieces in such a call
 
-# Between a character that isn't white space and one that is. Tokenizers that split at white space first never
-# join text across it, so what stands between two such places can be encoded by itself.
-CUT = r"(?=[ \t\n\r])(?<=[^ \t-\r\p{Z}\x85])"
+_SPACE = np.isin(np.arange(256), [*b" \t\n\r"])
+_WHITE = np.isin(np.arange(256), [*b" \t\n\x0b\x0c\r"])
+# the other white space, as the number that its last three bytes form
+_WIDE_WHITE = np.array([int.from_bytes(c.encode()) for c in "\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))])
 
 _encoders: dict[str, "PieceEncoder"] = {}
 
@@ -77,17 +79,15 @@ class PieceEncoder:
     def encode(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces in order, and how many each has."""
         coded = pieces.dictionary_encode()
-        texts = coded.dictionary.to_pylist()
-        found = self._encoded([t for t in texts if t not in self.known])
-        ids = [self.known.get(t) if t in self.known else found[t] for t in texts]
+        texts = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(self.known.get, texts))
+        found = self._encoded([t for t, i in zip(texts, ids) if i is None])
+        ids = [i if i is not None else found[t] for t, i in zip(texts, ids)]
         if len(self.known) < REMEMBERED:
             self.known.update(found)
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        pool, begin = np.frombuffer(b"".join(ids), np.uint32), np.cumsum(sizes) - sizes
-        which = coded.indices.to_numpy()
-        counts = sizes[which]
-        shift = begin[which] - (np.cumsum(counts) - counts)
-        return pool[np.repeat(shift, counts) + np.arange(counts.sum())], counts
+        taken = pa.array(ids, pa.large_binary()).take(coded.indices)
+        offsets = np.frombuffer(taken.buffers()[1], np.int64)[: len(taken) + 1] // 4
+        return np.frombuffer(taken.buffers()[2] or b"", np.uint32, offsets[-1]), np.diff(offsets)
 
 
 def encoder(path: str) -> PieceEncoder:
@@ -97,8 +97,25 @@ def encoder(path: str) -> PieceEncoder:
     return _encoders[path]
 
 
-def pieces(text: Column) -> Column:
-    return F.split(text, CUT)
+def pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The pieces of all texts in order, and how many each text has; an empty text is one empty piece.
+
+    Texts are cut before white space that follows another character. Tokenizers that split at white
+    space first never join text across such a place, so a piece can be encoded by itself.
+    """
+    data, offsets = text_bytes(texts)
+    cut = _SPACE[data]
+    cut[1:] &= ~_WHITE[data[:-1]]
+    cut[offsets[:-1][offsets[:-1] < len(data)]] = False
+    cuts = np.flatnonzero(cut)
+    wide = cuts[data[cuts - 1] >= 0x80]  # after a character of two bytes or more
+    two = data[wide - 2].astype(np.int64) << 8 | data[wide - 1]
+    three = data[np.maximum(wide - 3, 0)].astype(np.int64) << 16 | two
+    cut[wide[np.isin(two, _WIDE_WHITE) | np.isin(three, _WIDE_WHITE)]] = False
+    cuts = np.flatnonzero(cut)
+    starts = np.sort(np.concatenate([offsets[:-1], cuts, offsets[-1:]]), kind="stable")
+    found = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts.astype(np.int64)), pa.py_buffer(data))
+    return found, np.diff(np.searchsorted(cuts, offsets)) + 1
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
@@ -106,9 +123,9 @@ def _encoded(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) ->
     for batch in batches:
         for at in range(0, batch.num_rows, SLICE_ROWS):
             part = batch.slice(at, SLICE_ROWS)
-            lists = part.column("pieces")
-            ids, counts = encoder(tokenizer).encode(lists.flatten())
-            ends = np.cumsum(counts)[np.cumsum(lists.value_lengths().to_numpy()) - 1]  # every text has a piece
+            found, n_pieces = pieces(part.column("text"))
+            ids, counts = encoder(tokenizer).encode(found)
+            ends = np.cumsum(counts)[np.cumsum(n_pieces) - 1]  # every text has a piece
             ids = np.insert(ids, ends, end_id)
             lengths = np.diff(ends, prepend=0) + 1
             words, n_words, blocks, n_blocks = simple8b.encode(ids, lengths)
@@ -138,8 +155,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int) -
     ship_package(documents.sparkSession)
     rows = documents.select(F.col("doc_id").cast("long"), document_text().alias("text"))
     rows = rows.withColumn("tie", F.xxhash64("text"))
-    rows = rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
-    rows = rows.select("doc_id", pieces(F.col("text")).alias("pieces"))
+    rows = rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie").select("doc_id", "text")
     rows.mapInArrow(lambda batches: _encoded(batches, tokenizer, end_id), FILE_SCHEMA).write.option("compression", "zstd").parquet(path)
 
 
