@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from coverlens.functions.keys import KEY, normalize_keys
 from coverlens.functions.percent import percent_of
+from coverlens.functions.text import normal_text, strip_unicode_space
 
 # reason given for every gap row ("absent")
 GAP_REASON = "отсутствует"
@@ -220,8 +221,6 @@ def combination_listing_counts(enriched: DataFrame, catalog: DataFrame, keys: Se
 def near_miss_gaps(enriched: DataFrame, catalog: DataFrame) -> DataFrame:
     """Missing catalog keys that equal a listed key once case and white space
     are normalized; one row per such pair."""
-    from coverlens.functions.text import normal_text
-
     def with_normal(df: DataFrame, prefix: str) -> DataFrame:
         return df.withColumns({f"_n{i}": normal_text(F.col(f"{prefix}{k}")) for i, k in enumerate(KEY)})
 
@@ -354,3 +353,28 @@ def gap_priority_by_group0(enriched: DataFrame, catalog: DataFrame) -> DataFrame
     # one row per top-level group reaches this window
     total = F.sum("missing_catalog_rows").over(Window.partitionBy())
     return per_group.withColumn("weight_share", F.col("missing_catalog_rows") / total)
+
+
+def gap_diagnosis(enriched: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every missing catalog key with its likely cause.
+
+    ``incomplete_key``: a part is blank. ``spelling``: a listed key differs only in case
+    or white space. ``filed_elsewhere``: listings carry a part number of the key's
+    catalog rows, ``part_number_ads`` of them. ``no_supply``: none of these.
+    """
+    keys = list(KEY)
+    missing = catalog_frequency(catalog).join(distinct_combinations(enriched), keys, "left_anti")
+    numbered = strip_unicode_space(F.col("catalog_number")) != ""
+    numbers = normalize_keys(catalog.where(numbered).select(*KEY, "catalog_number")).distinct()
+    ads = enriched.where(numbered).select("catalog_number", "ad_id").distinct()
+    filed = numbers.join(missing, keys, "left_semi").join(ads, "catalog_number")
+    filed = filed.groupBy(*KEY).agg(F.count_distinct("ad_id").alias("part_number_ads"))
+    spelled = near_miss_gaps(enriched, catalog).select(*KEY).distinct().withColumn("spelled", F.lit(True))
+    blank = F.least(*[F.length(strip_unicode_space(F.col(k))) for k in KEY]) == 0
+    n_ads = F.coalesce("part_number_ads", F.lit(0)).cast("bigint")
+    cause = (
+        F.when(blank, "incomplete_key").when(F.col("spelled"), "spelling").when(n_ads > 0, "filed_elsewhere").otherwise("no_supply")
+    )
+    return missing.join(spelled, keys, "left").join(filed, keys, "left").select(
+        *KEY, "frequency", n_ads.alias("part_number_ads"), cause.alias("cause")
+    )

@@ -10,7 +10,7 @@ is null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverlens.operators.attempts import answer_items, answers, batch_outcomes
@@ -145,3 +145,33 @@ def misaligned_batches(batched: DataFrame, service_calls: DataFrame) -> DataFram
     return per_batch.where(
         F.col("first_bad_slot").isNotNull() | (F.col("n_returned") != F.col("n_titles"))
     ).select("run_id", "batch_no", "n_titles", "n_returned", "first_bad_slot")
+
+
+def realigned_enrichment(batched: DataFrame, service_calls: DataFrame) -> DataFrame:
+    """Listings with the item that is theirs, also where an answer skipped or added items.
+
+    An answer of the batch's length is paired by position. In any other answer the k-th
+    listing with a title takes the k-th item with exactly that title; listings without
+    an item are dropped. ``moved`` tells that the item was not at the listing's slot.
+    """
+    batch = ["run_id", "batch_no"]
+    items = answer_items(service_calls).withColumn("item_title", F.col("fields")["title"])
+    sizes = batched.groupBy(*batch).agg(F.count("*").alias("n_titles"))
+    answered = items.groupBy(*batch).agg(F.count("*").alias("n_items"))
+    aligned = sizes.join(answered, batch).select(*batch, (F.col("n_titles") == F.col("n_items")).alias("aligned"))
+
+    def placed(rows: DataFrame, title: str, position: str) -> DataFrame:
+        """``name`` and ``place``, equal for a listing and its item; a batch holds a few hundred rows at most."""
+        nth = F.row_number().over(Window.partitionBy(*batch, title).orderBy(position)) - 1
+        return rows.join(aligned, batch).withColumns(
+            {
+                "name": F.when(F.col("aligned"), F.lit("")).otherwise(F.col(title)),
+                "place": F.when(F.col("aligned"), F.col(position)).otherwise(nth),
+            }
+        ).drop("aligned")
+
+    listings = placed(batched.select(*batch, "snapshot_id", "card_pos", "slot", "ad_id", "title"), "title", "slot")
+    paired = listings.join(placed(items, "item_title", "item_pos"), [*batch, "name", "place"])
+    values = [F.col("fields")[c].alias(c) for c in ("marka", "model", "catalog_number", "group0", "group1", "group2")]
+    moved = (F.col("item_pos") != F.col("slot")).alias("moved")
+    return paired.select("run_id", "snapshot_id", "card_pos", "batch_no", "slot", "item_pos", "ad_id", "title", *values, moved)

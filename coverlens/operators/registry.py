@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from coverlens.functions.keys import KEY, normalize_keys
 from coverlens.functions.timeutil import utc_date
 from coverlens.session import stored
 
@@ -270,3 +271,34 @@ def cache_hit_rate(listings: DataFrame, enriched: DataFrame) -> DataFrame:
         F.count_distinct("title").alias("titles"),
     )
     return per_run.withColumn("hit_share", F.col("known_listings") / F.col("listings"))
+
+
+CACHED = ("marka", "model", "catalog_number", "group0", "group1", "group2")
+
+
+def newly_answered(merged: DataFrame, cache: DataFrame) -> DataFrame:
+    """Cache entries for titles that the service answered and the cache lacks: the first listing's answer."""
+    first = F.min_by(F.struct("run_id", *CACHED), F.struct("snapshot_id", "card_pos")).alias("one")
+    answered = merged.where(F.col("raw_item").isNotNull()).groupBy("raw_item").agg(first).select("raw_item", "one.*")
+    return answered.join(cache, "raw_item", "left_anti")
+
+
+def cache_first_enrichment(listings: DataFrame, cache: DataFrame, new: DataFrame) -> DataFrame:
+    """Every listing classified by its title: from the cache, else from the newly answered titles, else not at all."""
+    known = cache.withColumn("source", F.lit("cache")).unionByName(new.withColumn("source", F.lit("service")))
+    known = known.select(F.col("raw_item").alias("title"), "source", *CACHED)
+    source = F.coalesce("source", F.lit("none")).alias("source")
+    return listings.select("snapshot_id", "card_pos", "run_id", "ad_id", "title").join(known, "title", "left").select(
+        "snapshot_id", "card_pos", "run_id", "ad_id", "title", source, *CACHED
+    )
+
+
+def service_drift_by_day(merged: DataFrame, cache: DataFrame, crawl_runs: DataFrame) -> DataFrame:
+    """Per day, titles that the service answered and the cache knows, and those now classified differently."""
+    days = crawl_runs.select("run_id", F.col("request_day").alias("day"))
+    answers = normalize_keys(merged.where(F.col("raw_item").isNotNull()).select("run_id", "raw_item", *KEY)).distinct()
+    cached = normalize_keys(cache).select("raw_item", F.struct(*KEY).alias("cached"))
+    compared = answers.join(days, "run_id").join(cached, "raw_item")
+    titles = compared.groupBy("day", "raw_item").agg(F.max(F.struct(*KEY) != F.col("cached")).alias("changed"))
+    counted = titles.groupBy("day").agg(F.count("*").alias("titles"), F.count_if("changed").alias("changed"))
+    return counted.withColumn("share", F.col("changed") / F.col("titles"))

@@ -7,12 +7,12 @@ windows below work on aggregated rows, never on listings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverlens.functions.keys import KEY, normalize_keys
 from coverlens.functions.percent import percent_of
-from coverlens.operators.coverage import distinct_combinations
+from coverlens.operators.coverage import catalog_frequency, distinct_combinations
 
 
 def dated_catalog_keys(enriched: DataFrame, crawl_runs: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -82,3 +82,33 @@ def first_covered_day(enriched: DataFrame, crawl_runs: DataFrame, catalog: DataF
     )
     out = distinct_combinations(catalog).join(per_key, list(KEY), "left")
     return out.select(*KEY, "first_day", "last_day", F.coalesce("runs", F.lit(0)).cast("bigint").alias("runs"))
+
+
+def catalog_gap_trend(enriched: DataFrame, crawl_runs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per calendar day: catalog keys without listings that day, and those without any so far.
+
+    Both are counted and weighted by the keys' catalog rows. What is missing is the
+    catalog's total less what is covered, so only covered keys are joined.
+    """
+    frequency = catalog_frequency(catalog)
+    covered = dated_catalog_keys(enriched, crawl_runs, catalog).select("day", *KEY).distinct().join(frequency, list(KEY))
+    weigh = [F.count("*").alias("n"), F.sum("frequency").alias("weight")]
+    by_day = covered.groupBy("day").agg(*weigh)
+    first = covered.groupBy(*KEY).agg(F.min("day").alias("day"), F.first("frequency").alias("frequency"))
+    first = first.groupBy("day").agg(*weigh).select("day", F.col("n").alias("new"), F.col("weight").alias("new_weight"))
+    crawled = crawl_runs.join(enriched.select("run_id").distinct(), "run_id", "left_semi")
+    bounds = crawled.agg(F.min("request_day").alias("lo"), F.max("request_day").alias("hi"))
+    bounds = bounds.crossJoin(frequency.agg(F.count("*").alias("keys"), F.sum("frequency").alias("rows")))  # one row each
+    days = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("interval 1 day"))).alias("day"), "keys", "rows")
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+
+    def left(total: str, gone: Column) -> Column:
+        return (F.coalesce(total, F.lit(0)) - F.coalesce(gone, F.lit(0))).cast("bigint")
+
+    return days.join(by_day, "day", "left").join(first, "day", "left").select(
+        "day",
+        left("keys", F.col("n")).alias("day_missing"),
+        left("rows", F.col("weight")).alias("day_missing_weight"),
+        left("keys", F.sum("new").over(so_far)).alias("open_missing"),
+        left("rows", F.sum("new_weight").over(so_far)).alias("open_missing_weight"),
+    )

@@ -18,6 +18,7 @@ from coverlens.operators import (
     batches,
     catalog,
     classify,
+    client_rules,
     clusters,
     coverage,
     extract,
@@ -63,17 +64,22 @@ def scan_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_listings(spark: SparkSession, folder: str) -> DataFrame:
     """The raw listing table: one row per listing card of every readable page."""
-    return _listings(Tables(spark, folder))
+    return _stored_listings(Tables(spark, folder))
 
 
 def rejected_cards(spark: SparkSession, folder: str) -> DataFrame:
-    """Listing cards that extraction drops, with the reason."""
-    return extract.rejected_cards(Tables(spark, folder).snapshots)
+    """Listing cards that extraction drops, with the reason; written to a quarantine table."""
+    return stored(extract.rejected_cards(Tables(spark, folder).snapshots), "rejected-cards")
 
 
 def snapshot_health(spark: SparkSession, folder: str) -> DataFrame:
-    """Per saved page: readability, cards, listings, rejects and repeats."""
-    return extract.snapshot_health(Tables(spark, folder).snapshots)
+    """Per saved page: readability, cards, listings, rejects and repeats.
+
+    Unreadable and repeated pages are also written to a quarantine table.
+    """
+    health = stored(extract.snapshot_health(Tables(spark, folder).snapshots), "snapshot-health")
+    extract.quarantined_pages(health).write.parquet(work_dir(spark, "quarantined-pages"))
+    return health
 
 
 # batching and the attempt log -------------------------------------------------
@@ -119,8 +125,9 @@ def response_field_census(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def response_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Status-200 answers that cannot be used as returned, with the problem."""
-    return attempts.response_validation(Tables(spark, folder).service_calls)
+    """Status-200 answers that cannot be used as returned; a quarantine table keeps them with their bodies."""
+    bad = attempts.response_validation(Tables(spark, folder).service_calls, keep_body=True)
+    return stored(bad, "quarantined-answers").drop("body")
 
 
 def request_rate_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,7 +148,7 @@ def rate_limit_by_hour(spark: SparkSession, folder: str) -> DataFrame:
 def merge_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     """The enriched listing table of recorded runs, paired by batch position."""
     t = Tables(spark, folder)
-    return merge.merge_enrichment(_batched(t), t.service_calls)
+    return stored(merge.merge_enrichment(_batched(t), t.service_calls), "enriched-listings")
 
 
 def unanswered_listings(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,9 +184,15 @@ def catalog_frequency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def find_missing_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """The prioritized gap list, most frequent catalog combination first."""
+    """The prioritized gap list, most frequent catalog combination first; also written as CSV."""
     t = Tables(spark, folder)
-    return coverage.find_missing_coverage(t.enriched_ads, t.catalog_entries)
+    return _written_gaps(t, t.enriched_ads)
+
+
+def _written_gaps(t: Tables, listings: DataFrame) -> DataFrame:
+    gaps = coverage.prioritize_gaps(stored(coverage.gap_details(listings, t.catalog_entries), "gaps"))
+    runs.write_gap_list(gaps, work_dir(t.spark, "gap-list-csv"))
+    return gaps
 
 
 def top_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,8 +276,10 @@ def catalog_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catalog_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Catalog rows with incomplete or padded combinations."""
-    return catalog.catalog_validation(Tables(spark, folder).catalog_entries)
+    """Catalog rows with incomplete or padded combinations, in a quarantine table; the others go to a clean catalog."""
+    entries = Tables(spark, folder).catalog_entries
+    catalog.clean_catalog(entries).write.parquet(work_dir(spark, "clean-catalog"))
+    return stored(catalog.catalog_validation(entries), "quarantined-catalog")
 
 
 def taxonomy_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -318,8 +333,8 @@ def category_price_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_enriched_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The enriched export without repeated rows, with copy counts."""
-    return supply.dedup_enriched_export(Tables(spark, folder).enriched_ads)
+    """The enriched export without repeated rows, with copy counts, written as a new export."""
+    return stored(supply.dedup_enriched_export(Tables(spark, folder).enriched_ads), "deduplicated-export")
 
 
 def pinned_ads(spark: SparkSession, folder: str) -> DataFrame:
@@ -575,3 +590,75 @@ def gap_priority_by_group0(spark: SparkSession, folder: str) -> DataFrame:
     """Missing combinations per top-level group, weighted by catalog rows."""
     t = Tables(spark, folder)
     return coverage.gap_priority_by_group0(t.enriched_ads, t.catalog_entries)
+
+
+def realigned_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched listing table with answers that skipped or added items put right."""
+    t = Tables(spark, folder)
+    return stored(merge.realigned_enrichment(stored(_batched(t), "batched"), t.service_calls), "realigned-listings")
+
+
+def cache_first_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    """Every listing classified from the cache, or by the service where its title is new.
+
+    Writes the enriched listing table and the cache with the newly answered titles.
+    """
+    t = Tables(spark, folder)
+    listings = _stored_listings(t)
+    cache = stored(registry.classification_cache(t.enriched_ads, t.crawl_runs), "classification-cache")
+    merged = merge.merge_enrichment(batches.assign_batches(listings, t.crawl_runs), t.service_calls)
+    new = stored(registry.newly_answered(merged, cache), "newly-answered")
+    cache.unionByName(new).write.parquet(work_dir(spark, "grown-classification-cache"))
+    return stored(registry.cache_first_enrichment(listings, cache, new), "enriched-listings")
+
+
+def service_drift_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the share of known titles that the service now classifies differently."""
+    t = Tables(spark, folder)
+    cache = registry.classification_cache(t.enriched_ads, t.crawl_runs)
+    return registry.service_drift_by_day(_answered(t), cache, t.crawl_runs)
+
+
+def gap_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
+    """Every gap with its likely cause, so that only real gaps are chased."""
+    t = Tables(spark, folder)
+    return coverage.gap_diagnosis(t.enriched_ads, t.catalog_entries)
+
+
+def client_rule_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Recorded requests that break a rule of the service client."""
+    t = Tables(spark, folder)
+    return client_rules.client_rule_audit(t.service_calls, t.crawl_runs)
+
+
+def catalog_gap_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing catalog combinations day by day, weighted by catalog rows."""
+    t = Tables(spark, folder)
+    return timeline.catalog_gap_trend(t.enriched_ads, t.crawl_runs, t.catalog_entries)
+
+
+def gap_list_per_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Each crawl run's own prioritized gap list, written as a table."""
+    t = Tables(spark, folder)
+    listings = _stored_listings(t)
+    merged = merge.merge_enrichment(batches.assign_batches(listings, t.crawl_runs), t.service_calls)
+    gaps = runs.group_gap_rows(merged, "run_id", listings.select("run_id").distinct(), t.catalog_entries)
+    return stored(gaps, "gaps-per-run").orderBy("run_id", *coverage.gap_order())
+
+
+def coverage_refresh(spark: SparkSession, folder: str, enriched_table: str | None = None) -> DataFrame:
+    """What the catalog lacks across the export and all recorded runs.
+
+    Recorded runs are added to ``enriched_table``, a folder with a part for each run, by
+    default a new one. A run that is already there is replaced, so repeating the job
+    adds nothing. Also writes the gap list as CSV and the coverage report.
+    """
+    t = Tables(spark, folder)
+    path = enriched_table or work_dir(spark, "enriched-table")
+    merged = merge.merge_enrichment(_batched(t), t.service_calls)
+    writer = merged.repartition("run_id", "batch_no").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("run_id").parquet(path)
+    added = spark.read.schema(merged.schema).parquet(path)
+    listings = t.enriched_ads.select(*KEY).unionByName(added.select(*KEY))
+    coverage.coverage_report(listings, t.catalog_entries).write.parquet(work_dir(spark, "coverage-report"))
+    return _written_gaps(t, listings)
