@@ -2,158 +2,136 @@
 
 Models are trained on the enriched export (the service's past answers) and
 applied to freshly extracted titles, so listings the service did not answer
-can still be placed, and brands can be read without a call. Each model has
-two parts: a memory of the exact training texts with their most frequent
-label (most titles repeat across crawls), and a Spark ML pipeline for the
-rest (word tokens of the lower-cased title, hashed term counts and a
-multinomial naive Bayes model, whose training is a single distributed
-aggregation of term counts per label). A title found in the memory takes
-its label with the label's share as confidence; any other title takes the
-naive Bayes prediction.
+can still be placed, and brands can be read without a call. A model is three
+tables: a memory of the exact training texts with their most frequent label
+(most titles repeat across crawls), how often each label's texts hold each
+word and pair of words, and the labels' sizes. A title found in the memory
+takes its label with the label's share as confidence. Any other title takes
+the label that a multinomial naive Bayes model finds most likely among those
+that share a word with it, or the most frequent label if none does.
+
+Training is a count and prediction a join with the counts, so neither the
+vocabulary nor the number of labels has to fit into a task.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer, StringIndexer, SQLTransformer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverlens.functions.keys import KEY, null_as_empty
+from coverlens.session import stored
 
 # separator of the key parts inside one label string
 _SEP = "\u0001"
-# Naive Bayes aggregates a dense labels x features matrix of doubles in every
-# training task, so the hashed term space is sized from the number of labels
-# to keep that matrix within this many bytes, between 2^10 and 2^15 terms.
-MATRIX_BYTES = 16 << 20
-MIN_FEATURES = 1 << 10
-MAX_FEATURES = 1 << 15
+SMOOTHING = 0.1  # times that every word counts as seen with every label
 
 
-def feature_width(n_labels: int, budget: int = MATRIX_BYTES) -> int:
-    """The largest power of two of hashed terms whose matrix fits the budget."""
-    width = MAX_FEATURES
-    while width > MIN_FEATURES and n_labels * width * 8 > budget:
-        width //= 2
-    return width
+def _terms(text: str) -> Column:
+    """The lower-cased words of a text and its pairs of neighbouring words."""
+    words = F.filter(F.split(F.lower(text), "[^\\p{L}\\p{N}]+"), lambda w: w != "")
+    pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b))
+    return F.concat(words, F.array_compact(pairs))
 
 
-def _features(width: int) -> list:
-    return [
-        RegexTokenizer(inputCol="text", outputCol="_words", pattern="[^\\p{L}\\p{N}]+", toLowercase=True),
-        NGram(n=2, inputCol="_words", outputCol="_pairs"),
-        SQLTransformer(statement="SELECT *, concat(_words, _pairs) AS _terms FROM __THIS__"),
-        HashingTF(inputCol="_terms", outputCol="features", numFeatures=width),
-    ]
-
-
-def fit_text_classifier(rows: DataFrame, label_col: str, out_col: str) -> PipelineModel:
-    """Fit title words and word pairs, hashed counts and naive Bayes on ``label_col``.
-
-    The returned pipeline maps a ``text`` column to ``out_col`` (the label)
-    and ``probability``; it needs no label column to predict and can be saved
-    as one model.
-    """
-    indexer = StringIndexer(inputCol=label_col, outputCol="label").fit(rows)
-    features = PipelineModel(stages=_features(feature_width(len(indexer.labels))))
-    train = indexer.transform(features.transform(rows))
-    nb = NaiveBayes(featuresCol="features", labelCol="label", smoothing=0.1, modelType="multinomial").fit(train)
-    to_label = IndexToString(inputCol="prediction", outputCol=out_col, labels=list(indexer.labels))
-    return PipelineModel(stages=[*features.stages, nb, to_label])
-
-
-def predict(model: PipelineModel, listings: DataFrame) -> DataFrame:
-    """Apply a fitted pipeline to ``listings`` (with ``title``); adds ``confidence``."""
-    scored = model.transform(listings.withColumn("text", F.col("title")))
-    return scored.withColumn("confidence", F.array_max(vector_to_array("probability")))
-
-
-def training_text(enriched: DataFrame) -> DataFrame:
-    return enriched.withColumn("text", F.coalesce(F.col("raw_item"), F.col("title")))
-
-
-def title_memory(rows: DataFrame, label_col: str) -> DataFrame:
-    """Most frequent label of every exact training text, with its share.
+@dataclass
+class TitleModel:
+    """``memory`` has ``title, label, share``; ``terms`` has ``term, label, gain``; ``labels`` has ``label, rows, absent``."""
 
-    ``rows`` has ``text`` and ``label_col``. Counting per (text, label)
-    combines map-side, so a text repeated on most pages costs one row per
-    partition; ties go to the larger label.
-    """
-    counts = rows.groupBy("text", label_col).agg(F.count("*").alias("_n"))
-    best = counts.groupBy("text").agg(
-        F.max(F.struct("_n", label_col)).alias("_best"), F.sum("_n").alias("_total")
-    )
-    return best.select(
-        "text",
-        F.col(f"_best.{label_col}").alias("_memory_label"),
-        (F.col("_best._n") / F.col("_total")).alias("_memory_share"),
+    memory: DataFrame
+    terms: DataFrame
+    labels: DataFrame
+
+    def label(self, listings: DataFrame) -> DataFrame:
+        """``listings`` with ``label``, ``confidence`` and ``seen`` (the title was among the training texts)."""
+        titles = listings.select("title").distinct().join(self.memory, "title", "left")
+        guessed = self._guess(titles.where(F.col("label").isNull()).select("title"))
+        most = F.max(F.struct("rows", "label"))
+        usual = self.labels.agg(most["label"].alias("usual"), (F.max("rows") / F.sum("rows")).alias("usual_share"))
+        titles = titles.join(guessed, "title", "left").crossJoin(usual).select(  # usual has one row
+            "title",
+            F.coalesce("label", "guess", "usual").alias("label"),
+            F.coalesce("share", "chance", "usual_share", F.lit(0.0)).alias("confidence"),
+            F.col("label").isNotNull().alias("seen"),
+        )
+        return listings.join(titles, "title", "left")
+
+    def _guess(self, titles: DataFrame) -> DataFrame:
+        words = titles.select("title", F.explode(_terms("title")).alias("term")).groupBy("title", "term").agg(F.count("*").alias("times"))
+        known = words.join(self.terms.select("term").distinct(), "term", "left_semi").groupBy("title").agg(F.sum("times").alias("known"))
+        shared = words.join(self.terms, "term").groupBy("title", "label").agg(F.sum(F.col("times") * F.col("gain")).alias("gain"))
+        score = F.log("rows") + F.col("known") * F.col("absent") + F.col("gain")
+        scored = shared.join(known, "title").join(self.labels, "label").select("title", "label", score.alias("score"))
+        against_best = F.exp(F.col("score") - F.max("score").over(Window.partitionBy("title")))
+        best = scored.withColumn("odds", against_best).groupBy("title")
+        return best.agg(F.max(F.struct("odds", "label"))["label"].alias("guess"), (F.max("odds") / F.sum("odds")).alias("chance"))
+
+
+def train_title_model(rows: DataFrame) -> TitleModel:
+    """Learns ``label`` from ``title``; the model's tables are written to the shared working folder."""
+    counts = stored(rows.groupBy("title", "label").agg(F.count("*").alias("n")), "title-labels")
+    best = counts.groupBy("title").agg(F.max(F.struct("n", "label")).alias("best"), F.sum("n").alias("total"))
+    memory = best.select("title", "best.label", (F.col("best.n") / F.col("total")).alias("share"))
+    terms = counts.select("label", "n", F.explode(_terms("title")).alias("term")).groupBy("term", "label").agg(F.sum("n").alias("n"))
+    terms = stored(terms, "title-terms")
+    vocabulary = terms.agg(F.count_distinct("term").alias("vocabulary"))
+    sizes = terms.groupBy("label").agg(F.sum("n").alias("words"))
+    labels = counts.groupBy("label").agg(F.sum("n").alias("rows")).join(sizes, "label", "left").crossJoin(vocabulary)  # one row
+    absent = F.log(SMOOTHING / (F.coalesce("words", F.lit(0)) + SMOOTHING * F.greatest("vocabulary", F.lit(1))))
+    return TitleModel(
+        stored(memory, "title-memory"),
+        terms.select("term", "label", F.log((F.col("n") + SMOOTHING) / SMOOTHING).alias("gain")),
+        stored(labels.select("label", "rows", absent.alias("absent")), "title-label-sizes"),
     )
 
 
-def _with_memory(predicted: DataFrame, memory: DataFrame, label_col: str) -> DataFrame:
-    joined = predicted.join(memory.withColumnRenamed("text", "title"), "title", "left")
-    hit = F.col("_memory_label").isNotNull()
-    return joined.withColumn(label_col, F.when(hit, F.col("_memory_label")).otherwise(F.col(label_col))).withColumn(
-        "confidence", F.when(hit, F.col("_memory_share")).otherwise(F.col("confidence"))
-    )
+def _training_rows(enriched: DataFrame, label: Column) -> DataFrame:
+    title = F.coalesce("raw_item", "title")
+    return enriched.select(title.alias("title"), label.alias("label")).where(title.isNotNull())
 
 
 @dataclass
 class GroupModel:
-    model: PipelineModel
-    memory: DataFrame
+    model: TitleModel
 
     def predict(self, listings: DataFrame) -> DataFrame:
-        """Predicted ``group0, group1, group2`` (never null) and ``confidence``."""
-        p = _with_memory(predict(self.model, listings), self.memory, "_key")
-        parts = F.split(F.col("_key"), _SEP, -1)
-        return p.select(
-            *[c for c in listings.columns],
-            *[F.coalesce(parts.getItem(i), F.lit("")).alias(k) for i, k in enumerate(KEY)],
-            "confidence",
-        )
+        """Predicted ``group0, group1, group2`` (never null), ``confidence`` and ``seen``."""
+        parts = F.split(F.col("label"), _SEP, -1)
+        groups = [F.coalesce(F.get(parts, F.lit(i)), F.lit("")).alias(k) for i, k in enumerate(KEY)]
+        return self.model.label(listings).select(*listings.columns, *groups, "confidence", "seen")
 
 
 def train_group_model(enriched: DataFrame) -> GroupModel:
     """Learn the combination key from titles of rows with a non-null group0."""
-    rows = training_text(enriched.where(F.col("group0").isNotNull())).withColumn(
-        "_key", F.concat_ws(_SEP, *[null_as_empty(k) for k in KEY])
-    )
-    rows = rows.select("text", "_key")
-    return GroupModel(fit_text_classifier(rows, "_key", "_key"), title_memory(rows, "_key"))
+    key = F.concat_ws(_SEP, *[null_as_empty(k) for k in KEY])
+    return GroupModel(train_title_model(_training_rows(enriched.where(F.col("group0").isNotNull()), key)))
 
 
 @dataclass
 class BrandModel:
-    model: PipelineModel
-    memory: DataFrame
+    model: TitleModel
 
     def predict(self, listings: DataFrame) -> DataFrame:
-        """Predicted ``marka`` and ``confidence``."""
-        p = _with_memory(predict(self.model, listings), self.memory, "marka")
-        return p.select(*[c for c in listings.columns if c != "marka"], "marka", "confidence")
+        """Predicted ``marka``, ``confidence`` and ``seen``."""
+        return self.model.label(listings).select(*listings.columns, F.col("label").alias("marka"), "confidence", "seen")
 
 
 def train_brand_model(enriched: DataFrame) -> BrandModel:
     """Learn the brand from titles of rows with a non-null marka."""
-    rows = training_text(enriched.where(F.col("marka").isNotNull()))
-    rows = rows.select("text", "marka")
-    return BrandModel(fit_text_classifier(rows, "marka", "marka"), title_memory(rows, "marka"))
+    return BrandModel(train_title_model(_training_rows(enriched.where(F.col("marka").isNotNull()), F.col("marka"))))
 
 
 def agreement(predicted: DataFrame, answered: DataFrame, columns: list[str]) -> DataFrame:
     """Share of answered listings where the prediction equals the service's values.
 
     ``predicted`` and ``answered`` are keyed by ``snapshot_id, card_pos``;
-    one share per column plus ``all_equal`` for all of them together. Null
+    one share per column plus ``all_equal`` for all of them together. The
+    ``held_out`` figures leave out titles that the model was trained on. Null
     reads as ``''`` on both sides.
     """
-    p = predicted.select("snapshot_id", "card_pos", *[F.col(c).alias(f"_p_{c}") for c in columns])
+    p = predicted.select("snapshot_id", "card_pos", "seen", *[F.col(c).alias(f"_p_{c}") for c in columns])
     joined = answered.join(p, ["snapshot_id", "card_pos"])
     eq = {c: null_as_empty(f"_p_{c}") == null_as_empty(c) for c in columns}
     all_eq = F.lit(True)
@@ -163,4 +141,6 @@ def agreement(predicted: DataFrame, answered: DataFrame, columns: list[str]) ->
         F.count("*").alias("listings"),
         *[F.avg(eq[c].cast("double")).alias(f"{c}_agreement") for c in columns],
         F.avg(all_eq.cast("double")).alias("all_equal"),
+        F.count_if(~F.col("seen")).alias("held_out_listings"),
+        F.avg(F.when(~F.col("seen"), all_eq.cast("double"))).alias("held_out_all_equal"),
     )

@@ -536,39 +536,26 @@ def _answered(t: Tables) -> DataFrame:
     return merge.merge_enrichment(_batched(t), t.service_calls)
 
 
-def title_group_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Predicted combination of every extracted listing from its title.
+def _classified(t: Tables, model: classify.GroupModel | classify.BrandModel, columns: list[str]) -> DataFrame:
+    """Predictions for all extracted listings; their agreement with the service's answers is written as JSON."""
+    listings = _stored_listings(t)
+    predicted = stored(model.predict(listings.select("snapshot_id", "card_pos", "title")), "predictions")
+    answered = merge.merge_enrichment(batches.assign_batches(listings, t.crawl_runs), t.service_calls)
+    answered = answered.where(F.col(columns[0]).isNotNull())
+    classify.agreement(predicted, answered, columns).write.json(work_dir(t.spark, "agreement"))
+    return predicted.select("snapshot_id", "card_pos", *columns, "confidence")
 
-    The trained model is stored under the shared checkpoint folder, and the
-    agreement with the service's answers on the recorded runs is written
-    beside it.
-    """
+
+def title_group_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted combination of every extracted listing from its title."""
     t = Tables(spark, folder)
-    model = classify.train_group_model(t.enriched_ads)
-    out = work_dir(spark, "title-group-model")
-    model.model.write().overwrite().save(f"{out}/model")
-    model.memory.write.mode("overwrite").parquet(f"{out}/memory")
-    model = classify.GroupModel(model.model, spark.read.parquet(f"{out}/memory"))
-    listings = _stored_listings(t)
-    predicted = model.predict(listings.select("snapshot_id", "card_pos", "title"))
-    answered = _answered(t).where(F.col("group0").isNotNull())
-    classify.agreement(predicted, answered, list(KEY)).write.mode("overwrite").json(f"{out}/agreement")
-    return predicted.select("snapshot_id", "card_pos", *KEY, "confidence")
+    return _classified(t, classify.train_group_model(t.enriched_ads), list(KEY))
 
 
 def brand_from_title(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted brand of every extracted listing from its title."""
     t = Tables(spark, folder)
-    model = classify.train_brand_model(t.enriched_ads)
-    out = work_dir(spark, "brand-model")
-    model.model.write().overwrite().save(f"{out}/model")
-    model.memory.write.mode("overwrite").parquet(f"{out}/memory")
-    model = classify.BrandModel(model.model, spark.read.parquet(f"{out}/memory"))
-    listings = _stored_listings(t)
-    predicted = model.predict(listings.select("snapshot_id", "card_pos", "title"))
-    answered = _answered(t).where(F.col("marka").isNotNull())
-    classify.agreement(predicted, answered, ["marka"]).write.mode("overwrite").json(f"{out}/agreement")
-    return predicted.select("snapshot_id", "card_pos", "marka", "confidence")
+    return _classified(t, classify.train_brand_model(t.enriched_ads), ["marka"])
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,7 +34,18 @@ def test_group_and_brand_agreement(spark, test_data_dir):
     assert rate.marka_agreement >= 0.90
 
 
-def test_feature_width_fits_budget():
-    assert classify.feature_width(10) == classify.MAX_FEATURES
-    assert classify.feature_width(490) * 490 * 8 <= classify.MATRIX_BYTES
-    assert classify.feature_width(10**7) == classify.MIN_FEATURES
+def test_unseen_titles_take_the_likeliest_label(spark):
+    rows = [("red pump", "A"), ("red pump", "A"), ("blue pump", "B"), ("blue hose", "B"), ("blue hose", "C"), ("...", "B")]
+    model = classify.train_title_model(spark.createDataFrame(rows, "title string, label string"))
+    titles = ["red pump", "Red, hose red", "old blue thing", "nothing known", "", "pump"]
+    found = {r.title: r for r in model.label(spark.createDataFrame([(t,) for t in titles], "title string")).collect()}
+    assert {t: (found[t].label, found[t].seen) for t in titles} == {
+        "red pump": ("A", True),
+        "Red, hose red": ("A", False),
+        "old blue thing": ("B", False),
+        "nothing known": ("B", False),
+        "": ("B", False),
+        "pump": ("A", False),
+    }
+    assert found["red pump"].confidence == 1 and found["nothing known"].confidence == 0.5
+    assert 0.5 < found["old blue thing"].confidence < 1
