@@ -39,11 +39,13 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW = frozenset("script style textarea title noscript iframe template svg".split())
 # Elements that hold no part of an article.
 ASIDE = frozenset("head nav header footer aside form button select dialog menu script style textarea title noscript iframe template svg".split())
-# Words in a class, id or role that say the same.
+# A class, id or role made up of these words says the same; "comments-open" says something else.
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb comment comments consent cookie cookies footer menu nav navigation "
     "newsletter notice popup promo related share sidebar social sponsored subscribe".split()
 )
+# Elements that hold the page or its article, whatever their class says.
+HOLDERS = frozenset("html body main article".split())
 # Elements that begin and end a block of text.
 BLOCK = frozenset(
     "address article blockquote body caption dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li main "
@@ -107,7 +109,7 @@ def _tree(html: str) -> tuple[Node, list[tuple[str, bool]]]:
                 if tag == "br" or tag in VOID:
                     pieces.append((" ", False))
                 else:
-                    here = Node(tag, here, tag in ASIDE or _named_aside(match["attributes"]), len(pieces))
+                    here = Node(tag, here, tag in ASIDE or (tag not in HOLDERS and _named_aside(match["attributes"])), len(pieces))
                     here.parent.children.append(here)
                     if tag in RAW:
                         stop = re.compile(f"</{re.escape(tag)}", re.I).search(html, at)
@@ -127,7 +129,10 @@ def _enders(node: Node) -> frozenset[str]:
 
 
 def _named_aside(attributes: str) -> bool:
-    return any(not ASIDE_NAMES.isdisjoint(WORD.findall(m[1].lower())) for m in NAMED.finditer(attributes)) if attributes else False
+    if not attributes:
+        return False
+    names = (WORD.findall(name) for m in NAMED.finditer(attributes) for name in m[1].lower().split())
+    return any(words and ASIDE_NAMES.issuperset(words) for words in names)
 
 
 def _density(node: Node, link_share: float) -> float:

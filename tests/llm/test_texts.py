@@ -70,6 +70,12 @@ def test_main_text_leaves_out_the_rest_of_a_page():
     assert main_text("a < b") == "a < b"
 
 
+def test_main_text_keeps_articles_whose_class_mentions_other_parts():
+    assert main_text('<body class="right-sidebar"><div><p>The first one.<p>The second one.</div>') == "The first one.\nThe second one."
+    article = '<article class="post comments-open"><p>The first one.<p>The second one.</article>'
+    assert main_text(f'<body class=menu>{article}<div class="wide comments"><p>A reader says more.</div>') == "The first one.\nThe second one."
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.lists(st.tuples(st.sampled_from(["user", "assistant", "system", "", "tool"]), st.lists(st.sampled_from([*chat_format.CONTROL, "\\", " ", "\n", "[", "<", "x"])).map("".join))))
 def test_conversations_come_back(turns):
