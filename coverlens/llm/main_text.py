@@ -4,7 +4,7 @@ Every node of a page's tree gets a density: its characters for each tag, lowered
 where much of it is links. Text-heavy blocks collect dense children, menus don't, so
 the node whose children's densities sum highest holds the article. From there the
 subtree grows up to the topmost node below the body that is still as dense as the
-body itself. Elements that are never part of an article (menus, headers, footers,
+body itself, and to the whole body where the rest of it is text as well. Elements that are never part of an article (menus, headers, footers,
 adverts, comments and the like) count for nothing and are left out of the text.
 
 A null or empty page, or one without text, gives an empty text. Pages that stop in
@@ -63,6 +63,8 @@ ENDED_BY = {
     "option": frozenset({"option"}),
 }
 
+REST = 0.5  # of the body's characters for each tag, from which the rest of it belongs to the article
+
 
 class Node:
     __slots__ = ("tag", "parent", "children", "aside", "link", "chars", "tags", "link_chars", "link_tags", "first", "last")
@@ -145,6 +147,22 @@ def _density(node: Node, link_share: float) -> float:
     return max(node.chars / tags * math.log(max(node.chars / links * tags / link_tags, 1.0) + 1) / math.log(base + 1), 0.0)
 
 
+def _density_sum(node: Node, density: dict[int, float], top: Node) -> float:
+    """How much dense text stands directly in a node; in the body, sections of their own don't count."""
+    children = node.children
+    if node is top:
+        children = [child for child in children if BLOCK.isdisjoint(c.tag for c in child.children)]
+    return sum(density.get(id(child), 0.0) for child in children) or density[id(node)] * 1e-6
+
+
+def _text_beside(top: Node, part: Node) -> bool:
+    """Whether the body holds text besides ``part``, one of its children, instead of links and scraps."""
+    plain = top.chars - top.link_chars
+    beside = plain - (part.chars - part.link_chars)
+    tags = sum(child.tags + 1 for child in top.children if child is not part and not child.aside)
+    return beside > 0 and beside / max(tags, 1) >= REST * plain / max(top.tags, 1)
+
+
 def main_text(html: str) -> str:
     """The blocks of the main text, one a line, with white space inside a block turned into single spaces."""
     root, pieces = _tree(html)
@@ -156,13 +174,15 @@ def main_text(html: str) -> str:
             setattr(node.parent, name, getattr(node.parent, name) + getattr(node, name))
     share = root.link_chars / max(root.chars, 1)
     density = {id(node): _density(node, share) for node in nodes}
-    top = next((node for node in nodes if node.tag == "body"), root)
-    inside = [node for node in nodes if node is not root and node.tag not in ("html", "body")]
-    best = max(inside, key=lambda n: sum(density.get(id(c), 0.0) for c in n.children) or density[id(n)] * 1e-6, default=top)
+    top = next((node for tag in ("body", "html") for node in nodes if node.tag == tag), root)
+    inside = [node for node in nodes if node is top or (node is not root and node.tag not in ("html", "body"))]
+    best = max(inside, key=lambda n: _density_sum(n, density, top))
     chosen, node = best, best
     while node.parent and node is not top:
         if density[id(node)] >= density[id(top)]:
             chosen = node
+        if node.parent is top and _text_beside(top, node):
+            chosen = top
         node = node.parent
     return _joined(pieces[chosen.first : chosen.last])
 

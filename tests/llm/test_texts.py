@@ -70,6 +70,18 @@ def test_main_text_leaves_out_the_rest_of_a_page():
     assert main_text("a < b") == "a < b"
 
 
+@pytest.mark.parametrize("start", ["<html><body>", "<html>", ""])
+def test_main_text_of_pages_without_a_wrapper(start):
+    blocks = ["A title", "The first paragraph is " + "very " * 90 + "long.", "The second one is short.", "So is the third one."]
+    menu = "<nav><a href=/>Home</a></nav>"
+    assert main_text(start + menu + "".join(f"<p>{b}</p>" for b in blocks)).split("\n") == blocks
+    sections = [f"Part {k} has {'quite ' * k}a few words." for k in range(8)]
+    halves = ("".join(f"<p>{s}</p>" for s in half) for half in (sections[:3], sections[3:]))
+    assert main_text(start + menu + "".join(f"<section>{h}</section>" for h in halves)).split("\n") == sections
+    links = "<div><a href=/a>More</a> <a href=/b>Others</a> <a href=/c>Top</a></div>"
+    assert main_text(f"{start}{menu}<article><p>{blocks[1]}</p></article>{links}") == blocks[1]
+
+
 def test_main_text_keeps_articles_whose_class_mentions_other_parts():
     assert main_text('<body class="right-sidebar"><div><p>The first one.<p>The second one.</div>') == "The first one.\nThe second one."
     article = '<article class="post comments-open"><p>The first one.<p>The second one.</article>'
