@@ -4,7 +4,8 @@ A seed is the hash of a few words of a nine-word window; its mask says which
 words count. A passage whose words were partly replaced still shares the seeds
 whose masks skip the replaced ones. Documents and benchmark items that share a
 seed are compared word by word at the offset of the hit, over up to 50 words
-around it, and count as a leak when 80 % of those words agree.
+around it. They count as a leak when 80 % of those words agree, or of any 13 or more
+in a row: part of an item is a leak as well.
 
 The benchmark's seeds are sent to every task, in slices of at most
 ``SLICE_SEEDS``; a larger benchmark takes further passes over the documents. The
@@ -30,6 +31,8 @@ from coverlens.sources.tables import Tables
 MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 3, 4, 7, 8), (0, 2, 3, 5, 6, 8))
 SPAN = 9
 STRETCH = 50  # words compared around a hit
+LEAST = 13  # words of a part that counts by itself
+AGREEING = 0.8
 PUNCTUATION = ".,;:!?\"'()[]{}"
 SLICE_SEEDS = 2_000_000  # about 100 MB in each executor
 
@@ -77,15 +80,34 @@ def _leaks_of_slice(texts: DataFrame, seeds: DataFrame) -> DataFrame:
     first = F.greatest(F.lit(0), F.least(F.col("place.item_at") - STRETCH // 2, F.size("place.item") - STRETCH))
     hits = hits.select("key", "words", "place", "doc_at", first.alias("first"))
     shift = F.col("doc_at") - F.col("place.item_at")
-    equal = F.filter(
+    places = F.transform(
         F.slice("place.item", F.col("first") + 1, STRETCH),
-        lambda w, j: w.eqNullSafe(F.get(F.col("words"), j + F.col("first") + shift)),
+        lambda w, j: F.when(w.eqNullSafe(F.get(F.col("words"), j + F.col("first") + shift)), j),
     )
     compared = F.least(F.size("place.item"), F.lit(STRETCH))
-    checked = hits.select(
-        "key", "place.item_id", F.size(equal).alias("n_equal"), compared.alias("n_compared"), (F.col("first") + shift).alias("first_word")
+    # outer, since Spark would otherwise compare all words a second time to leave out rows without any
+    overlap = F.explode_outer(F.transform(F.array(F.array_compact(places)), lambda equal: _overlap(equal, compared)))
+    checked = hits.select("key", "place.item_id", (F.col("first") + shift).alias("start"), overlap.alias("overlap"))
+    return checked.where("overlap is not null").select(
+        "key", "item_id", "overlap.n_equal", "overlap.n_compared", (F.col("start") + F.col("overlap.at")).alias("first_word")
     )
-    return checked.where(F.col("n_equal") >= 0.8 * F.col("n_compared"))
+
+
+def _overlap(equal: Column, compared: Column) -> Column:
+    """What agrees, from the places of equal words among those compared: all, else the longest part; null if too little."""
+
+    def part(n_equal: Column, n_compared: Column, at: Column) -> Column:
+        return F.struct(n_equal.alias("n_equal"), n_compared.alias("n_compared"), at.alias("at"))
+
+    def longest_from(first: Column, i: Column) -> Column:
+        def up_to(last: Column, more: Column) -> Column:
+            length = last - first + 1
+            return F.when((length >= LEAST) & (more + 1 >= AGREEING * length), part(more + 1, length, first))
+
+        return F.array_max(F.transform(F.slice(equal, i + 1, STRETCH), up_to))
+
+    whole = F.when(F.size(equal) >= AGREEING * compared, part(F.size(equal), compared, F.lit(0)))
+    return whole.when(F.size(equal) >= AGREEING * LEAST, F.array_max(F.transform(equal, longest_from)))
 
 
 def clean_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -89,6 +89,22 @@ def test_benchmark_passages_are_found_with_words_replaced(spark, documents, text
     assert decontaminate.clean_documents(documents, benchmark.limit(0)).count() == documents.count()
 
 
+def test_parts_of_benchmark_passages_are_found(spark):
+    item = invented_text(600, 50).split()
+    other = invented_text(601, 80).split()
+    texts = [
+        [*other[:40], *item[10:40], *other[40:]],
+        [*other, *item[:20]],
+        [*item[35:], *other],
+        [*other[:40], *item[20:30], *other[40:]],
+    ]
+    documents = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: r for r in decontaminate.leaks(documents, benchmark, ["doc_id"]).collect()}
+    assert set(found) == {0, 1, 2}
+    assert all(found[k].n_equal >= n and found[k].n_equal >= 0.8 * found[k].n_compared for k, n in ((0, 30), (1, 20), (2, 15)))
+
+
 def test_slices_of_the_benchmark_find_the_same(spark, documents, texts, monkeypatch):
     monkeypatch.setattr(decontaminate, "SLICE_SEEDS", 50)
     benchmark = spark.createDataFrame([(k, " ".join(texts[k].split()[5:25])) for k in range(10, 16)], "item_id long, text string")
