@@ -7,9 +7,9 @@ seed are compared word by word at the offset of the hit, over up to 50 words
 around it. They count as a leak when 80 % of those words agree, or of any 13 or more
 in a row: part of an item is a leak as well.
 
-The benchmark's seeds are sent to every task, in slices of at most
-``SLICE_SEEDS``; a larger benchmark takes further passes over the documents. The
-documents are never shuffled for the search.
+The benchmark's seeds are sent to every task, and each item's words once beside them,
+in slices of about ``SLICE_BYTES``; a larger benchmark takes further passes over the
+documents. The documents are never shuffled for the search.
 
 Words are compared without case and punctuation. Null and empty texts and
 items of fewer than nine words match nothing. Repeated rows and items are all
@@ -34,7 +34,8 @@ STRETCH = 50  # words compared around a hit
 LEAST = 13  # words of a part that counts by itself
 AGREEING = 0.8
 PUNCTUATION = ".,;:!?\"'()[]{}"
-SLICE_SEEDS = 2_000_000  # about 100 MB in each executor
+SLICE_BYTES = 128 << 20  # of the benchmark in each executor at a time
+SEED_BYTES, WORD_BYTES = 100, 24  # about what a seed takes there, and a word besides its letters
 
 
 def compared_words(text: Column) -> Column:
@@ -61,33 +62,39 @@ def window_of(position: Column) -> Column:
 def leaks(documents: DataFrame, benchmark: DataFrame, key: Sequence[str]) -> DataFrame:
     """``key`` columns, ``item_id``, ``n_equal`` of ``n_compared`` words, and ``first_word`` of the passage found."""
     texts = with_seeds(documents.select(F.struct(*key).alias("key"), compared_words(document_text()).alias("words")))
-    items = with_seeds(benchmark.select("item_id", compared_words(document_text()).alias("words")))
-    found = items.select("item_id", F.col("words").alias("item"), "words", F.posexplode_outer("seeds").alias("at", "seed"))
-    # outer, since Spark would otherwise compute all seeds a second time to leave out rows without any
-    found = found.where("seed is not null").select("item_id", "item", window_of(F.col("at")).alias("item_at"), "seed")
-    slices = max(1, -(-found.count() // SLICE_SEEDS))
-    passes = [
-        _leaks_of_slice(texts, found.where(F.pmod(F.xxhash64("item_id"), F.lit(slices)) == k)) for k in range(slices)
-    ]
+    items = benchmark.select("item_id", compared_words(document_text()).alias("words"))
+    items = items.withColumn("item_no", F.xxhash64("item_id", "words")).dropDuplicates(["item_no"])
+    size = F.size("words") * (len(MASKS) * SEED_BYTES + WORD_BYTES) + F.octet_length(F.concat_ws("", "words"))
+    slices = max(1, -(-(items.agg(F.sum(size.cast("long"))).first()[0] or 0) // SLICE_BYTES))
+    passes = [_leaks_of_slice(texts, items.where(F.pmod("item_no", F.lit(slices)) == k)) for k in range(slices)]
     best = F.max(F.struct("n_equal", "n_compared", "first_word")).alias("best")
     return reduce(DataFrame.unionByName, passes).groupBy("key", "item_id").agg(best).select("key.*", "item_id", "best.*")
 
 
-def _leaks_of_slice(texts: DataFrame, seeds: DataFrame) -> DataFrame:
-    at_seed = seeds.groupBy("seed").agg(F.collect_set(F.struct("item_id", "item_at", "item")).alias("places"))
-    hits = texts.select("key", "words", F.posexplode_outer("seeds").alias("at", "seed")).join(F.broadcast(at_seed), "seed")
+def seed_places(items: DataFrame) -> DataFrame:
+    """Each ``seed`` of the items with its ``places``: which items, and where in them."""
+    found = with_seeds(items).select("item_no", "words", F.posexplode_outer("seeds").alias("at", "seed"))
+    # outer, since Spark would otherwise compute all seeds a second time to leave out rows without any
+    found = found.where("seed is not null").select("seed", F.struct("item_no", window_of(F.col("at")).alias("item_at")).alias("place"))
+    return found.groupBy("seed").agg(F.collect_set("place").alias("places"))
+
+
+def _leaks_of_slice(texts: DataFrame, items: DataFrame) -> DataFrame:
+    hits = texts.select("key", "words", F.posexplode_outer("seeds").alias("at", "seed")).join(F.broadcast(seed_places(items)), "seed")
     hits = hits.select("key", "words", window_of(F.col("at")).alias("doc_at"), F.explode_outer("places").alias("place"))
-    first = F.greatest(F.lit(0), F.least(F.col("place.item_at") - STRETCH // 2, F.size("place.item") - STRETCH))
-    hits = hits.select("key", "words", "place", "doc_at", first.alias("first"))
-    shift = F.col("doc_at") - F.col("place.item_at")
+    hits = hits.select("key", "words", "doc_at", "place.*")
+    hits = hits.join(F.broadcast(items.select("item_no", "item_id", F.col("words").alias("item"))), "item_no")
+    first = F.greatest(F.lit(0), F.least(F.col("item_at") - STRETCH // 2, F.size("item") - STRETCH))
+    hits = hits.select("key", "words", "item_id", "item", "item_at", "doc_at", first.alias("first"))
+    shift = F.col("doc_at") - F.col("item_at")
     places = F.transform(
-        F.slice("place.item", F.col("first") + 1, STRETCH),
+        F.slice("item", F.col("first") + 1, STRETCH),
         lambda w, j: F.when(w.eqNullSafe(F.get(F.col("words"), j + F.col("first") + shift)), j),
     )
-    compared = F.least(F.size("place.item"), F.lit(STRETCH))
+    compared = F.least(F.size("item"), F.lit(STRETCH))
     # outer, since Spark would otherwise compare all words a second time to leave out rows without any
     overlap = F.explode_outer(F.transform(F.array(F.array_compact(places)), lambda equal: _overlap(equal, compared)))
-    checked = hits.select("key", "place.item_id", (F.col("first") + shift).alias("start"), overlap.alias("overlap"))
+    checked = hits.select("key", "item_id", (F.col("first") + shift).alias("start"), overlap.alias("overlap"))
     return checked.where("overlap is not null").select(
         "key", "item_id", "overlap.n_equal", "overlap.n_compared", (F.col("start") + F.col("overlap.at")).alias("first_word")
     )

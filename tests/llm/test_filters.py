@@ -106,11 +106,18 @@ def test_parts_of_benchmark_passages_are_found(spark):
 
 
 def test_slices_of_the_benchmark_find_the_same(spark, documents, texts, monkeypatch):
-    monkeypatch.setattr(decontaminate, "SLICE_SEEDS", 50)
+    monkeypatch.setattr(decontaminate, "SLICE_BYTES", 8000)
     benchmark = spark.createDataFrame([(k, " ".join(texts[k].split()[5:25])) for k in range(10, 16)], "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in decontaminate.leaks(documents, benchmark, ["doc_id"]).collect()} == {(k, k) for k in range(10, 16)}
 
 
+def test_seeds_do_not_carry_the_words_of_their_item(spark):
+    benchmark = spark.createDataFrame([(1, invented_text(700, 40).split())], "item_no long, words array<string>")
+    seeds = decontaminate.seed_places(benchmark)
+    assert seeds.schema.simpleString() == "struct<seed:bigint,places:array<struct<item_no:bigint,item_at:int>>>"
+    assert seeds.count() == 3 * 32
+
+
 def test_url_rules(spark):
     # hosts made up for the test; those that sell pills are labelled bad
     urls = [f"http://{'pills' if k % 2 else 'news'}{k % 7}.example.org/en/{k}" for k in range(400)]
