@@ -99,9 +99,15 @@ def judged(pages: DataFrame, labelled: DataFrame, rules: Sequence[tuple[str, str
     )
 
 
+def labelled_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """``url`` and ``bad`` of pages whose document, numbered in the URL's path, is labelled; bad is poor or toxic."""
+    number = F.regexp_extract(host_and_path(F.col("url"))[1], r"/(\d+)(?:[/.]|$)", 1).try_cast("long")
+    bad = labels.select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    return pages.select("url", number.alias("doc_id")).join(bad, "doc_id").select("url", "bad")
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """The verdict on every page's URL; a page is bad where the document of its id is labelled as poor or toxic."""
+    """The verdict on every page's URL, with rules mined from the labels of the pages' documents."""
     tables = Tables(spark, folder)
-    pages, labels = tables.read("pages"), tables.read("labels")
-    bad = labels.select(F.col("doc_id").alias("page_id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
-    return judged(pages, pages.select("page_id", "url").join(bad, "page_id"))
+    pages = tables.read("pages")
+    return judged(pages, labelled_urls(pages, tables.read("labels")))

@@ -136,3 +136,10 @@ def test_url_rules(spark):
         7: ("net", "", None, "allow"),
     }
     assert url_rules.judged(pages, labelled.limit(0)).count() == len(asked)
+
+
+def test_labels_belong_to_the_document_in_the_url(spark):
+    pages = spark.createDataFrame([(1, "http://a.org/en/2?x=1"), (2, "http://a.org/en/1"), (3, "http://a.org/en/"), (4, None)], "page_id long, url string")
+    labels = spark.createDataFrame([(1, 0, 0), (2, 1, 0), (3, 1, 1)], "doc_id long, quality int, toxic int")
+    found = url_rules.labelled_urls(pages, labels).collect()
+    assert {(r.url, r.bad) for r in found} == {("http://a.org/en/2?x=1", False), ("http://a.org/en/1", True)}
