@@ -5,15 +5,20 @@ words count. A passage whose words were partly replaced still shares the seeds
 whose masks skip the replaced ones. Documents and benchmark items that share a
 seed are compared word by word at the offset of the hit, over up to 50 words
 around it. They count as a leak when 80 % of those words agree, or of any 13 or more
-in a row: part of an item is a leak as well.
-
-The benchmark's seeds are sent to every task, and each item's words once beside them,
-in slices of about ``SLICE_BYTES``; a larger benchmark takes further passes over the
-documents. The documents are never shuffled for the search.
-
-Words are compared without case and punctuation. Null and empty texts and
-items of fewer than nine words match nothing. Repeated rows and items are all
-searched; a leak is reported once for each ``key`` and item.
+in a row: part of an item is a leak as well. Items of fewer than nine words must occur
+as they are; their seeds are the hashes of all their words.
+
+Documents are read in pieces of ``PIECE`` words. A bit for each seed of the benchmark
+tells at once that most windows match nothing, and only the others become rows, each with
+the words around it. So memory doesn't depend on how long a document is or how often it
+quotes an item. The benchmark's seeds are sent to every task, and each item's words once
+beside them, in slices of about ``SLICE_BYTES``; a larger benchmark takes further passes
+over the documents. The documents are never shuffled for the search.
+
+Words are compared by their hashes, without case and punctuation. Null and empty texts and
+items match nothing. Repeated rows and items are all searched; a leak is reported once for
+each ``key`` and item. An empty table on either side gives no leaks. Other columns may have
+any name.
 """
 
 from __future__ import annotations
@@ -34,67 +39,115 @@ STRETCH = 50  # words compared around a hit
 LEAST = 13  # words of a part that counts by itself
 AGREEING = 0.8
 PUNCTUATION = ".,;:!?\"'()[]{}"
+PIECE = 1024  # windows of a document at a time
+BITS = 1 << 20  # that seeds are looked up in first
 SLICE_BYTES = 128 << 20  # of the benchmark in each executor at a time
-SEED_BYTES, WORD_BYTES = 100, 24  # about what a seed takes there, and a word besides its letters
+SEED_BYTES, WORD_BYTES = 100, 8  # about what a seed and a word take there
 
 
-def compared_words(text: Column) -> Column:
-    return words(F.translate(F.lower(text), PUNCTUATION, ""))
+def hashed_words(text: Column) -> Column:
+    """The hashes of a text's words, without case and punctuation."""
+    return F.transform(words(F.translate(F.lower(text), PUNCTUATION, "")), lambda w: F.xxhash64(w))
 
 
-def with_seeds(table: DataFrame) -> DataFrame:
-    """Adds ``seeds``: for each mask in turn, one hash for each window of ``words``."""
-    hashed = table.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
-    starts = F.sequence(F.lit(0), F.size("words") - SPAN)
+def shapes(short_sizes: Sequence[int]) -> list[tuple[Sequence[int], int]]:
+    """The hashed positions and length of each kind of window: the masks, and whole items of the short sizes."""
+    return [(mask, SPAN) for mask in MASKS] + [(range(size), size) for size in short_sizes]
 
-    def seeds(number: int, mask: Sequence[int]) -> Column:
-        return F.transform(starts, lambda i: F.xxhash64(F.lit(number), *[F.get(F.col("hashes"), i + p) for p in mask]))
 
-    by_mask = [seeds(number, mask) for number, mask in enumerate(MASKS)]
-    return hashed.withColumn("seeds", F.when(F.size("words") >= SPAN, F.concat(*by_mask))).drop("hashes")
+def seeds(name: str, kind: int, mask: Sequence[int], first: int, count: Column) -> Column:
+    """``seed`` and place ``at`` of each of ``count`` windows of the hashes in column ``name``, from ``first`` on."""
 
+    def seed(i: Column) -> Column:
+        hashed = F.xxhash64(F.lit(kind), *[F.get(F.col(name), i + p) for p in mask])
+        return F.struct(hashed.alias("seed"), i.cast("int").alias("at"))
 
-def window_of(position: Column) -> Column:
-    """The first word of the window that the seed at ``position`` belongs to."""
-    return (position % (F.size("words") - SPAN + 1)).cast("int")
+    starts = F.when(count > 0, F.sequence(F.lit(first), F.lit(first - 1) + count))
+    return F.coalesce(F.transform(starts, seed), F.array().cast("array<struct<seed:bigint,at:int>>"))
 
 
 def leaks(documents: DataFrame, benchmark: DataFrame, key: Sequence[str]) -> DataFrame:
     """``key`` columns, ``item_id``, ``n_equal`` of ``n_compared`` words, and ``first_word`` of the passage found."""
-    texts = with_seeds(documents.select(F.struct(*key).alias("key"), compared_words(document_text()).alias("words")))
-    items = benchmark.select("item_id", compared_words(document_text()).alias("words"))
+    texts = documents.select(F.struct(*key).alias("key"), hashed_words(document_text()).alias("words"))
+    items = benchmark.select("item_id", hashed_words(document_text()).alias("words")).where(F.size("words") > 0)
     items = items.withColumn("item_no", F.xxhash64("item_id", "words")).dropDuplicates(["item_no"])
-    size = F.size("words") * (len(MASKS) * SEED_BYTES + WORD_BYTES) + F.octet_length(F.concat_ws("", "words"))
-    slices = max(1, -(-(items.agg(F.sum(size.cast("long"))).first()[0] or 0) // SLICE_BYTES))
-    passes = [_leaks_of_slice(texts, items.where(F.pmod("item_no", F.lit(slices)) == k)) for k in range(slices)]
+    size = (F.size("words") * (len(MASKS) * SEED_BYTES + WORD_BYTES)).cast("long")
+    short = F.array_sort(F.collect_set(F.when(F.size("words") < SPAN, F.size("words"))))
+    total, short_sizes = items.agg(F.sum(size), short).first()
+    slices = max(1, -(-(total or 0) // SLICE_BYTES))
+    kinds = shapes(short_sizes)
+    passes = [_leaks_of_slice(texts, items.where(F.pmod("item_no", F.lit(slices)) == k), kinds) for k in range(slices)]
     best = F.max(F.struct("n_equal", "n_compared", "first_word")).alias("best")
     return reduce(DataFrame.unionByName, passes).groupBy("key", "item_id").agg(best).select("key.*", "item_id", "best.*")
 
 
-def seed_places(items: DataFrame) -> DataFrame:
+def seed_places(items: DataFrame, kinds: Sequence[tuple[Sequence[int], int]]) -> DataFrame:
     """Each ``seed`` of the items with its ``places``: which items, and where in them."""
-    found = with_seeds(items).select("item_no", "words", F.posexplode_outer("seeds").alias("at", "seed"))
-    # outer, since Spark would otherwise compute all seeds a second time to leave out rows without any
-    found = found.where("seed is not null").select("seed", F.struct("item_no", window_of(F.col("at")).alias("item_at")).alias("place"))
-    return found.groupBy("seed").agg(F.collect_set("place").alias("places"))
+    n = F.size("words")
+    by_kind = [
+        F.when((n >= SPAN) if k < len(MASKS) else (n == span), seeds("words", k, mask, 0, n - (span - 1)))
+        for k, (mask, span) in enumerate(kinds)
+    ]
+    found = items.select("item_no", F.explode(F.array_compact(F.array(*by_kind))).alias("seeds")).select("item_no", F.inline("seeds"))
+    return found.groupBy("seed").agg(F.collect_set(F.struct("item_no", F.col("at").alias("item_at"))).alias("places"))
+
+
+def known_bits(places: DataFrame) -> Column:
+    """An array of 64-bit numbers with a bit set for each seed, as one constant."""
+    bit = F.pmod("seed", F.lit(BITS))
+    slots = places.groupBy(F.shiftright(bit, 6).alias("slot")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(seed, {BITS}) % 64 as int))")).alias("bits"))
+    found = dict(slots.collect())
+    return F.split(F.lit(",".join(str(found.get(slot, 0)) for slot in range(BITS // 64))), ",").cast("array<bigint>")
+
+
+def hits(texts: DataFrame, known: Column, kinds: Sequence[tuple[Sequence[int], int]]) -> DataFrame:
+    """``key``, ``seed``, its place ``doc_at``, and the ``STRETCH`` words on either side, for windows that may be known."""
+    n = F.size("words")
+    # so many words that don't count go before the text that each window has a whole stretch before it
+    padded = texts.select("key", F.concat(F.array_repeat(F.lit(0).cast("long"), STRETCH), "words").alias("padded"), n.alias("n"))
+    pieces = F.transform(
+        F.when(F.col("n") > 0, F.sequence(F.lit(0), F.col("n") - 1, F.lit(PIECE))),
+        lambda at: F.struct(at.alias("start"), F.slice("padded", at + 1, PIECE + 2 * STRETCH).alias("piece")),
+    )
+    # outer, here and below, since Spark would otherwise compute everything twice to leave out rows without any
+    cut = padded.select("key", F.explode_outer(pieces).alias("cut")).select("key", "cut.*")
+
+    def may_be_known(window: Column) -> Column:
+        bit = F.pmod(window["seed"], F.lit(BITS))
+        slot = F.get(known, F.shiftright(bit, 6).cast("int"))
+        return F.getbit(slot, (bit % 64).cast("int")) == 1
+
+    left = F.size("piece") - STRETCH
+    by_kind = [
+        F.filter(seeds("piece", k, mask, STRETCH, F.least(F.lit(PIECE), left - (span - 1))), may_be_known)
+        for k, (mask, span) in enumerate(kinds)
+    ]
+    around = F.transform(
+        F.concat(*by_kind),
+        lambda w: F.struct(
+            w["seed"].alias("seed"),
+            (F.col("start") + w["at"] - STRETCH).alias("doc_at"),
+            F.slice("piece", w["at"] - STRETCH + 1, 2 * STRETCH).alias("around"),
+        ),
+    )
+    return cut.select("key", F.explode_outer(around).alias("hit")).where("hit is not null").select("key", "hit.*")
 
 
-def _leaks_of_slice(texts: DataFrame, items: DataFrame) -> DataFrame:
-    hits = texts.select("key", "words", F.posexplode_outer("seeds").alias("at", "seed")).join(F.broadcast(seed_places(items)), "seed")
-    hits = hits.select("key", "words", window_of(F.col("at")).alias("doc_at"), F.explode_outer("places").alias("place"))
-    hits = hits.select("key", "words", "doc_at", "place.*")
-    hits = hits.join(F.broadcast(items.select("item_no", "item_id", F.col("words").alias("item"))), "item_no")
+def _leaks_of_slice(texts: DataFrame, items: DataFrame, kinds: Sequence[tuple[Sequence[int], int]]) -> DataFrame:
+    places = seed_places(items, kinds)
+    found = hits(texts, known_bits(places), kinds).join(F.broadcast(places), "seed")
+    found = found.select("key", "doc_at", "around", F.explode_outer("places").alias("place")).select("key", "doc_at", "around", "place.*")
+    found = found.join(F.broadcast(items.select("item_no", "item_id", F.col("words").alias("item"))), "item_no")
     first = F.greatest(F.lit(0), F.least(F.col("item_at") - STRETCH // 2, F.size("item") - STRETCH))
-    hits = hits.select("key", "words", "item_id", "item", "item_at", "doc_at", first.alias("first"))
-    shift = F.col("doc_at") - F.col("item_at")
+    found = found.select("key", "item_id", "item", "item_at", "doc_at", "around", first.alias("first"))
+    shift = F.col("first") - F.col("item_at")
     places = F.transform(
         F.slice("item", F.col("first") + 1, STRETCH),
-        lambda w, j: F.when(w.eqNullSafe(F.get(F.col("words"), j + F.col("first") + shift)), j),
+        lambda w, j: F.when(w == F.get(F.col("around"), j + shift + STRETCH), j),
     )
     compared = F.least(F.size("item"), F.lit(STRETCH))
-    # outer, since Spark would otherwise compare all words a second time to leave out rows without any
     overlap = F.explode_outer(F.transform(F.array(F.array_compact(places)), lambda equal: _overlap(equal, compared)))
-    checked = hits.select("key", "item_id", (F.col("first") + shift).alias("start"), overlap.alias("overlap"))
+    checked = found.select("key", "item_id", (F.col("doc_at") + shift).alias("start"), overlap.alias("overlap"))
     return checked.where("overlap is not null").select(
         "key", "item_id", "overlap.n_equal", "overlap.n_compared", (F.col("start") + F.col("overlap.at")).alias("first_word")
     )
@@ -113,7 +166,8 @@ def _overlap(equal: Column, compared: Column) -> Column:
 
         return F.array_max(F.transform(F.slice(equal, i + 1, STRETCH), up_to))
 
-    whole = F.when(F.size(equal) >= AGREEING * compared, part(F.size(equal), compared, F.lit(0)))
+    needed = F.when(compared < SPAN, compared).otherwise(AGREEING * compared)
+    whole = F.when(F.size(equal) >= needed, part(F.size(equal), compared, F.lit(0)))
     return whole.when(F.size(equal) >= AGREEING * LEAST, F.array_max(F.transform(equal, longest_from)))
 
 

@@ -1,5 +1,6 @@
 """Quality rules, near copies, benchmark passages and URL rules against plain versions of themselves."""
 
+import random
 import re
 from collections import Counter
 
@@ -112,12 +113,60 @@ def test_slices_of_the_benchmark_find_the_same(spark, documents, texts, monkeypa
 
 
 def test_seeds_do_not_carry_the_words_of_their_item(spark):
-    benchmark = spark.createDataFrame([(1, invented_text(700, 40).split())], "item_no long, words array<string>")
-    seeds = decontaminate.seed_places(benchmark)
+    benchmark = spark.createDataFrame([(1, list(range(40)))], "item_no long, words array<long>")
+    seeds = decontaminate.seed_places(benchmark, decontaminate.shapes([]))
     assert seeds.schema.simpleString() == "struct<seed:bigint,places:array<struct<item_no:bigint,item_at:int>>>"
     assert seeds.count() == 3 * 32
 
 
+def plain_leaks(document, item):
+    """All that a search without hashes finds: for each common window, the best overlap around it."""
+    span, stretch = decontaminate.SPAN, decontaminate.STRETCH
+    masks = decontaminate.MASKS if len(item) >= span else (range(len(item)),)
+    size, found = min(span, len(item)), []
+    for d in range(len(document) - size + 1):
+        for i in range(len(item) - size + 1):
+            if not any(all(document[d + p] == item[i + p] for p in mask) for mask in masks):
+                continue
+            first = max(0, min(i - stretch // 2, len(item) - stretch))
+            at = range(first, min(first + stretch, len(item)))
+            equal = [k - first for k in at if 0 <= k + d - i < len(document) and document[k + d - i] == item[k]]
+            if len(equal) >= (len(at) if len(at) < span else 0.8 * len(at)):
+                found.append((len(equal), len(at)))
+                continue
+            parts = [(y - x + 1, b - a + 1) for x, a in enumerate(equal) for y, b in enumerate(equal) if y >= x]
+            found += [(n, length) for n, length in parts if length >= 13 and n >= 0.8 * length]
+    return max(found, default=None)
+
+
+def test_leaks_match_a_search_without_hashes(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "PIECE", 64)  # so that passages lie across pieces
+    rng = random.Random(9)
+    items = [invented_text(800 + k, size).replace(".", "").split() for k, size in enumerate((70, 50, 30, 12, 9, 8, 3, 1))]
+    documents = []
+    for k in range(60):
+        text = invented_text(900 + k, rng.randint(1, 150)).replace(".", "").split()
+        for item in rng.sample(items, rng.randint(0, 3)):
+            start = rng.choice((0, 0, rng.randrange(len(item))))
+            quote = [w if rng.random() > rng.choice((0, 0.1, 0.3)) else "other" for w in item[start:]]
+            at = rng.randint(0, len(text))
+            text[at:at] = quote
+        documents.append(text)
+    table = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(documents)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(i)) for k, i in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.n_equal, r.n_compared) for r in decontaminate.leaks(table, benchmark, ["doc_id"]).collect()}
+    wanted = {(d, i): best for d, text in enumerate(documents) for i, item in enumerate(items) if (best := plain_leaks(text, item))}
+    assert found == wanted and len({i for _, i in wanted}) == len(items)
+
+
+def test_a_long_document_full_of_quotes(spark):
+    item = invented_text(950, 50)
+    text = " ".join(f"{item} {invented_text(1000 + k, 50)}" for k in range(1000))
+    documents = spark.createDataFrame([(1, text), (2, "nothing here")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert [tuple(r) for r in decontaminate.leaks(documents, benchmark, ["doc_id"]).collect()][0][:4] == (1, 1, 50, 50)
+
+
 def test_url_rules(spark):
     # hosts made up for the test; those that sell pills are labelled bad
     urls = [f"http://{'pills' if k % 2 else 'news'}{k % 7}.example.org/en/{k}" for k in range(400)]
