@@ -4,18 +4,21 @@ Every node of a page's tree gets a density: its characters for each tag, lowered
 where much of it is links. Text-heavy blocks collect dense children, menus don't, so
 the node whose children's densities sum highest holds the article. From there the
 subtree grows up to the topmost node below the body that is still as dense as the
-body itself, and to the whole body where the rest of it is text as well. Elements that are never part of an article (menus, headers, footers,
-adverts, comments and the like) count for nothing and are left out of the text.
+body itself, and to the whole body where the rest of it is text as well. Elements that
+are never part of an article (menus, headers, footers, adverts, comments and the like)
+count for nothing and are left out of the text.
 
 A null or empty page, or one without text, gives an empty text. Pages that stop in
 the middle are read as far as they go, and repeated rows are read alike. Pages of any
-length are read whole, one at a time.
+length are read whole, one at a time, in time proportional to their length however deep
+or broken their markup is. An empty table gives no texts. Other columns may have any name.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -30,6 +33,8 @@ TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*+>?|(?P<text>[^<]++|<)""",
     re.S,
 )
+# The same for pages with an odd quotation mark in a tag: each tag ends at the next ">".
+BROKEN_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>[^>]*+)>|<[!?/][^>]*+>?|(?P<text>[^<]++|<)""", re.S)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 WORD = re.compile(r"[a-z]+")
 
@@ -39,11 +44,15 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW = frozenset("script style textarea title noscript iframe template svg".split())
 # Elements that hold no part of an article.
 ASIDE = frozenset("head nav header footer aside form button select dialog menu script style textarea title noscript iframe template svg".split())
-# A class, id or role made up of these words says the same; "comments-open" says something else.
+# A class, id or role that ends in one of these words says the same, like "post-comments"; "comments-open" says something else.
 ASIDE_NAMES = frozenset(
-    "ad ads advert advertisement banner breadcrumb comment comments consent cookie cookies footer menu nav navigation "
-    "newsletter notice popup promo related share sidebar social sponsored subscribe".split()
+    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header menu "
+    "nav navbar navigation newsletter notice popup promo related share sidebar social sponsored subscribe".split()
 )
+# Words that may follow them, as in "comment-list".
+ASIDE_PARTS = frozenset("area block body box container form inner item links list section thread widget widgets wrap wrapper".split())
+# Words before them that tell how the page around them looks, as in "has-sidebar".
+STATES = frozenset("has hide is no show with without".split())
 # Elements that hold the page or its article, whatever their class says.
 HOLDERS = frozenset("html body main article".split())
 # Elements that begin and end a block of text.
@@ -67,7 +76,7 @@ REST = 0.5  # of the body's characters for each tag, from which the rest of it b
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "aside", "link", "chars", "tags", "link_chars", "link_tags", "first", "last")
+    __slots__ = ("tag", "parent", "children", "aside", "link", "chars", "tags", "link_chars", "link_tags", "first", "last", "closable")
 
     def __init__(self, tag: str, parent: Node | None, aside: bool, first: int):
         self.tag, self.parent, self.children = tag, parent, []
@@ -75,14 +84,28 @@ class Node:
         self.link = tag == "a" or (parent is not None and parent.link)
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.first = self.last = first  # pieces of text that begin and end it
+        # the nearest block around it, itself included: another tag may end that without an end tag
+        self.closable: Node | None = self if tag in BLOCK or tag in ENDED_BY else parent and parent.closable
 
 
 def _tree(html: str) -> tuple[Node, list[tuple[str, bool]]]:
     """The page's elements, and its pieces of text in order; a piece ``("", True)`` is the edge of a block."""
     root = here = Node("", None, False, 0)
     pieces: list[tuple[str, bool]] = []
-    at = 0
-    while match := TOKEN.match(html, at):
+    opened: Counter[str] = Counter()
+    token, at, last_end = TOKEN, 0, html.rfind(">")
+
+    def close(node: Node) -> None:
+        nonlocal here
+        while here is not node.parent:
+            opened[here.tag] -= 1
+            here.last, here = len(pieces), here.parent
+
+    while match := token.match(html, at):
+        if match["text"] == "<" and html[at + 1 : at + 2].isalpha():
+            if at > last_end:
+                break  # the page stops in this tag
+            token, match = BROKEN_TOKEN, BROKEN_TOKEN.match(html, at)
         at = match.end()
         if text := match["text"]:
             if not here.aside:
@@ -93,19 +116,14 @@ def _tree(html: str) -> tuple[Node, list[tuple[str, bool]]]:
         elif tag := match["tag"]:
             tag = tag.lower()
             if match["end"]:
-                node = here
-                while node.parent and node.tag != tag:
-                    node = node.parent
-                if node.parent:
-                    while here is not node.parent:
-                        here.last, here = len(pieces), here.parent
+                if opened[tag]:
+                    node = here
+                    while node.tag != tag:
+                        node = node.parent
+                    close(node)
             else:
-                while here.parent and tag in _enders(here):
-                    closed = here
-                    while closed.tag not in ENDED_BY:
-                        closed = closed.parent
-                    while here is not closed.parent:
-                        here.last, here = len(pieces), here.parent
+                while here.closable and tag in ENDED_BY.get(here.closable.tag, ()):
+                    close(here.closable)
                 here.tags += 1
                 here.link_tags += tag == "a"
                 if tag == "br" or tag in VOID:
@@ -113,6 +131,7 @@ def _tree(html: str) -> tuple[Node, list[tuple[str, bool]]]:
                 else:
                     here = Node(tag, here, tag in ASIDE or (tag not in HOLDERS and _named_aside(match["attributes"])), len(pieces))
                     here.parent.children.append(here)
+                    opened[tag] += 1
                     if tag in RAW:
                         stop = re.compile(f"</{re.escape(tag)}", re.I).search(html, at)
                         at = stop.start() if stop else len(html)
@@ -123,18 +142,20 @@ def _tree(html: str) -> tuple[Node, list[tuple[str, bool]]]:
     return root, pieces
 
 
-def _enders(node: Node) -> frozenset[str]:
-    """Tags that end the nearest element around ``node`` that can end without an end tag."""
-    while node and node.tag not in BLOCK and node.tag not in ENDED_BY:
-        node = node.parent
-    return ENDED_BY.get(node.tag, frozenset()) if node else frozenset()
-
-
 def _named_aside(attributes: str) -> bool:
     if not attributes:
         return False
     names = (WORD.findall(name) for m in NAMED.finditer(attributes) for name in m[1].lower().split())
-    return any(words and ASIDE_NAMES.issuperset(words) for words in names)
+    return any(map(_says_aside, names))
+
+
+def _says_aside(words: list[str]) -> bool:
+    if not words or words[0] in STATES:
+        return False
+    last = len(words)
+    while last > 1 and words[last - 1] in ASIDE_PARTS:
+        last -= 1
+    return words[last - 1] in ASIDE_NAMES
 
 
 def _density(node: Node, link_share: float) -> float:
@@ -164,7 +185,7 @@ def _text_beside(top: Node, part: Node) -> bool:
 
 
 def main_text(html: str) -> str:
-    """The blocks of the main text, one a line, with white space inside a block turned into single spaces."""
+    """The blocks of the main text, an empty line between them, with white space inside a block turned into single spaces."""
     root, pieces = _tree(html)
     nodes = [root]
     for node in nodes:
@@ -196,7 +217,7 @@ def _joined(pieces: list[tuple[str, bool]]) -> str:
             parts = []
         else:
             parts.append(text)
-    return "\n".join(blocks)
+    return "\n\n".join(blocks)
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

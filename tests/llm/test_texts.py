@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from coverlens.llm import chat_format, language_model, mixing, simple8b, token_counts, token_files
-from coverlens.llm.main_text import main_text
+from coverlens.llm.main_text import main_text, page_texts
 
 WORD_FILE, BYTE_FILE = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("word_bpe_49k.json", "byte_bpe_50k.json"))
 
@@ -65,7 +66,7 @@ def test_main_text_leaves_out_the_rest_of_a_page():
     page = """<html><head><title>T</title></head><body><nav><a href=/>Home</a></nav><div class="cookie-notice">We use cookies, many of them.</div>
     <div id=page><h1>A &amp; B</h1><p>First  <b>paragraph,<br>long</b> enough.<p>Second one, also long.</div>
     <section class=comments><p>A reader says a lot of things here.</section><footer>&copy; us</footer>"""
-    assert main_text(page) == "A & B\nFirst paragraph, long enough.\nSecond one, also long."
+    assert main_text(page) == "A & B\n\nFirst paragraph, long enough.\n\nSecond one, also long."
     assert main_text("") == main_text("<body><script>var a</script>") == ""
     assert main_text("a < b") == "a < b"
 
@@ -74,18 +75,48 @@ def test_main_text_leaves_out_the_rest_of_a_page():
 def test_main_text_of_pages_without_a_wrapper(start):
     blocks = ["A title", "The first paragraph is " + "very " * 90 + "long.", "The second one is short.", "So is the third one."]
     menu = "<nav><a href=/>Home</a></nav>"
-    assert main_text(start + menu + "".join(f"<p>{b}</p>" for b in blocks)).split("\n") == blocks
+    assert main_text(start + menu + "".join(f"<p>{b}</p>" for b in blocks)).split("\n\n") == blocks
     sections = [f"Part {k} has {'quite ' * k}a few words." for k in range(8)]
     halves = ("".join(f"<p>{s}</p>" for s in half) for half in (sections[:3], sections[3:]))
-    assert main_text(start + menu + "".join(f"<section>{h}</section>" for h in halves)).split("\n") == sections
+    assert main_text(start + menu + "".join(f"<section>{h}</section>" for h in halves)).split("\n\n") == sections
     links = "<div><a href=/a>More</a> <a href=/b>Others</a> <a href=/c>Top</a></div>"
     assert main_text(f"{start}{menu}<article><p>{blocks[1]}</p></article>{links}") == blocks[1]
 
 
 def test_main_text_keeps_articles_whose_class_mentions_other_parts():
-    assert main_text('<body class="right-sidebar"><div><p>The first one.<p>The second one.</div>') == "The first one.\nThe second one."
+    assert main_text('<body class="right-sidebar"><div><p>The first one.<p>The second one.</div>') == "The first one.\n\nThe second one."
     article = '<article class="post comments-open"><p>The first one.<p>The second one.</article>'
-    assert main_text(f'<body class=menu>{article}<div class="wide comments"><p>A reader says more.</div>') == "The first one.\nThe second one."
+    assert main_text(f'<body class=menu>{article}<div class="wide comments"><p>A reader says more.</div>') == "The first one.\n\nThe second one."
+
+
+@pytest.mark.parametrize(
+    "attribute",
+    ["class=post-comments", "class='wide site-header'", 'id="site-footer"', "id=disqus_thread", "class=comment-list", "class=comments-area", "role=navigation"],
+)
+def test_main_text_leaves_out_parts_named_otherwise(attribute):
+    aside = f"<div {attribute}><p>Somebody says a lot of other things here, and then some more.</div>"
+    page = f'<div class="content has-sidebar comments-open"><p>The first one.<p>The second one.{aside}</div>{aside}'
+    assert main_text(page) == "The first one.\n\nThe second one."
+
+
+@pytest.mark.parametrize("tags", ["<b>", "<b></i>", "<p><b>", "<div><span>", '<b "', "<b x='", "</b", "<svg><svg></svg>", "<li><b>"])
+def test_main_text_of_broken_markup_takes_linear_time(tags):
+    def seconds(n):
+        start = time.perf_counter()
+        assert main_text("<p>Some text.</p>" + tags * n).startswith("Some text.")
+        return time.perf_counter() - start
+
+    seconds(2000)
+    assert seconds(200_000) < 30 * max(seconds(20_000), 0.02)
+
+
+def test_page_texts_of_odd_rows(spark):
+    rows = [(1, "u", "<p>One<p>Two", "t", 5), (1, "u", "<p>One<p>Two", None, None), (None, None, None, None, None), (2, None, "", "", 0)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string, n_chars int")
+    found = page_texts(pages)
+    assert found.columns == ["page_id", "url", "text", "n_chars"]
+    assert sorted(map(tuple, found.collect()), key=str) == [(1, "u", "One\n\nTwo", 8), (1, "u", "One\n\nTwo", 8), (2, None, "", 0), (None, None, "", 0)]
+    assert page_texts(pages.limit(0)).collect() == []
 
 
 @settings(max_examples=100, deadline=None)
