@@ -8,9 +8,9 @@ around it. They count as a leak when 80 % of those words agree, or of any 13 or
 in a row: part of an item is a leak as well. Items of fewer than nine words must occur
 as they are; their seeds are the hashes of all their words.
 
-Documents are read in pieces of ``PIECE`` words. A bit for each seed of the benchmark
-tells at once that most windows match nothing, and only the others become rows, each with
-the words around it. So memory doesn't depend on how long a document is or how often it
+Documents are read in pieces of ``PIECE`` words. A bit for each two words that follow each
+other in the benchmark tells at once that most windows match nothing, and only the others
+become rows, each with the words around it. So memory doesn't depend on how long a document is or how often it
 quotes an item. The benchmark's seeds are sent to every task, and each item's words once
 beside them, in slices of about ``SLICE_BYTES``; a larger benchmark takes further passes
 over the documents. The documents are never shuffled for the search.
@@ -40,7 +40,7 @@ LEAST = 13  # words of a part that counts by itself
 AGREEING = 0.8
 PUNCTUATION = ".,;:!?\"'()[]{}"
 PIECE = 1024  # windows of a document at a time
-BITS = 1 << 20  # that seeds are looked up in first
+BITS = 1 << 20  # that pairs of words are looked up in first
 SLICE_BYTES = 128 << 20  # of the benchmark in each executor at a time
 SEED_BYTES, WORD_BYTES = 100, 8  # about what a seed and a word take there
 
@@ -55,15 +55,20 @@ def shapes(short_sizes: Sequence[int]) -> list[tuple[Sequence[int], int]]:
     return [(mask, SPAN) for mask in MASKS] + [(range(size), size) for size in short_sizes]
 
 
-def seeds(name: str, kind: int, mask: Sequence[int], first: int, count: Column) -> Column:
-    """``seed`` and place ``at`` of each of ``count`` windows of the hashes in column ``name``, from ``first`` on."""
+def windows(first: int, count: Column) -> Column:
+    """The places of ``count`` windows, from ``first`` on."""
+    places = F.when(count > 0, F.sequence(F.lit(first), F.lit(first - 1) + count))
+    return F.coalesce(places, F.array().cast("array<int>"))
 
-    def seed(i: Column) -> Column:
-        hashed = F.xxhash64(F.lit(kind), *[F.get(F.col(name), i + p) for p in mask])
-        return F.struct(hashed.alias("seed"), i.cast("int").alias("at"))
 
-    starts = F.when(count > 0, F.sequence(F.lit(first), F.lit(first - 1) + count))
-    return F.coalesce(F.transform(starts, seed), F.array().cast("array<struct<seed:bigint,at:int>>"))
+def seed(name: str, kind: int, mask: Sequence[int], place: Column) -> Column:
+    """The hash of the words of column ``name`` that count in a window."""
+    return F.xxhash64(F.lit(kind), *[F.get(F.col(name), place + p) for p in mask])
+
+
+def pairs(name: str) -> Column:
+    """The bit of each two words of column ``name`` that follow each other."""
+    return F.transform(name, lambda w, i: F.pmod(F.xxhash64(w, F.get(F.col(name), i + 1)), F.lit(BITS)))
 
 
 def leaks(documents: DataFrame, benchmark: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -84,18 +89,23 @@ def leaks(documents: DataFrame, benchmark: DataFrame, key: Sequence[str]) -> Dat
 def seed_places(items: DataFrame, kinds: Sequence[tuple[Sequence[int], int]]) -> DataFrame:
     """Each ``seed`` of the items with its ``places``: which items, and where in them."""
     n = F.size("words")
-    by_kind = [
-        F.when((n >= SPAN) if k < len(MASKS) else (n == span), seeds("words", k, mask, 0, n - (span - 1)))
-        for k, (mask, span) in enumerate(kinds)
-    ]
-    found = items.select("item_no", F.explode(F.array_compact(F.array(*by_kind))).alias("seeds")).select("item_no", F.inline("seeds"))
+
+    def placed(kind: int, mask: Sequence[int], span: int) -> Column:
+        fits = n >= SPAN if kind < len(MASKS) else n == span
+        return F.transform(
+            windows(0, F.when(fits, n - (span - 1)).otherwise(0)),
+            lambda i: F.struct(seed("words", kind, mask, i).alias("seed"), i.alias("at")),
+        )
+
+    by_kind = [placed(k, mask, span) for k, (mask, span) in enumerate(kinds)]
+    found = items.select("item_no", F.inline(F.concat(*by_kind)))
     return found.groupBy("seed").agg(F.collect_set(F.struct("item_no", F.col("at").alias("item_at"))).alias("places"))
 
 
-def known_bits(places: DataFrame) -> Column:
-    """An array of 64-bit numbers with a bit set for each seed, as one constant."""
-    bit = F.pmod("seed", F.lit(BITS))
-    slots = places.groupBy(F.shiftright(bit, 6).alias("slot")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(seed, {BITS}) % 64 as int))")).alias("bits"))
+def known_pairs(items: DataFrame) -> Column:
+    """An array of 64-bit numbers with a bit set for each pair of words in the items, as one constant."""
+    bits = items.select(F.explode(pairs("words")).alias("bit"))
+    slots = bits.groupBy(F.shiftright("bit", 6).alias("slot")).agg(F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))").alias("bits"))
     found = dict(slots.collect())
     return F.split(F.lit(",".join(str(found.get(slot, 0)) for slot in range(BITS // 64))), ",").cast("array<bigint>")
 
@@ -112,30 +122,31 @@ def hits(texts: DataFrame, known: Column, kinds: Sequence[tuple[Sequence[int], i
     # outer, here and below, since Spark would otherwise compute everything twice to leave out rows without any
     cut = padded.select("key", F.explode_outer(pieces).alias("cut")).select("key", "cut.*")
 
-    def may_be_known(window: Column) -> Column:
-        bit = F.pmod(window["seed"], F.lit(BITS))
-        slot = F.get(known, F.shiftright(bit, 6).cast("int"))
-        return F.getbit(slot, (bit % 64).cast("int")) == 1
-
+    is_known = F.transform(pairs("piece"), lambda bit: F.getbit(F.get(known, F.shiftright(bit, 6).cast("int")), (bit % 64).cast("int")) == 1)
+    cut = cut.withColumn("is_known", is_known)
     left = F.size("piece") - STRETCH
-    by_kind = [
-        F.filter(seeds("piece", k, mask, STRETCH, F.least(F.lit(PIECE), left - (span - 1))), may_be_known)
-        for k, (mask, span) in enumerate(kinds)
-    ]
-    around = F.transform(
-        F.concat(*by_kind),
-        lambda w: F.struct(
-            w["seed"].alias("seed"),
-            (F.col("start") + w["at"] - STRETCH).alias("doc_at"),
-            F.slice("piece", w["at"] - STRETCH + 1, 2 * STRETCH).alias("around"),
-        ),
-    )
+
+    def found(kind: int, mask: Sequence[int], span: int) -> Column:
+        together = [p for p in mask if p + 1 in mask]
+        may_match = windows(STRETCH, F.least(F.lit(PIECE), left - (span - 1)))
+        if together:
+            may_match = F.filter(may_match, lambda i: reduce(Column.__and__, [F.get("is_known", i + p) for p in together]))
+        return F.transform(
+            may_match,
+            lambda i: F.struct(
+                seed("piece", kind, mask, i).alias("seed"),
+                (F.col("start") + i - STRETCH).alias("doc_at"),
+                F.slice("piece", i - STRETCH + 1, 2 * STRETCH).alias("around"),
+            ),
+        )
+
+    around = F.concat(*[found(k, mask, span) for k, (mask, span) in enumerate(kinds)])
     return cut.select("key", F.explode_outer(around).alias("hit")).where("hit is not null").select("key", "hit.*")
 
 
 def _leaks_of_slice(texts: DataFrame, items: DataFrame, kinds: Sequence[tuple[Sequence[int], int]]) -> DataFrame:
     places = seed_places(items, kinds)
-    found = hits(texts, known_bits(places), kinds).join(F.broadcast(places), "seed")
+    found = hits(texts, known_pairs(items), kinds).join(F.broadcast(places), "seed")
     found = found.select("key", "doc_at", "around", F.explode_outer("places").alias("place")).select("key", "doc_at", "around", "place.*")
     found = found.join(F.broadcast(items.select("item_no", "item_id", F.col("words").alias("item"))), "item_no")
     first = F.greatest(F.lit(0), F.least(F.col("item_at") - STRETCH // 2, F.size("item") - STRETCH))
