@@ -8,6 +8,9 @@ and can be reused on any DataFrames with the same columns.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +31,7 @@ from coverlens.operators import (
     supply,
     timeline,
 )
-from coverlens.plans import runs, summary
+from coverlens.plans import refresh, runs, summary
 from coverlens.session import checkpoint_root, stored, work_dir
 from coverlens.sources.csv_io import read_csv_table, write_csv_table
 from coverlens.sources.pages import scan_pages as scan_snapshot_pages
@@ -649,3 +652,13 @@ def coverage_refresh(spark: SparkSession, folder: str, enriched_table: str | Non
     listings = t.enriched_ads.select(*KEY).unionByName(added.select(*KEY))
     coverage.coverage_report(listings, t.catalog_entries).write.parquet(work_dir(spark, "coverage-report"))
     return _written_gaps(t, listings)
+
+
+def refresh_stored_tables(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Brings every stored table up to date; reports where each one is and how much it holds.
+
+    ``store`` is the folder that keeps the tables from one run of the job to the next, by
+    default one for the tables under ``folder`` in the shared checkpoint folder.
+    """
+    digest = hashlib.sha256(os.path.normpath(folder).encode()).hexdigest()[:16]
+    return refresh.refresh_stored_tables(spark, folder, store or f"{checkpoint_root(spark)}/coverlens/tables-{digest}")

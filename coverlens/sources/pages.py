@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverlens.sources.store import exists
+
 
 def normalized_html(c: str = "html"):
     """The page text with every CR LF pair replaced by LF."""
@@ -38,7 +40,7 @@ def pages_from_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     Invalid UTF-8 fails the job rather than silently altering text.
     """
     schema = "page_id string, html string"
-    existing = [p for p in paths if _exists(spark, p)]
+    existing = [p for p in paths if exists(spark, p)]
     if not existing:
         return spark.createDataFrame([], schema)
     raw = (
@@ -51,10 +53,3 @@ def pages_from_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         F.col("path").alias("page_id"),
         F.regexp_replace(F.decode(F.col("content"), "UTF-8"), "\r\n", "\n").alias("html"),
     )
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
