@@ -157,6 +157,35 @@ def batch_outcomes(service_calls: DataFrame, crawl_runs: DataFrame) -> DataFrame
     )
 
 
+def batch_progress(service_calls: DataFrame, limits: DataFrame) -> DataFrame:
+    """How far each logged batch is: ``settled``, and its ``last_attempt``. ``limits`` has each run's ``max_attempts``.
+
+    A batch is settled by a 200, by a status other than 401, 429 and 500 or above, by an
+    error other than a timeout, or once its last allowed attempt is logged.
+    """
+    log = distinct_attempts(service_calls, ("call_id", *ATTEMPT_KEY, "status", "error"))
+    status = F.col("status")
+    settles = (
+        (status == 200)
+        | (status.isNotNull() & ~status.isin(401, 429) & (status < 500))
+        | (status.isNull() & (F.coalesce(F.col("error"), F.lit("")) != "timeout"))
+    )
+    return log.join(limits, "run_id", "left").groupBy("run_id", "batch_no").agg(
+        F.max(settles | (F.col("attempt") == F.col("max_attempts") - 1)).alias("settled"),
+        F.max("attempt").alias("last_attempt"),
+    )
+
+
+def until_refused(service_calls: DataFrame) -> DataFrame:
+    """The log without batches after the one in which the service refused a run's key.
+
+    Lanes that send side by side may have had later batches answered by then.
+    """
+    refused = service_calls.where("status = 401").groupBy("run_id").agg(F.min("batch_no").alias("refused_at"))
+    kept = service_calls.join(refused, "run_id", "left").where("refused_at is null or batch_no <= refused_at")
+    return kept.select(*service_calls.columns)
+
+
 def service_error_breakdown(service_calls: DataFrame) -> DataFrame:
     """Attempts, titles and batches per run and outcome, with the statuses seen."""
     attempts = classified_attempts(service_calls.drop("sent_at", "latency_ms"))

@@ -85,9 +85,8 @@ def merge_enrichment(batched: DataFrame, service_calls: DataFrame) -> DataFrame:
 def unanswered_listings(batched: DataFrame, service_calls: DataFrame, crawl_runs: DataFrame) -> DataFrame:
     """Listings of recorded runs that got no classification, with the reason.
 
-    ``reason`` is ``unsent`` when the batch has no log row, the batch's final
-    state when it was not enriched, and ``short_answer`` when the answer had
-    fewer items than the listing's slot.
+    ``reason`` is ``unsent`` when the batch has no log row, ``short_answer`` when the
+    batch has an answer, whatever was sent after it, and else the batch's final state.
     """
     outcomes = batch_outcomes(service_calls, crawl_runs).select("run_id", "batch_no", "final", "n_returned")
     answered = answers(service_calls).select(
@@ -101,7 +100,7 @@ def unanswered_listings(batched: DataFrame, service_calls: DataFrame, crawl_runs
     dropped = F.col("answer_items").isNull() | (F.col("slot") >= F.col("answer_items"))
     reason = (
         F.when(F.col("final").isNull(), F.lit("unsent"))
-        .when(F.col("final") != "enriched", F.col("final"))
+        .when(F.col("answer_items").isNull() & (F.col("final") != "enriched"), F.col("final"))
         .otherwise(F.lit("short_answer"))
     )
     return (

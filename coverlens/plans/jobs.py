@@ -447,7 +447,7 @@ def enrich_listings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def coverage_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Pages and catalog to listings, enriched listings, gap list and report; the report."""
+    """Pages and catalog to listings, enriched listings, gap list and report; the gap list."""
     t = Tables(spark, folder)
     result = runs.coverage_run(
         t.snapshots,
@@ -459,9 +459,9 @@ def coverage_run(spark: SparkSession, folder: str) -> DataFrame:
         sleep=_no_wait,
         recorded=t.service_calls,
     )
-    if result.report is None:
-        return coverage.coverage_report(t.enriched_ads.limit(0), t.catalog_entries)
-    return result.report
+    if result.gaps is None:
+        return coverage.find_missing_coverage(t.enriched_ads, t.catalog_entries).limit(0)
+    return result.gaps
 
 
 def replay_coverage_run(spark: SparkSession, folder: str) -> DataFrame:

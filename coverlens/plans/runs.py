@@ -18,6 +18,7 @@ from coverlens.functions.keys import KEY, normalize_keys
 from coverlens.functions.percent import percent_of
 from coverlens.operators import attempts, batches, coverage, extract, merge, service
 from coverlens.sources.csv_io import write_csv_table
+from coverlens.sources.store import is_complete
 
 
 class AuthError(RuntimeError):
@@ -32,6 +33,11 @@ def _store(df: DataFrame, path: str, partition_by: list[str] | None = None) -> D
     return df.sparkSession.read.parquet(path)
 
 
+def _store_once(df: DataFrame, path: str) -> DataFrame:
+    """``df`` stored at ``path``, or what an earlier start of the same run has stored there."""
+    return df.sparkSession.read.parquet(path) if is_complete(df.sparkSession, path) else _store(df, path)
+
+
 def _check_batch_sizes(crawl_runs: DataFrame) -> None:
     largest = crawl_runs.agg(F.max("batch_size"), F.min("batch_size")).first()
     if largest[0] is not None:
@@ -69,15 +75,22 @@ def enrich_listings(
     numbered once for the requests and once for the merge. The attempt log
     is written to ``log_path`` by the only actions that call the service; the
     enriched listings and statistics are derived from it. ``recorded`` is an
-    attempt log to replay with :class:`~coverlens.operators.service.RecordedTransport`.
+    attempt log to replay with :class:`~coverlens.operators.service.RecordedTransport`;
+    a run in it ends with the batch whose key was refused.
+
+    The requests are stored beside the log, as the list of what the run has to send. When
+    a stopped run is started again with the same ``log_path``, it sends what the log hasn't
+    settled of that list.
     """
     _check_batch_sizes(crawl_runs)
     batched = batches.assign_batches(listings, crawl_runs)
     requests = batches.build_requests(batched, crawl_runs).join(crawl_runs.select("run_id", *_sending(crawl_runs)), "run_id")
     if recorded is not None:
         requests = service.with_recorded_attempts(requests, recorded)
-    requests = _store(requests, f"{log_path}-requests")
+    requests = _store_once(requests, f"{log_path}-requests")
     log = service.send_logged(requests, transport, log_path, lanes, max_rps, sleep)
+    if recorded is not None:
+        log = attempts.until_refused(log)
     enriched = merge.merge_enrichment(batched, log)
     stats = attempts.enrichment_stats(log, crawl_runs)
     return Enrichment(enriched, stats, log)
@@ -112,16 +125,21 @@ def coverage_run(
     (Parquet and CSV, ``extra`` as JSON text), ``missing_coverage`` (CSV in
     priority order, header-only when nothing is missing) and ``report``.
     Stops after extraction when the pages hold no listings. A 401 from the
-    service aborts the run with :class:`AuthError` after the log is stored.
+    service aborts the run with :class:`AuthError` after the log is stored; in a
+    replay, earlier answers stay and other runs go on.
+
+    A run that was stopped goes on when it is started again with the same ``out_dir``:
+    it keeps its raw listings, so that batches stay the same, and sends only what is not
+    settled yet. Another run needs another ``out_dir``.
     """
-    listings = _store(extract.extract_listings(pages), f"{out_dir}/raw_listings")
+    listings = _store_once(extract.extract_listings(pages), f"{out_dir}/raw_listings")
     write_csv_table(listings, f"{out_dir}/raw_listings_csv")
     if listings.isEmpty():
         return CoverageRun(listings, None, None, None, None)
     result = enrich_listings(
         listings, crawl_runs, transport, f"{out_dir}/attempt_log", lanes, max_rps, sleep, recorded
     )
-    if not result.log.where(F.col("status") == 401).isEmpty():
+    if recorded is None and _is_refused(result.log):
         raise AuthError("the classifier refused the API key; see the stored attempt log")
     enriched = _store(result.enriched, f"{out_dir}/enriched")
     write_csv_table(enriched.withColumn("extra", F.to_json("extra")), f"{out_dir}/enriched_csv")
@@ -131,6 +149,12 @@ def coverage_run(
     return CoverageRun(listings, enriched, result.stats, gaps, report)
 
 
+def _is_refused(log: DataFrame) -> bool:
+    """Whether the last attempt of some batch was refused; one sent again with a new key doesn't count."""
+    last = log.groupBy("run_id", "batch_no").agg(F.max_by("status", "attempt").alias("status"))
+    return not last.where("status = 401").isEmpty()
+
+
 def write_gap_list(gaps: DataFrame, path: str) -> None:
     """Write the gap list as a headered CSV folder in priority order.
 
@@ -213,35 +237,24 @@ def replay_coverage_run(
 def unsettled_batches(batched: DataFrame, service_calls: DataFrame, crawl_runs: DataFrame) -> DataFrame:
     """Batches of unfinished runs still to send, with the attempt to send next.
 
-    A batch is settled by a 200, by a status other than 401, 429 and 500 or
-    above, by a connection error, or once its last allowed attempt is
-    logged. Titles are listed in slot order; a batch holds at most
+    Batches are settled as :func:`~coverlens.operators.attempts.batch_progress` says.
+    Titles are listed in slot order; a batch holds at most
     ``batch_size`` titles, so the list is bounded.
     """
     runs = crawl_runs.select("run_id", "max_attempts", "finished_at")
-    log = attempts.distinct_attempts(service_calls, ("call_id", "run_id", "batch_no", "attempt", "status", "error"))
-    status = F.col("status")
-    settles = (
-        (status == 200)
-        | (status.isNotNull() & ~status.isin(401, 429) & (status < 500))
-        | (status.isNull() & (F.coalesce(F.col("error"), F.lit("")) != "timeout"))
-    )
-    per_batch = log.join(runs.select("run_id", "max_attempts"), "run_id", "left").groupBy("run_id", "batch_no").agg(
-        F.max(settles | (F.col("attempt") == F.col("max_attempts") - 1)).alias("_settled"),
-        F.max("attempt").alias("_last"),
-    )
+    per_batch = attempts.batch_progress(service_calls, runs.select("run_id", "max_attempts"))
     open_runs = runs.where(F.col("finished_at").isNull()).select("run_id")
     b = batched.join(open_runs, "run_id", "left_semi")
     grouped = b.groupBy("run_id", "batch_no").agg(
         F.array_sort(F.collect_list(F.struct("slot", "title"))).alias("_slots")
     )
     out = grouped.join(per_batch, ["run_id", "batch_no"], "left").where(
-        ~F.coalesce(F.col("_settled"), F.lit(False))
+        ~F.coalesce(F.col("settled"), F.lit(False))
     )
     return out.select(
         "run_id",
         "batch_no",
-        F.coalesce(F.col("_last") + 1, F.lit(0)).cast("int").alias("next_attempt"),
+        F.coalesce(F.col("last_attempt") + 1, F.lit(0)).cast("int").alias("next_attempt"),
         F.size("_slots").cast("int").alias("n_titles"),
         F.transform("_slots", lambda s: s["title"]).alias("titles"),
     )

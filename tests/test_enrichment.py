@@ -11,11 +11,11 @@ import urllib.error
 import pytest
 from pyspark.sql import functions as F
 
+from coverlens.operators import attempts, merge, service
 from coverlens.operators.batches import assign_batches
-from coverlens.operators import service
 from coverlens.operators.service import HttpTransport, Reply
 from coverlens.plans import runs
-from tests.scripted import ScriptedTransport, send_requests
+from tests.scripted import Counted, ScriptedTransport, send_requests
 
 STATS = ("total_sent", "total_success", "total_failed", "rate_limit_hits", "timeout_errors", "other_errors", "retry_count")
 
@@ -265,3 +265,69 @@ def test_retry_loop_ends_after_a_refusal_or_without_replies(spark, scratch):
     assert [(r.batch_no, r.attempts) for r in out.collect()] == [(0, 1)]
     for folder in (refused, silent):
         assert spark.read.parquet(os.path.join(folder, "finished_runs")).isEmpty()
+
+
+def unsent_requests(spark, n_batches):
+    return spark.range(n_batches).selectExpr(
+        "1L run_id", "int(id) batch_no", "'1c' source", "array(struct('t' title, 'd' day)) data", "1 n_titles", "3 max_attempts"
+    )
+
+
+def test_a_stopped_run_sends_only_the_rest(spark, scratch):
+    log, first, second = (os.path.join(scratch, name) for name in ("log", "first", "second"))
+    os.mkdir(first), os.mkdir(second)
+    requests = unsent_requests(spark, 10)
+    with pytest.raises(Exception, match="the machine stops"):
+        service.send_logged(requests, Counted(first, fails_from=4), log, lanes=2, sleep=no_wait, slice_batches=4)
+    assert sorted(os.listdir(first)) == ["0-0", "1-0", "2-0", "3-0"]
+    for _ in range(2):  # the last time nothing is left
+        found = service.send_logged(requests, Counted(second), log, lanes=2, sleep=no_wait, slice_batches=4)
+        assert sorted(os.listdir(second)) == ["4-0", "5-0", "6-0", "7-0", "8-0", "9-0"]
+        assert sorted((r.batch_no, r.attempt) for r in found.collect()) == [(b, 0) for b in range(10)]
+
+
+def test_a_refused_key_stops_every_lane_after_one_more_request(spark, scratch):
+    log, sent, again = (os.path.join(scratch, name) for name in ("log", "sent", "again"))
+    os.mkdir(sent), os.mkdir(again)
+    requests = unsent_requests(spark, 60)
+    refused = service.send_logged(requests, Counted(sent, Reply(401, "", None, 1)), log, lanes=3, max_rps=1e6, sleep=no_wait)
+    assert 1 <= refused.count() == len(os.listdir(sent)) <= 2 * 3
+    # with a new key the run goes on, and refused batches with their next attempt
+    service.send_logged(requests, Counted(again), log, lanes=3, max_rps=1e6, sleep=no_wait)
+    attempts_of_refused = {f"{r.batch_no}-1" for r in refused.collect() if r.status == 401}
+    assert len(os.listdir(again)) == 60 and attempts_of_refused <= set(os.listdir(again))
+
+
+def test_a_coverage_run_goes_on_where_it_was_stopped(spark, scratch):
+    cards = "".join(f'<div data-item-id="{i}"><h3 data-marker="item-title">Part {i}</h3></div>' for i in range(3))
+    pages = spark.createDataFrame([(1, 1, cards)], "snapshot_id bigint, run_id bigint, html string")
+    cat = spark.createDataFrame([("a", "b", "c", "m", "1")], "group0 string, group1 string, group2 string, marka string, model string")
+    settings = crawl_runs(spark, batch_size=1)
+    out, sent = os.path.join(scratch, "out"), os.path.join(scratch, "sent")
+    os.mkdir(sent)
+    with pytest.raises(runs.AuthError):
+        runs.coverage_run(pages, settings, cat, out, ScriptedTransport({(1, 0): Reply(401, "", None, 1)}), sleep=no_wait)
+    # pages that arrive meanwhile don't move the run's batches
+    more = pages.union(spark.createDataFrame([(0, 1, cards)], pages.schema))
+    result = runs.coverage_run(more, settings, cat, out, Counted(sent), sleep=no_wait)
+    assert sorted(os.listdir(sent)) == ["1-1", "2-0"] and result.enriched.count() == 3
+
+
+def test_a_replayed_run_ends_with_its_refused_batch(spark):
+    rows = [(1, 0, 200), (1, 1, 401), (1, 2, 200), (2, 5, 200)]
+    log = spark.createDataFrame(rows, "run_id bigint, batch_no int, status int")
+    assert sorted((r.run_id, r.batch_no) for r in attempts.until_refused(log).collect()) == [(1, 0), (1, 1), (2, 5)]
+
+
+def test_reasons_of_unanswered_listings(spark):
+    runs_df = crawl_runs(spark, batch_size=2, max_attempts=2)
+    batched = assign_batches(listings(spark, 12), runs_df)
+    # made-up log: an answer one item short that was sent again, a dropped, a refused, an exhausted and a pending batch
+    rows = [(0, 0, 200, items(1)), (0, 1, 418, ""), (1, 0, 418, ""), (2, 0, 401, ""), (3, 0, 503, ""), (3, 1, 503, ""), (4, 0, 503, "")]
+    log = spark.createDataFrame(
+        [(k, 1, b, a, 2, s, None, 1, body) for k, (b, a, s, body) in enumerate(rows)],
+        "call_id bigint, run_id bigint, batch_no int, attempt int, n_titles int, status int, error string, latency_ms int, body string",
+    ).withColumn("sent_at", F.current_timestamp())
+    found = merge.unanswered_listings(batched, log, runs_df).collect()
+    reasons = {1: "dropped", 2: "aborted", 3: "exhausted", 4: "pending", 5: "unsent"}
+    assert {(r.batch_no, r.slot): r.reason for r in found} == {(0, 1): "short_answer"} | {(b, s): why for b, why in reasons.items() for s in (0, 1)}
