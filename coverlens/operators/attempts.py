@@ -60,63 +60,57 @@ def distinct_attempts(service_calls: DataFrame, columns=LOG_COLUMNS) -> DataFram
     return picked.select(*ATTEMPT_KEY, *[F.col("_row")[c].alias(c) for c in rest])
 
 
-def classified_attempts(service_calls: DataFrame) -> DataFrame:
-    """Distinct attempts with ``outcome`` and ``n_returned`` (items of an ok answer)."""
-    attempts = distinct_attempts(service_calls)
+def classified(attempts: DataFrame) -> DataFrame:
+    """Log rows with ``outcome`` and ``n_returned`` (items of an ok answer)."""
     outcome = attempt_outcome(F.col("status"), F.col("error"), F.col("body"))
-    return attempts.withColumn("outcome", outcome).withColumn(
-        "n_returned",
-        F.when(F.col("outcome") == OK, F.coalesce(items_length(F.col("body")), F.lit(0))).otherwise(
-            F.lit(0)
-        ).cast("int"),
+    returned = F.when(F.col("outcome") == OK, F.coalesce(items_length(F.col("body")), F.lit(0))).otherwise(F.lit(0))
+    return attempts.withColumn("outcome", outcome).withColumn("n_returned", returned.cast("int"))
+
+
+def classified_attempts(service_calls: DataFrame) -> DataFrame:
+    """Distinct attempts with ``outcome`` and ``n_returned``."""
+    return classified(distinct_attempts(service_calls))
+
+
+COUNTERS = ("total_sent", "total_success", "total_failed", "rate_limit_hits", "timeout_errors", "other_errors", "retry_count")
+
+
+def attempt_counters(attempts: DataFrame, crawl_runs: DataFrame) -> DataFrame:
+    """What each classified attempt adds to its run's counters.
+
+    ``total_sent`` is its titles; ``total_success`` the items of an ok answer;
+    ``rate_limit_hits`` counts 429s; ``timeout_errors`` is the titles of a timeout;
+    ``other_errors`` counts bad bodies and adds the titles of 401s, other statuses and
+    connection errors; ``retry_count`` counts 429s and 5xx and the timeouts that were not
+    a batch's last attempt; ``total_failed`` is the titles of a retryable last attempt.
+    """
+    a = attempts.join(crawl_runs.select("run_id", "max_attempts"), "run_id", "left")
+    n, outcome = F.col("n_titles"), F.col("outcome")
+    before_last, is_last = F.col("attempt") < F.col("max_attempts") - 1, F.col("attempt") == F.col("max_attempts") - 1
+    values = (
+        n,
+        F.when(outcome == OK, F.col("n_returned")),
+        F.when(outcome.isin(*RETRYABLE) & is_last, n),
+        F.when(outcome == RATE_LIMIT, 1),
+        F.when(outcome == TIMEOUT, n),
+        F.when(outcome == BAD_BODY, 1).when(outcome.isin(AUTH, BAD_STATUS, ERROR), n),
+        F.when(outcome.isin(RATE_LIMIT, SERVER) | ((outcome == TIMEOUT) & before_last), 1),
     )
+    counters = [F.coalesce(value, F.lit(0)).cast("bigint").alias(name) for name, value in zip(COUNTERS, values)]
+    return a.select(*[c for c in (*ATTEMPT_KEY, "call_id") if c in a.columns], *counters)
+
+
+def summed_counters(counters: DataFrame) -> DataFrame:
+    """Each run's counters and ``success_rate``: returned items per title sent, in percent, 0.0 when nothing was sent."""
+    stats = counters.groupBy("run_id").agg(*[F.sum(name).alias(name) for name in COUNTERS])
+    rate = F.try_divide(F.col("total_success").cast("double"), F.col("total_sent").cast("double")) * F.lit(100.0)
+    return stats.withColumn("success_rate", F.coalesce(rate, F.lit(0.0)))
 
 
 def enrichment_stats(service_calls: DataFrame, crawl_runs: DataFrame) -> DataFrame:
-    """Per-run service counters and success rate.
-
-    ``total_sent`` adds every attempt's titles; ``total_success`` the items
-    of ok answers; ``rate_limit_hits`` counts 429s; ``timeout_errors`` adds
-    the titles of timeouts; ``other_errors`` counts bad bodies and adds the
-    titles of 401s, other statuses and connection errors; ``retry_count``
-    counts 429s and 5xx and the timeouts that were not a batch's last
-    attempt; ``total_failed`` adds the titles of batches whose last allowed
-    attempt was logged with a retryable outcome. ``success_rate`` is
-    ``total_success / total_sent * 100``, unrounded, 0.0 when nothing was sent.
-    """
+    """Per-run service counters (see :func:`attempt_counters`) and success rate; an attempt logged twice counts once."""
     attempts = classified_attempts(service_calls.drop("sent_at", "latency_ms"))
-    runs = crawl_runs.select("run_id", "max_attempts")
-    a = attempts.join(runs, "run_id", "left")
-    n = F.col("n_titles").cast("bigint")
-    outcome = F.col("outcome")
-    is_last = F.col("attempt") == F.col("max_attempts") - 1
-
-    def total(cond, value):
-        return F.coalesce(F.sum(F.when(cond, value)), F.lit(0)).cast("bigint")
-
-    stats = a.groupBy("run_id").agg(
-        total(F.lit(True), n).alias("total_sent"),
-        total(outcome == OK, F.col("n_returned").cast("bigint")).alias("total_success"),
-        total(outcome.isin(*RETRYABLE) & is_last, n).alias("total_failed"),
-        total(outcome == RATE_LIMIT, F.lit(1)).alias("rate_limit_hits"),
-        total(outcome == TIMEOUT, n).alias("timeout_errors"),
-        (
-            total(outcome == BAD_BODY, F.lit(1))
-            + total(outcome.isin(AUTH, BAD_STATUS, ERROR), n)
-        ).alias("other_errors"),
-        (
-            total(outcome.isin(RATE_LIMIT, SERVER), F.lit(1))
-            + total((outcome == TIMEOUT) & (F.col("attempt") < F.col("max_attempts") - 1), F.lit(1))
-        ).alias("retry_count"),
-    )
-    return stats.withColumn(
-        "success_rate",
-        F.coalesce(
-            F.try_divide(F.col("total_success").cast("double"), F.col("total_sent").cast("double"))
-            * F.lit(100.0),
-            F.lit(0.0),
-        ),
-    )
+    return summed_counters(attempt_counters(attempts, crawl_runs))
 
 
 def final_of(last_outcome, last_attempt, max_attempts):

@@ -14,6 +14,7 @@ Arrow batch.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -81,23 +82,32 @@ class Card(NamedTuple):
 
 
 class _Element:
-    __slots__ = ("tag", "attrs", "pieces", "card", "link", "href")
+    __slots__ = ("tag", "first", "last", "link", "href")
 
-    def __init__(self, tag: str, attrs: dict[str, str]):
+    def __init__(self, tag: str):
         self.tag = tag
-        self.attrs = attrs
-        self.pieces: list[str] | None = None
-        self.card: dict | None = None
+        self.first: int | None = None  # its pieces of text, if it is a field of a card
+        self.last = 0
         self.link: _Element | None = None
         self.href: str | None = None
 
 
 class _CardParser(HTMLParser):
+    """Keeps, besides the open elements, where those of each tag are, and which cards and fields
+    still lack something. So a tag costs the same however deep it is."""
+
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.stack: list[_Element] = []
+        self.places: dict[str, list[int]] = {}  # of the open elements of each tag, in the stack
+        self.special: list[int] = []
+        self.walls: list[int] = []  # places that end the search for an open list item
+        self.lacking: dict[str, list[tuple[int, dict]]] = {field: [] for field in FIELD_MARKERS.values()}
+        self.unlinked: list[tuple[int, _Element]] = []
+        self.open_fields = 0
         self.cards: list[dict] = []
         self.pending: list[str] = []
+        self.texts: list[str] = []  # inside fields
 
     def updatepos(self, i: int, j: int) -> int:
         # Positions only serve error messages; skipping the line counting
@@ -116,11 +126,8 @@ class _CardParser(HTMLParser):
             return
         text = "".join(self.pending).strip()
         self.pending.clear()
-        if not text:
-            return
-        for element in self.stack:
-            if element.pieces is not None:
-                element.pieces.append(text)
+        if text and self.open_fields:
+            self.texts.append(text)
 
     def handle_comment(self, data: str) -> None:
         self._flush()
@@ -137,16 +144,27 @@ class _CardParser(HTMLParser):
     # tree building ---------------------------------------------------------
 
     def _pop_through(self, index: int) -> None:
+        for element in self.stack[index:]:
+            self.places[element.tag].pop()
+            if element.first is not None:
+                element.last = len(self.texts)
+                self.open_fields -= 1
         del self.stack[index:]
+        for waiting in (*self.lacking.values(), self.unlinked):
+            while waiting and waiting[-1][0] >= index:
+                waiting.pop()
+        for places in (self.special, self.walls):
+            while places and places[-1] >= index:
+                places.pop()
+
+    def _last(self, tag: str) -> int:
+        """The place of the innermost open element with the tag, -1 if there is none."""
+        places = self.places.get(tag)
+        return places[-1] if places else -1
 
     def _find_in_scope(self, tag: str, extra_bounds: frozenset = frozenset()) -> int:
-        for i in range(len(self.stack) - 1, -1, -1):
-            name = self.stack[i].tag
-            if name == tag:
-                return i
-            if name in SCOPE or name in extra_bounds:
-                return -1
-        return -1
+        found = self._last(tag)
+        return found if found >= 0 and all(self._last(bound) <= found for bound in SCOPE | extra_bounds) else -1
 
     def _close_p(self) -> None:
         i = self._find_in_scope("p", frozenset(("button",)))
@@ -165,11 +183,11 @@ class _CardParser(HTMLParser):
         elif tag in ("dd", "dt"):
             self._close_list_item(("dd", "dt"))
         elif tag in HEADINGS and self.stack and self.stack[-1].tag in HEADINGS:
-            self.stack.pop()
+            self._pop_through(len(self.stack) - 1)
         elif tag in TABLE_ENDS:
             self._close_in_table(TABLE_ENDS[tag])
         elif tag in ("option", "optgroup") and self.stack and self.stack[-1].tag == "option":
-            self.stack.pop()
+            self._pop_through(len(self.stack) - 1)
         elif tag == "a":
             i = self._find_in_scope("a")
             if i >= 0:
@@ -179,49 +197,57 @@ class _CardParser(HTMLParser):
         for name, value in attrs:
             if name not in attributes:
                 attributes[name] = "" if value is None else value
-        element = _Element(tag, attributes)
+        element = _Element(tag)
+        place = len(self.stack)
 
         # The new element is a descendant of every open card.
         marker = attributes.get(MARKER_ATTR)
         field = FIELD_MARKERS.get(marker) if marker is not None else None
-        if field is not None:
-            for open_element in self.stack:
-                card = open_element.card
-                if card is not None and card[field] is None:
-                    card[field] = element
-                    element.pieces = []
+        is_field = field is not None and bool(self.lacking[field])
+        if is_field:
+            for _, card in self.lacking[field]:
+                card[field] = element
+            self.lacking[field].clear()
         if tag == "a":
-            for open_element in self.stack:
-                if open_element.pieces is not None and open_element.link is None:
-                    open_element.link = element
+            for _, open_element in self.unlinked:
+                open_element.link = element
+            self.unlinked.clear()
             element.href = attributes.get("href", "")
         if CARD_ATTR in attributes:
             card = {"ad_id": attributes[CARD_ATTR], "title": None, "region": None, "price": None}
-            element.card = card
             self.cards.append(card)
 
-        if tag not in VOID:
-            self.stack.append(element)
+        if is_field:
+            element.first = element.last = len(self.texts)
+        if tag in VOID:
+            return
+        if is_field:
+            self.open_fields += 1
+            self.unlinked.append((place, element))
+        if CARD_ATTR in attributes:
+            for waiting in self.lacking.values():
+                waiting.append((place, card))
+        self.stack.append(element)
+        self.places.setdefault(tag, []).append(place)
+        if tag in SPECIAL:
+            self.special.append(place)
+            if tag not in ("address", "div", "p"):
+                self.walls.append(place)
 
     def _close_in_table(self, names: frozenset[str]) -> None:
         """End the outermost open element of ``names`` inside the nearest table."""
-        found = -1
-        for i in range(len(self.stack) - 1, -1, -1):
-            if self.stack[i].tag in names:
-                found = i
-            elif self.stack[i].tag in ("table", "template"):
-                break
-        if found >= 0:
-            self._pop_through(found)
+        table = max(self._last("table"), self._last("template"))
+        inside = []
+        for places in (self.places.get(name, []) for name in names):
+            at = bisect_right(places, table)
+            inside += places[at : at + 1]
+        if inside:
+            self._pop_through(min(inside))
 
     def _close_list_item(self, names: tuple[str, ...]) -> None:
-        for i in range(len(self.stack) - 1, -1, -1):
-            name = self.stack[i].tag
-            if name in names:
-                self._pop_through(i)
-                return
-            if name in SPECIAL and name not in ("address", "div", "p"):
-                return
+        found = max(map(self._last, names))
+        if found >= 0 and (not self.walls or self.walls[-1] <= found):
+            self._pop_through(found)
 
     def handle_endtag(self, tag: str) -> None:
         self._flush()
@@ -240,23 +266,17 @@ class _CardParser(HTMLParser):
             if i >= 0:
                 self._pop_through(i)
             return
-        for i in range(len(self.stack) - 1, -1, -1):
-            name = self.stack[i].tag
-            if name == tag:
-                self._pop_through(i)
-                return
-            if name in SPECIAL:
-                return
+        found = self._last(tag)
+        if found >= 0 and (not self.special or self.special[-1] < found):
+            self._pop_through(found)
 
     def close(self) -> None:
         super().close()
         self._flush()
+        self._pop_through(0)
 
-
-def _text(element: _Element | None) -> str:
-    if element is None or element.pieces is None:
-        return ""
-    return "".join(element.pieces)
+    def text(self, element: _Element | None) -> str:
+        return "" if element is None or element.first is None else "".join(self.texts[element.first : element.last])
 
 
 def _url(title_element: _Element | None) -> str:
@@ -282,7 +302,7 @@ def parse_cards(html: str) -> list[Card]:
     kept = 0
     for index, card in enumerate(parser.cards):
         title_element = card["title"]
-        title = _text(title_element)
+        title = parser.text(title_element)
         if card["ad_id"] == "":
             reason = EMPTY_ID
         elif title_element is None:
@@ -302,8 +322,8 @@ def parse_cards(html: str) -> list[Card]:
                 ad_id=card["ad_id"],
                 title=title,
                 url=_url(title_element),
-                region=_text(card["region"]),
-                price=_text(card["price"]),
+                region=parser.text(card["region"]),
+                price=parser.text(card["price"]),
                 reason=reason,
             )
         )

@@ -278,41 +278,54 @@ def read_daily_page_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 # service statistics and coverage -------------------------------------------------
 
 
+def _counter_changes(key, chunks, state: GroupState):
+    """How new log rows of one attempt change its run's counters.
+
+    The row with the smallest call id counts. The state keeps its id and counters, so a
+    copy changes nothing, and a smaller id takes the place of the one counted before.
+    """
+    before = state.get if state.exists else None
+    best = before
+    for pdf in chunks:
+        for row in pdf[["call_id", *attempts.COUNTERS]].itertuples(index=False, name=None):
+            if best is None or row[0] < best[0]:
+                best = row
+    if best is before:
+        return
+    state.update(tuple(map(int, best)))
+    old = before[1:] if before else (0,) * len(attempts.COUNTERS)
+    yield pd.DataFrame([(key[0], *(int(new) - int(was) for new, was in zip(best[1:], old)))], columns=["run_id", *attempts.COUNTERS])
+
+
 def stream_enrichment_stats(
     log_stream: DataFrame, crawl_runs: DataFrame, out_dir: str, checkpoint: str, wait: bool = True
 ) -> StreamingQuery:
     """Keep per-run service counters current as attempt log rows stream in.
 
-    Each micro-batch appends its rows to a stored log partitioned by run,
-    then recomputes the counters of the runs it touched (a handful per batch,
-    collected as a list) from their whole stored log, so copies and
-    out-of-order rows resolve exactly as in the batch statistics. The
-    statistics table keeps one version per run and micro-batch.
+    The query's keyed state remembers what each attempt has added, so copies and rows out
+    of order come out as in the batch statistics, and no micro-batch reads earlier log
+    rows. Each one stores how it changes the counters of its runs; readers add these up.
     """
+    ship_package(log_stream.sparkSession)
+    counters = ", ".join(f"{name} bigint" for name in attempts.COUNTERS)
+    counted = attempts.attempt_counters(attempts.classified(log_stream), crawl_runs)
+    changes = counted.groupBy(*attempts.ATTEMPT_KEY).applyInPandasWithState(
+        _counter_changes,
+        outputStructType=f"run_id bigint, {counters}",
+        stateStructType=f"call_id bigint, {counters}",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # the stored log is partitioned by run, so reading back the touched runs
-        # prunes to their folders instead of scanning every earlier batch
-        batch.write.mode("overwrite").partitionBy("run_id").parquet(f"{out_dir}/log/batch_id={batch_id}")
-        touched = [r[0] for r in batch.select("run_id").distinct().collect()]
-        if not touched:
-            return
-        log = (
-            spark.read.parquet(f"{out_dir}/log")
-            .where(F.col("run_id").isin(touched) & (F.col("batch_id") <= batch_id))
-            .drop("batch_id")
-            # partition folders lose the column type; restore it
-            .withColumn("run_id", F.col("run_id").cast("bigint"))
-        )
-        stats = attempts.enrichment_stats(log, crawl_runs)
-        write_version(stats, f"{out_dir}/stats", batch_id)
+        per_run = batch.groupBy("run_id").agg(*[F.sum(name).alias(name) for name in attempts.COUNTERS])
+        write_version(per_run, out_dir, batch_id)
 
-    return _run(log_stream, handle, checkpoint, wait)
+    return _run(changes, handle, checkpoint, wait)
 
 
 def read_enrichment_stats(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_versions(spark.read.parquet(f"{out_dir}/stats"), ["run_id"])
+    return attempts.summed_counters(spark.read.parquet(out_dir))
 
 
 def stream_coverage_report(

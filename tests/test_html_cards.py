@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import time
+
+import pytest
+
 from coverlens.operators.extract import extract_listings, rejected_cards, snapshot_health
 from coverlens.operators.html_cards import parse_cards
 
@@ -136,3 +140,14 @@ def test_quarantine_keeps_unreadable_and_repeated_pages(spark):
     pages = spark.createDataFrame(rows, "snapshot_id bigint, run_id bigint, html string")
     got = sorted(r.snapshot_id for r in quarantined_pages(snapshot_health(pages)).collect())
     assert got == [2, 3]
+
+
+@pytest.mark.parametrize("tags", ["<b>", "<div>", "<li><b>", "<b></i>x", '<div data-item-id="1"><b data-marker="item-price">'])
+def test_time_grows_with_the_number_of_tags(tags):
+    def seconds(n):
+        start = time.perf_counter()
+        parse_cards(tags * n)
+        return time.perf_counter() - start
+
+    seconds(2000)
+    assert seconds(100_000) < 30 * max(seconds(10_000), 0.02)
