@@ -24,6 +24,8 @@ CATALOG_COLUMNS = (
 # shortest trimmed part number that is matched inside listing titles
 MIN_PART_NUMBER = 5
 
+BLANK_KEY = "blank_key"  # the problem of a row that lacks a part of its combination
+
 
 def row_copies(df: DataFrame, columns) -> DataFrame:
     """Distinct rows (nulls equal) with ``copies``, their number of occurrences."""
@@ -46,7 +48,7 @@ def catalog_problem(catalog: DataFrame):
         e = F.coalesce(has_edge_space(F.col(p)), F.lit(False))
         blank = b if blank is None else blank | b
         padded = e if padded is None else padded | e
-    return F.when(blank, F.lit("blank_key")).when(padded, F.lit("padded_key"))
+    return F.when(blank, F.lit(BLANK_KEY)).when(padded, F.lit("padded_key"))
 
 
 def catalog_validation(catalog: DataFrame) -> DataFrame:

@@ -26,7 +26,9 @@ from coverlens.operators import (
     coverage,
     extract,
     merge,
+    offers,
     registry,
+    repairs,
     service,
     supply,
     timeline,
@@ -662,3 +664,28 @@ def refresh_stored_tables(spark: SparkSession, folder: str, store: str | None =
     """
     digest = hashlib.sha256(os.path.normpath(folder).encode()).hexdigest()[:16]
     return refresh.refresh_stored_tables(spark, folder, store or f"{checkpoint_root(spark)}/coverlens/tables-{digest}")
+
+
+def repaired_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """A clean catalog with one spelling for each combination, written as a table; incomplete rows go to a side table."""
+    t = Tables(spark, folder)
+    repairs.incomplete_rows(t.catalog_entries).write.parquet(work_dir(spark, "incomplete-catalog"))
+    return stored(repairs.repaired_catalog(t.enriched_ads, t.catalog_entries), "repaired-catalog")
+
+
+def restated_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole export with each title's newest classification, written as a table."""
+    t = Tables(spark, folder)
+    return stored(repairs.restated_history(t.enriched_ads, stored(_answered(t), "enriched-listings"), t.crawl_runs), "restated-history")
+
+
+def gap_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog titles in gaps for which there are listings after all, wherever these are filed."""
+    t = Tables(spark, folder)
+    return offers.gap_offers(t.enriched_ads, t.catalog_entries)
+
+
+def catalog_market_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """What the marketplace charges for the closest offers to each catalog line."""
+    t = Tables(spark, folder)
+    return offers.catalog_market_prices(t.enriched_ads, t.catalog_entries)

@@ -7,8 +7,7 @@ in storage with a checkpoint, so a stopped job resumes where it stopped.
 Results that are upserted are stored as *versions*: every micro-batch writes
 its rows under ``batch_id=<n>``, overwriting that folder if the batch is
 replayed after a failure, so each batch lands exactly once. Readers fold the
-versions into the current table (latest version per key, or a merge of
-partial aggregates). Appending versions instead of rewriting one table keeps
+versions into the current table by merging partial aggregates. Appending versions instead of rewriting one table keeps
 each micro-batch's write proportional to its own input.
 """
 
@@ -17,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -54,15 +53,6 @@ def write_version(df: DataFrame, out_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
 
-def latest_versions(versions: DataFrame, keys: list[str]) -> DataFrame:
-    """The newest stored version of every key."""
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return versions.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1).drop("_v", "batch_id")
-
-
-# listings ----------------------------------------------------------------------
-
-
 def stream_extract_listings(pages: DataFrame, out_dir: str, checkpoint: str, wait: bool = True) -> StreamingQuery:
     """Append every streamed page's listings to a Parquet table, exactly once.
 
