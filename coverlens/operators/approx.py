@@ -2,7 +2,8 @@
 
 Distinct counts use HyperLogLog sketches (``hll_sketch_agg``, whose sketch
 is one compact binary buffer that merges across partitions and can be
-stored and unioned later), quantiles the Greenwald-Khanna summaries of
+stored and unioned later), the coverage report theta sketches, which also
+intersect, quantiles the Greenwald-Khanna summaries of
 ``percentile_approx``, and heavy hitters a count per item combined map-side.
 All of them merge partial results per partition, so none needs a group's
 rows in one place.
@@ -10,7 +11,7 @@ rows in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverlens.functions.keys import KEY, normalize_keys, null_as_empty
@@ -18,14 +19,14 @@ from coverlens.operators.supply import priced_listings
 
 # log2 of the sketch size: 2^16 buckets, about 0.4 % relative standard error
 SKETCH_LG_K = 16
+# log2 of the keys that a theta sketch keeps: 0.2 % standard error for distinct counts, and more for
+# an intersection that is small beside the union, by the root of their ratio
+THETA_LG_K = 18
+SKETCH_TASKS = 256
 # rank accuracy of the quantile summaries: rank error is at most n / ACCURACY
 QUANTILE_ACCURACY = 10_000
 
 
-def _key_hash(cols):
-    return F.xxhash64(*[F.col(c) for c in cols])
-
-
 def _estimate(c):
     return F.hll_sketch_estimate(F.hll_sketch_agg(c, SKETCH_LG_K)).cast("double")
 
@@ -33,25 +34,25 @@ def _estimate(c):
 def approx_coverage_report(enriched: DataFrame, catalog: DataFrame) -> DataFrame:
     """Estimated distinct catalog keys, covered keys and covered percent, one row.
 
-    Keys travel as 64-bit hashes. The covered estimate sketches the catalog
-    keys that also occur among the listing keys; both sketches are built in
-    one aggregation over the tagged hashes.
+    Catalog and listing keys each go into a theta sketch, and the covered keys are
+    estimated from the intersection of the two. So nothing is joined or made distinct, and
+    only sketches are shuffled. Up to ``2 ** THETA_LG_K`` keys the sketches are exact.
     """
-    cat = normalize_keys(catalog.select(*KEY)).select(_key_hash(KEY).alias("_h"))
-    listed = normalize_keys(enriched.select(*KEY)).select(_key_hash(KEY).alias("_h")).distinct()
-    covered = cat.distinct().join(listed, "_h", "left_semi")
-    tagged = cat.withColumn("_covered", F.lit(False)).unionByName(covered.withColumn("_covered", F.lit(True)))
-    est = tagged.agg(
-        _estimate(F.when(~F.col("_covered"), F.col("_h"))).alias("t"),
-        _estimate(F.when(F.col("_covered"), F.col("_h"))).alias("c"),
-    )
-    t = F.coalesce(F.col("t"), F.lit(0.0))
-    c = F.coalesce(F.col("c"), F.lit(0.0))
-    return est.select(
-        t.alias("est_total"),
-        c.alias("est_covered"),
-        F.coalesce(F.try_divide(c, t) * F.lit(100.0), F.lit(0.0)).alias("est_percentage"),
+    sides = [normalize_keys(rows.select(*KEY)).select(F.xxhash64(*KEY).alias("key"), F.lit(side).alias("side")) for side, rows in ((0, catalog), (1, enriched))]
+
+    def sketch(side: int) -> Column:
+        return F.theta_sketch_agg(F.when(F.col("side") == side, F.col("key")), F.lit(THETA_LG_K))
+
+    # sketches of many partitions are merged in many tasks before they meet in one
+    merged_in = F.spark_partition_id() % SKETCH_TASKS
+    both = sides[0].unionByName(sides[1]).groupBy(merged_in).agg(sketch(0).alias("catalog"), sketch(1).alias("listed"))
+    both = both.agg(*[F.theta_union_agg(side, F.lit(THETA_LG_K)).alias(side) for side in ("catalog", "listed")])
+    est = both.select(
+        F.coalesce(F.theta_sketch_estimate("catalog"), F.lit(0)).cast("double").alias("est_total"),
+        F.coalesce(F.theta_sketch_estimate(F.theta_intersection("catalog", "listed")), F.lit(0)).cast("double").alias("est_covered"),
     )
+    share = F.try_divide(F.col("est_covered"), F.col("est_total")) * F.lit(100.0)
+    return est.withColumn("est_percentage", F.coalesce(share, F.lit(0.0)))
 
 
 def approx_distinct_ads_per_combination(enriched: DataFrame) -> DataFrame:

@@ -94,6 +94,14 @@ def test_csv_keeps_odd_values(spark, scratch):
     assert sorted(map(tuple, back.collect())) == rows
 
 
+def test_coverage_estimate_of_more_keys_than_a_sketch_holds(spark):
+    def keys(start, stop):
+        return spark.range(start, stop).selectExpr("cast(id as string) group0", "'x' group1", "cast(null as string) group2")
+
+    est = approx.approx_coverage_report(keys(600_000, 2_000_000), keys(0, 1_000_000)).first()
+    assert abs(est.est_total - 1_000_000) < 20_000 and abs(est.est_covered - 400_000) < 8_000
+
+
 def test_approximations_within_bounds(spark, test_data_dir):
     folder = os.path.join(test_data_dir, "sf0.01")
     e = spark.read.parquet(f"{folder}/enriched_ads.parquet")
@@ -104,6 +112,9 @@ def test_approximations_within_bounds(spark, test_data_dir):
     assert abs(est.est_covered - exact.covered_combinations) <= 0.02 * exact.covered_combinations
     assert abs(est.est_percentage - exact.coverage_percentage) <= 3
 
+    none = approx.approx_coverage_report(e.limit(0), c.limit(0)).first()
+    assert tuple(none) == (0.0, 0.0, 0.0)
+
     ads = approx.approx_distinct_ads_per_combination(e).collect()
     exact_ads = {
         (r.group0, r.group1, r.group2): r.ads for r in jobs.combination_listing_counts(spark, folder).collect()
