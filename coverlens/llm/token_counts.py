@@ -1,14 +1,15 @@
 """Exact token counts of texts of any length.
 
-A huge document is never encoded in one go. It is cut into chunks that overlap,
-each encoded by itself, with the offset at which every piece of text ends. A chunk
-may start or stop in the middle of a word, so its edges are wrong; but from a place
-where both chunks see a piece end before white space, a tokenizer that splits at
-white space goes on alike in both. The counts are spliced there. If an overlap holds
-no such place (one very long word), it is widened until one is found.
+A huge document is never encoded in one go. It is cut into chunks that overlap, and
+each is encoded by itself, with the offset at which every token ends. A chunk may
+start or stop in the middle of a word, so its edges are wrong. But where a token of
+both chunks ends between a word and white space, a tokenizer that splits there goes on
+alike in both: the counts are spliced at the first such place. If an overlap holds
+none (one very long word), it is widened until it does or the text ends.
 
 Null and empty texts have no tokens. Special strings inside a text count as the
-tokenizer reads them by default. Repeated rows are counted each.
+tokenizer reads them by default. Repeated rows are counted each, and a table without
+rows gives none. Only ``doc_id`` and ``text`` are read, whatever other columns there are.
 """
 
 from __future__ import annotations
@@ -28,10 +29,9 @@ from coverlens.sources.tables import Tables
 
 CHUNK, OVERLAP = 16_384, 256  # characters
 SLICE_ROWS = 200  # texts encoded at a time
-REMEMBERED = 500_000  # pieces whose counts each Python worker keeps
 
-# White space, then other characters. \x1c to \x1f are white space to Python but not to tokenizers.
-PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+# The last character of a word before white space. \x1c to \x1f are white space to Python but not to tokenizers.
+WORD_END = re.compile(r"[\S\x1c-\x1f](?=[^\S\x1c-\x1f])")
 
 _counters: dict[str, "TokenCounter"] = {}
 
@@ -42,45 +42,41 @@ class TokenCounter:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         self.tokenizer, self.chunk, self.overlap = Tokenizer.from_file(path), chunk, overlap
-        self.known: dict[str, int] = {}
 
     def counts(self, texts: list[str]) -> list[int]:
         """Tokens of each whole text."""
         long = self.chunk + self.overlap
-        short = iter(self._piece_counts([PIECE.findall(t) for t in texts if len(t) <= long]))
-        return [sum(next(short)) if len(t) <= long else self._spliced(t) for t in texts]
-
-    def _piece_counts(self, chunks: list[list[str]]) -> list[list[int]]:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list({piece for pieces in chunks for piece in pieces if piece not in self.known})
-        self.known.update(zip(new, map(len, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        return [list(map(self.known.__getitem__, pieces)) for pieces in chunks]
-
-    def _ends(self, text: str, start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
-        """Where each piece of a chunk ends in the text, and the chunk's tokens up to there."""
-        pieces = PIECE.findall(text, start, stop)
-        (counts,) = self._piece_counts([pieces])
-        return start + np.cumsum(list(map(len, pieces))), np.cumsum(counts)
+        short = iter(self.tokenizer.encode_batch_fast([t for t in texts if len(t) <= long], add_special_tokens=False))
+        return [len(next(short)) if len(t) <= long else self._spliced(t) for t in texts]
+
+    def _ends(self, text: str, start: int, stop: int) -> np.ndarray:
+        """Where in the text each token of a chunk ends."""
+        offsets = self.tokenizer.encode(text[start:stop], add_special_tokens=False).offsets
+        return start + np.array([end for _, end in offsets], np.int64)
 
     def _spliced(self, text: str) -> int:
-        total, start, counted = 0, 0, 0  # counted: tokens of this chunk before the place it was spliced at
-        while True:
-            following, overlap = start + self.chunk, self.overlap
-            while True:
-                stop = following + overlap
-                ends, counts = self._ends(text, start, stop)
-                if stop >= len(text):
-                    return total + int(counts[-1]) - counted
-                next_ends, next_counts = self._ends(text, following, stop)
-                # pieces cut off by the end of the chunks are left out
-                common = np.intersect1d(ends[:-1], next_ends[:-1])
-                if len(common):
-                    break
-                overlap *= 2
-            total += int(counts[np.searchsorted(ends, common[0])]) - counted
-            counted = int(next_counts[np.searchsorted(next_ends, common[0])])
-            start = following
+        total, start, stop = 0, 0, self.chunk + self.overlap
+        since = 0  # tokens up to here are in the total
+        ends = self._ends(text, start, stop)
+        while stop < len(text):
+            following = stop - self.overlap
+            next_ends = self._ends(text, following, stop + self.chunk)
+            place = _common_end(text, following, stop, ends, next_ends)
+            while place is None and stop < len(text):
+                stop += stop - following
+                ends, next_ends = self._ends(text, start, stop), self._ends(text, following, stop + self.chunk)
+                place = _common_end(text, following, stop, ends, next_ends)
+            if place is None:
+                break
+            total += int(((ends > since) & (ends <= place)).sum())
+            since, start, stop, ends = place, following, stop + self.chunk, next_ends
+        return total + int((ends > since).sum())
+
+
+def _common_end(text: str, start: int, stop: int, ends: np.ndarray, next_ends: np.ndarray) -> int | None:
+    """The first end of a word in an overlap at which a token of both chunks ends."""
+    both = set(ends[ends > start].tolist()).intersection(next_ends[next_ends < stop].tolist())
+    return next((m.end() for m in WORD_END.finditer(text, start, stop) if m.end() in both), None)
 
 
 def counter(path: str) -> TokenCounter:

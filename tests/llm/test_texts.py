@@ -43,15 +43,19 @@ def test_token_files_hold_the_corpus_in_order(documents, no_documents):
 
 
 @settings(max_examples=80, deadline=None)
-@given(st.lists(st.sampled_from(["a", "bc", "1", ".", " ", "  ", "\n", "\t", "'s", "é", " ", "\x1c", "\x85", "漢", "<|endoftext|>"]), max_size=200))
+@given(st.lists(st.sampled_from(["a", "bc", "1", ".", " ", "  ", "\n", "\t", "'s", "é", " ", "\x1c", "\x85", "漢", "\U0001f9ff", "<|endoftext|>"]), max_size=200))
 def test_spliced_counts_equal_those_of_whole_texts(parts):
     text = "".join(parts)
-    counter = token_counts.TokenCounter.__new__(token_counts.TokenCounter)
-    counter.tokenizer, counter.chunk, counter.overlap, counter.known = TOKENIZER, 20, 3, {}
-    assert counter.counts([text]) == [len(TOKENIZER.encode(text, add_special_tokens=False))]
+    assert SMALL_CHUNKS.counts([text, text[:7]]) == [len(TOKENIZER.encode(t, add_special_tokens=False)) for t in (text, text[:7])]
 
 
 TOKENIZER = Tokenizer.from_file(BYTE_FILE)
+SMALL_CHUNKS = token_counts.TokenCounter(BYTE_FILE, chunk=20, overlap=3)
+
+
+def test_overlaps_widen_over_a_very_long_word():
+    text = "some words " * 3000 + "longword" * 9000 + " and more" * 4000
+    assert token_counts.TokenCounter(BYTE_FILE).counts([text]) == [len(TOKENIZER.encode(text, add_special_tokens=False))]
 
 
 def test_token_counts_of_odd_rows(documents, no_documents):
