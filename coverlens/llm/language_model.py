@@ -3,9 +3,11 @@
 The probability of a word is that of its class times that of the word in its class,
 each a softmax over weights of features of the words before it: the last word, the
 one before that, and both together. Features are hashed into a table of fixed size.
-The commonest words are in classes by frequency; all others are in classes by their
-ending, inside which their counts decide. All weights start at zero, which is the
-model of plain word counts.
+The commonest words are in classes by frequency, all others in classes by their
+ending. The choices in such a class are groups of words, so that every word of the
+vocabulary, whatever its size, is predicted from the words before it down to its group;
+inside a group word counts decide. All weights start at zero, which is the model of
+plain word counts.
 
 Training passes over the training documents once, in rounds. In a round each task
 takes gradient steps on its own documents and reports how far it moved the weights;
@@ -16,6 +18,8 @@ are looked up in each task, the others by a join.
 
 Null and empty texts are only the end of a text. Documents with a null id are trained
 on. Repeated rows count each time. Without training documents, words have equal chances.
+Very long texts are learnt and scored whole. An empty table gives no rows, and columns
+other than ``doc_id`` and ``text`` are not read.
 """
 
 from __future__ import annotations
@@ -38,9 +42,10 @@ WIDTH = 64  # classes, and words in a class
 WORD_CLASSES = 32  # by frequency; the other 32 are by ending
 MODELLED = WORD_CLASSES * WIDTH
 ENDINGS = WIDTH - WORD_CLASSES
-FEATURES = 1 << 15
+GROUPS = ENDINGS * WIDTH  # of the words that have no choice of their own
+FEATURES = 1 << 16
 ROUNDS = 2
-STEP, BATCH = 0.3, 4096
+STEP, BATCH = 0.15, 4096
 MOST = np.float32(80)  # largest exponent of a choice, which keeps sums finite
 FEW_RUNS = 16  # so few runs are summed one by one
 SLICE_ROWS = 500  # texts held as arrays at a time
@@ -56,7 +61,7 @@ class Vocabulary(NamedTuple):
     counts: np.ndarray  # by rank
     tokens: int
     words: int
-    ending_mass: np.ndarray  # counts, each plus a half, of all words in each class by ending
+    group_mass: np.ndarray  # counts, each plus a half, of all words in each group
 
     @property
     def total(self) -> float:
@@ -68,17 +73,18 @@ class Vocabulary(NamedTuple):
         return int(self.codes(np.array([END]))[0])
 
     def codes(self, keys: np.ndarray) -> np.ndarray:
-        """The rank of each word, or ``LISTED`` plus its ending where it isn't listed."""
+        """The rank of each word, or ``LISTED`` plus its group where it isn't listed."""
         if not len(self.keys):
-            return LISTED + keys % ENDINGS
+            return LISTED + keys % GROUPS
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, self.ranks[at], LISTED + keys % ENDINGS)
+        return np.where(self.keys[at] == keys, self.ranks[at], LISTED + keys % GROUPS)
 
 
 def token_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A key for each word, then for the end of each text; and how many each text has.
 
-    The remainder of a key by ``ENDINGS`` tells the word's ending, the rest is a hash of the word.
+    The remainder of a key by ``ENDINGS`` tells the word's ending, the rest is a hash of the word. The
+    remainder by ``GROUPS`` is its group.
     """
     data, offsets = text_bytes(texts)
     starts, ends, first = word_spans(data, offsets)
@@ -98,11 +104,11 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     """``counts`` has each word's ``key`` and ``n``; at most ``LISTED`` of its rows are collected."""
     top = counts.orderBy(F.desc("n"), "key").limit(LISTED).toPandas()
     tokens, words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    mass = np.full(ENDINGS, 0.5)
-    for ending, n in counts.groupBy(F.pmod("key", F.lit(ENDINGS))).agg(F.sum(F.col("n") + 0.5)).collect():
-        mass[ending] += n
+    mass = np.full(GROUPS, 0.5)
+    for group, n in counts.groupBy(F.pmod("key", F.lit(GROUPS))).agg(F.sum(F.col("n") + 0.5)).collect():
+        mass[group] += n
     keys, n = top["key"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
-    np.subtract.at(mass, keys[:MODELLED] % ENDINGS, n[:MODELLED] + 0.5)
+    np.subtract.at(mass, keys[:MODELLED] % GROUPS, n[:MODELLED] + 0.5)
     order = np.argsort(keys)
     return Vocabulary(keys[order], order, n, int(tokens), int(words), mass)
 
@@ -126,18 +132,20 @@ class Softmax:
 
     def __init__(self, known: Vocabulary, weights: np.ndarray):
         self.weights, self.end = weights, known.end
-        counts = np.full(MODELLED, 0.0)
+        mass = np.zeros(WIDTH * WIDTH)  # of each choice in each class
         listed = known.counts[:MODELLED] + 0.5
-        counts[: len(listed)] = listed
-        mass = np.concatenate([counts.reshape(WORD_CLASSES, WIDTH).sum(1), known.ending_mass])
-        self.class_prior = np.log(np.maximum(mass, 1e-9)).astype(np.float32)
-        self.word_prior = np.log(np.maximum(counts, 1e-9)).astype(np.float32).reshape(WORD_CLASSES, WIDTH)
-        # the class of each code
-        endings = np.zeros(LISTED + ENDINGS, np.int64)
-        endings[known.ranks] = WORD_CLASSES + known.keys % ENDINGS
-        endings[LISTED:] = WORD_CLASSES + np.arange(ENDINGS)
-        endings[:MODELLED] = np.arange(MODELLED) // WIDTH
-        self.classes = endings
+        mass[: len(listed)] = listed
+        groups = np.arange(GROUPS)
+        # the place of each code: its class times WIDTH, plus its choice there
+        of_group = (WORD_CLASSES + groups % ENDINGS) * WIDTH + groups // ENDINGS
+        mass[of_group] = known.group_mass
+        self.places = np.zeros(LISTED + GROUPS, np.int64)
+        self.places[known.ranks] = of_group[known.keys % GROUPS]
+        self.places[LISTED:] = of_group
+        self.places[:MODELLED] = np.arange(MODELLED)
+        self.mass = mass.reshape(WIDTH, WIDTH)
+        self.class_prior = np.log(np.maximum(self.mass.sum(1), 1e-9)).astype(np.float32)
+        self.word_prior = np.log(np.maximum(self.mass, 1e-9)).astype(np.float32)
 
     def features(self, codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Three hashes for each word, of what stands before it in its text."""
@@ -161,15 +169,12 @@ class Softmax:
         chosen = scores[np.arange(len(right)), right]
         return np.log(np.maximum(chosen / total, 1e-30)), scores, total
 
-    def levels(self, codes: np.ndarray, features: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """For classes, then for words in their class: which words are concerned, priors, table rows, right choices."""
-        classes = self.classes[codes]
-        everywhere = np.arange(len(codes))
-        yield everywhere, self.class_prior, (features % np.uint64(FEATURES)).astype(np.int64), classes
-        inside = np.flatnonzero(codes < MODELLED)
-        within = mixed(features[:, inside] + classes[inside].astype(np.uint64), 14)
-        rows = (within % np.uint64(FEATURES)).astype(np.int64)
-        yield inside, self.word_prior[classes[inside]], rows, codes[inside] % WIDTH
+    def levels(self, codes: np.ndarray, features: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For classes, then for the choices in them: priors, table rows and right choices of each word."""
+        classes, choices = np.divmod(self.places[codes], WIDTH)
+        yield self.class_prior, (features % np.uint64(FEATURES)).astype(np.int64), classes
+        within = mixed(features + classes.astype(np.uint64), 14)
+        yield self.word_prior[classes], (within % np.uint64(FEATURES)).astype(np.int64), choices
 
 
 def _token_parts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -204,9 +209,7 @@ def _moves(batches: Iterator[pa.RecordBatch], known: Vocabulary, weights: np.nda
         features = model.features(codes, lengths)
         for at in range(0, len(codes), BATCH):
             some = slice(at, at + BATCH)
-            for _, prior, rows, right in model.levels(codes[some], features[:, some]):
-                if not len(right):
-                    continue
+            for prior, rows, right in model.levels(codes[some], features[:, some]):
                 _, wrong, total = model.step(prior, rows, right)
                 wrong /= total[:, None]
                 wrong[np.arange(len(right)), right] -= 1
@@ -260,20 +263,18 @@ def trained(coded: DataFrame, known: Vocabulary, rounds: int = ROUNDS) -> np.nda
 def _scored(batches: Iterator[pa.RecordBatch], known: Vocabulary, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Base and model scores (log10) of each text but for the counts of words that aren't listed."""
     model = Softmax(known, weights)
-    counts = np.full(LISTED + ENDINGS, np.nan)
+    counts = np.full(LISTED + GROUPS, np.nan)
     counts[: len(known.counts)] = known.counts
     base = np.nan_to_num(np.log10((counts + 0.5) / known.total))
-    mass = np.concatenate([np.ones(WORD_CLASSES), known.ending_mass])[model.classes]
-    inside = np.nan_to_num(np.log10((counts + 0.5) / mass))
-    inside[:MODELLED] = 0
+    inside = np.zeros(LISTED + GROUPS)  # the chance of each listed word in its group
+    inside[MODELLED:] = np.nan_to_num(np.log10((counts + 0.5) / model.mass.ravel()[model.places]))[MODELLED:]
     for batch in slices(batches, SLICE_ROWS):
         codes, lengths = _token_parts(batch)
         features, score = model.features(codes, lengths), inside[codes]
         for at in range(0, len(codes), BATCH):
             some = slice(at, at + BATCH)
-            for which, prior, rows, right in model.levels(codes[some], features[:, some]):
-                if len(right):
-                    score[at + which] += model.step(prior, rows, right)[0] / np.log(10)
+            for prior, rows, right in model.levels(codes[some], features[:, some]):
+                score[some] += model.step(prior, rows, right)[0] / np.log(10)
         first = np.cumsum(lengths) - lengths
         sums = [np.add.reduceat(x, first) for x in (base[codes], score, (codes < LISTED).astype(np.int64))]
         columns = [*(batch.column(c) for c in ("row_no", "doc_id", "held_out")), pa.array(lengths), *map(pa.array, sums)]
@@ -302,7 +303,8 @@ def scores(documents: DataFrame, held_out: Column) -> DataFrame:
         lambda batches: _scored(batches, known, weights),
         "row_no long, doc_id long, held_out boolean, n_tokens long, base double, model double, listed long",
     )
-    mass = F.get(F.array(*[F.lit(float(m)) for m in known.ending_mass]), F.pmod("key", F.lit(ENDINGS)).cast("int"))
+    masses = F.split(F.lit(" ".join(map(str, known.group_mass.tolist()))), " ").cast("array<double>")
+    mass = F.get(masses, F.pmod("key", F.lit(GROUPS)).cast("int"))
     rare = coded.select("row_no", F.explode("rare").alias("key")).join(counts, "key", "left")
     n = F.coalesce("n", F.lit(0)) + 0.5
     rare = rare.groupBy("row_no").agg(

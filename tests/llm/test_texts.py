@@ -3,8 +3,10 @@
 import math
 import os
 import random
+import re
 import time
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -175,22 +177,34 @@ def test_scores_of_odd_rows(documents, no_documents):
     learned = [r for r in rows if not r.held_out]
     assert sum(r.score for r in learned) > sum(r.base_score for r in learned)
     assert sum(r.n_tokens for r in learned) == rows[0].train_tokens
+    found = sorted((str(r.doc_id), r.n_tokens, r.n_known, round(r.base_score, 6)) for r in rows)
+    assert found == sorted(plain_base_scores(documents.collect()))
     assert language_model.scores(no_documents, F.lit(False)).count() == 0
 
 
+def plain_base_scores(rows):
+    """Id, tokens, known tokens and score by word counts of each text, one text after the other."""
+    to_lower = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
+    tokens = [(r.doc_id, [*re.findall(r"[^\x20\x09-\x0D]+", (r.text or "").translate(to_lower)), None]) for r in rows]
+    counts = Counter(t for doc_id, one in tokens if doc_id is None or doc_id % 5 != 1 for t in one)
+    total = counts.total() + 0.5 * (len(counts) + 1)
+    for doc_id, one in tokens:
+        yield str(doc_id), len(one), sum(t in counts for t in one), round(sum(math.log10((counts[t] + 0.5) / total) for t in one), 6)
+
+
 def test_chances_of_all_words_add_up_to_one():
     keys = np.arange(5000, dtype=np.int64) * 7
     counts = np.arange(5000, 0, -1)
-    mass = np.full(language_model.ENDINGS, 0.5)
-    np.add.at(mass, keys[language_model.MODELLED :] % language_model.ENDINGS, counts[language_model.MODELLED :] + 0.5)
+    mass = np.full(language_model.GROUPS, 0.5)
+    np.add.at(mass, keys[language_model.MODELLED :] % language_model.GROUPS, counts[language_model.MODELLED :] + 0.5)
     known = language_model.Vocabulary(keys, np.arange(5000), counts, int(counts.sum()), 5000, mass)
     weights = np.random.default_rng(0).normal(size=(language_model.FEATURES, language_model.WIDTH)).astype(np.float32)
     model = language_model.Softmax(known, weights)
-    every = np.arange(5000)
+    groups = np.arange(language_model.GROUPS)
+    every = np.concatenate([np.arange(5000), language_model.LISTED + groups])  # and one unknown word in each group
     features = np.repeat(np.array([[3], [4], [5]], np.uint64), len(every), axis=1)
-    chance = np.zeros(len(every))
-    for which, prior, rows, right in model.levels(every, features):
-        chance[which] += model.step(prior, rows, right)[0]
-    rare = every >= language_model.MODELLED
-    chance[rare] += np.log((counts[rare] + 0.5) / mass[keys[rare] % language_model.ENDINGS])
-    assert np.exp(chance).sum() == pytest.approx(1, abs=0.05) and np.exp(chance).sum() < 1.001
+    chance = sum(model.step(prior, rows, right)[0].astype(float) for prior, rows, right in model.levels(every, features))
+    rare = np.arange(language_model.MODELLED, 5000)
+    chance[rare] += np.log((counts[rare] + 0.5) / mass[keys[rare] % language_model.GROUPS])
+    chance[5000:] += np.log(0.5 / mass)
+    assert np.exp(chance).sum() == pytest.approx(1, abs=1e-3)
