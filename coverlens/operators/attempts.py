@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coverlens.functions.keys import KEY
 from coverlens.functions.outcomes import (
     AUTH,
     BAD_BODY,
@@ -191,6 +192,18 @@ def service_error_breakdown(service_calls: DataFrame) -> DataFrame:
     )
 
 
+def attempt_combinations(service_calls: DataFrame) -> DataFrame:
+    """Log rows with the catalog key of each returned item in place of the body.
+
+    ``combinations`` is null where the attempt can't be used as returned.
+    """
+    keys = F.transform(
+        processed_items(F.col("body")), lambda item: F.struct(*[F.coalesce(item[k], F.lit("")).alias(k) for k in KEY])
+    )
+    usable = is_usable_answer(F.col("status"), F.col("body"))
+    return service_calls.select("call_id", *ATTEMPT_KEY, "sent_at", F.when(usable, keys).alias("combinations"))
+
+
 def answers(service_calls: DataFrame) -> DataFrame:
     """Each batch's answer: its lowest attempt that is usable as returned.
 

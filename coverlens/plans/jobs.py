@@ -24,6 +24,7 @@ from coverlens.operators import (
     client_rules,
     clusters,
     coverage,
+    crawl_plan as crawl_plans,
     extract,
     merge,
     offers,
@@ -629,6 +630,12 @@ def catalog_gap_trend(spark: SparkSession, folder: str) -> DataFrame:
     return timeline.catalog_gap_trend(t.enriched_ads, t.crawl_runs, t.catalog_entries)
 
 
+def crawl_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Which search to run in which region next, so that each crawl adds the most catalog coverage."""
+    t = Tables(spark, folder)
+    return crawl_plans.crawl_plan(t.enriched_ads, t.crawl_runs, t.catalog_entries)
+
+
 def gap_list_per_run(spark: SparkSession, folder: str) -> DataFrame:
     """Each crawl run's own prioritized gap list, written as a table."""
     t = Tables(spark, folder)

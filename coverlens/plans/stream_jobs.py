@@ -7,12 +7,14 @@ every run after the first is a restart.
 
 from __future__ import annotations
 
+from itertools import zip_longest
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverlens.session import work_dir
 from coverlens.sources.tables import Tables
-from coverlens.streaming import streams
+from coverlens.streaming import coverage_events, streams
 
 PARTS = 4  # restarts of the stream; each part is written by as many tasks as the session shuffles to
 
@@ -94,3 +96,27 @@ def stream_coverage_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     out = _run_chunks(spark, ads, ["_file_order"], start, "stream-coverage")
     return streams.read_coverage_report(spark, out)
+
+
+def stream_coverage_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """When a crawled listing first covered each catalog combination, and whether that closed a gap of the export."""
+    t = Tables(spark, sf_dir)
+    scratch = work_dir(spark, "stream-events")
+    sources = {
+        "pages": (t.snapshots, ARRIVAL),
+        "log": (t.service_calls.withColumn("_file_order", F.monotonically_increasing_id()), ["_file_order"]),
+    }
+    parts, landed = [], []
+    for name, (table, order) in sources.items():
+        parts.append(_chunked(table, order, f"{scratch}/{name}"))
+        landing = f"{scratch}/{name}/landing"
+        table.limit(0).write.parquet(landing)  # a stream needs its folder
+        landed.append((landing, table.schema))
+    out = f"{scratch}/out"
+    for chunks in zip_longest(*parts):
+        for chunk, (landing, _) in zip(chunks, landed):
+            if chunk:
+                spark.read.parquet(chunk).write.mode("append").parquet(landing)
+        pages, log = [streams.file_stream(spark, landing, schema, FILES) for landing, schema in landed]
+        coverage_events.stream_coverage_events(pages, log, t.crawl_runs, t.catalog_entries, out, f"{scratch}/checkpoint")
+    return coverage_events.read_coverage_events(spark, out, t.enriched_ads)

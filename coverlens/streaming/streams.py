@@ -36,7 +36,7 @@ def file_stream(spark: SparkSession, landing_dir: str, schema: StructType, files
     )
 
 
-def _run(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, wait: bool) -> StreamingQuery:
+def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, wait: bool) -> StreamingQuery:
     query = (
         stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
@@ -87,7 +87,7 @@ def stream_page_dedup(pages: DataFrame, out_dir: str, checkpoint: str, wait: boo
         )
         write_version(part, out_dir, batch_id)
 
-    return _run(pages.select("run_id", "page_no", "arrived_at", "snapshot_id"), handle, checkpoint, wait)
+    return run_stream(pages.select("run_id", "page_no", "arrived_at", "snapshot_id"), handle, checkpoint, wait)
 
 
 def read_page_dedup(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -156,7 +156,7 @@ def stream_first_seen_ads(pages: DataFrame, out_dir: str, checkpoint: str, wait:
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_version(batch, out_dir, batch_id)
 
-    return _run(firsts, handle, checkpoint, wait)
+    return run_stream(firsts, handle, checkpoint, wait)
 
 
 def read_first_seen_ads(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -178,7 +178,7 @@ def stream_listing_registry(pages: DataFrame, out_dir: str, checkpoint: str, wai
         write_version(registry.registry_state(batch), f"{out_dir}/state", batch_id)
         write_version(registry.ad_run_pairs(batch), f"{out_dir}/runs", batch_id)
 
-    return _run(sighted, handle, checkpoint, wait)
+    return run_stream(sighted, handle, checkpoint, wait)
 
 
 def read_listing_registry(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -238,7 +238,7 @@ def stream_daily_page_counts(pages: DataFrame, out_dir: str, checkpoint: str, gr
 
     source = pages.withColumn("_readable", F.col("html").isNotNull())
     cards = extract.page_cards(source, ("snapshot_id", "fetched_at", "arrived_at", "_readable"), include_unreadable=True)
-    return _run(cards, handle, checkpoint, wait)
+    return run_stream(cards, handle, checkpoint, wait)
 
 
 def _emitted_days(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame | None:
@@ -311,7 +311,7 @@ def stream_enrichment_stats(
         per_run = batch.groupBy("run_id").agg(*[F.sum(name).alias(name) for name in attempts.COUNTERS])
         write_version(per_run, out_dir, batch_id)
 
-    return _run(changes, handle, checkpoint, wait)
+    return run_stream(changes, handle, checkpoint, wait)
 
 
 def read_enrichment_stats(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -346,7 +346,7 @@ def stream_coverage_report(
         )
         write_version(report, f"{out_dir}/reports", batch_id)
 
-    return _run(enriched_stream, handle, checkpoint, wait)
+    return run_stream(enriched_stream, handle, checkpoint, wait)
 
 
 def read_coverage_report(spark: SparkSession, out_dir: str) -> DataFrame:
