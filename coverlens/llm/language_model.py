@@ -29,6 +29,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +51,6 @@ MOST = np.float32(80)  # largest exponent of a choice, which keeps sums finite
 FEW_RUNS = 16  # so few runs are summed one by one
 SLICE_ROWS = 500  # texts held as arrays at a time
 END = np.int64(1 << 40)  # stands for the end of a text
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 class Vocabulary(NamedTuple):
@@ -81,12 +81,12 @@ class Vocabulary(NamedTuple):
 
 
 def token_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A key for each word, then for the end of each text; and how many each text has.
+    """A key for each word, with A to Z in lower case, then for the end of each text; and how many each text has.
 
     The remainder of a key by ``ENDINGS`` tells the word's ending, the rest is a hash of the word. The
     remainder by ``GROUPS`` is its group.
     """
-    data, offsets = text_bytes(texts)
+    data, offsets = text_bytes(pc.ascii_lower(texts))
     starts, ends, first = word_spans(data, offsets)
     last = data[ends - 1].astype(np.uint64) * np.uint64(256) + data[np.maximum(ends - 2, starts)]
     hashes = hash_spans(data, starts, ends) >> np.uint64(1 + 5)
@@ -287,7 +287,7 @@ def scores(documents: DataFrame, held_out: Column) -> DataFrame:
     The model learns from the documents where ``held_out`` is false.
     """
     ship_package(documents.sparkSession)
-    text = F.translate(document_text(), _UPPER, _LOWER).alias("text")
+    text = document_text().alias("text")
     rows = documents.select(
         F.monotonically_increasing_id().alias("row_no"), F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(False)).alias("held_out"), text
     )
