@@ -47,6 +47,7 @@ GROUPS = ENDINGS * WIDTH  # of the words that have no choice of their own
 FEATURES = 1 << 16
 ROUNDS = 2
 STEP, BATCH = 0.15, 4096
+TASK_TOKENS = 1_000_000  # learnt from by a task at least, so that what it reports stays small beside them
 MOST = np.float32(80)  # largest exponent of a choice, which keeps sums finite
 FEW_RUNS = 16  # so few runs are summed one by one
 SLICE_ROWS = 500  # texts held as arrays at a time
@@ -253,6 +254,7 @@ def trained(coded: DataFrame, known: Vocabulary, rounds: int = ROUNDS) -> np.nda
     weights = np.zeros((FEATURES, WIDTH), np.float32)
     for k in range(rounds):
         part = coded.where(~F.col("held_out") & (F.pmod(F.xxhash64("row_no"), F.lit(rounds)) == k)).select("codes")
+        part = part.coalesce(1 + known.tokens // rounds // TASK_TOKENS)
         moves = part.mapInArrow(lambda batches, w=weights: _moves(batches, known, w), "feature long, seen long, move binary")
         moves = moves.repartition("feature").mapInArrow(_averaged, "feature long, move binary").toPandas()
         if len(moves):
