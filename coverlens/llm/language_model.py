@@ -49,6 +49,7 @@ ROUNDS = 2
 STEP, BATCH = 0.15, 4096
 TASK_TOKENS = 1_000_000  # learnt from by a task at least, so that what it reports stays small beside them
 MOST = np.float32(80)  # largest exponent of a choice, which keeps sums finite
+FEATURE_MOST = np.float32(26)  # the same for each of its three weights
 FEW_RUNS = 16  # so few runs are summed one by one
 SLICE_ROWS = 500  # texts held as arrays at a time
 END = np.int64(1 << 40)  # stands for the end of a text
@@ -132,7 +133,7 @@ class Softmax:
     """The two levels of the model over one table of feature weights."""
 
     def __init__(self, known: Vocabulary, weights: np.ndarray):
-        self.weights, self.end = weights, known.end
+        self.weights, self.end, self.factors = weights, known.end, None
         mass = np.zeros(WIDTH * WIDTH)  # of each choice in each class
         listed = known.counts[:MODELLED] + 0.5
         mass[: len(listed)] = listed
@@ -145,8 +146,9 @@ class Softmax:
         self.places[LISTED:] = of_group
         self.places[:MODELLED] = np.arange(MODELLED)
         self.mass = mass.reshape(WIDTH, WIDTH)
-        self.class_prior = np.log(np.maximum(self.mass.sum(1), 1e-9)).astype(np.float32)
-        self.word_prior = np.log(np.maximum(self.mass, 1e-9)).astype(np.float32)
+        share = np.maximum(self.mass / self.mass.sum(), 1e-25).astype(np.float32)
+        self.shares = share.sum(1), share
+        self.priors = tuple(map(np.log, self.shares))
 
     def features(self, codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Three hashes for each word, of what stands before it in its text."""
@@ -158,24 +160,41 @@ class Softmax:
         last, skipped = last.astype(np.uint64), skipped.astype(np.uint64)
         return np.stack([mixed(last, 11), mixed(skipped, 12), mixed(last * np.uint64(1 << 20) + skipped, 13)])
 
-    def step(self, prior: np.ndarray, rows: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Natural log of the chance of each right choice; the weight of every choice, and their sums."""
+    def chances(self, prior: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The chance of every choice."""
         scores = _taken(self.weights, rows[0])
         scores += prior
         for more in rows[1:]:
             scores += _taken(self.weights, more)
         np.minimum(scores, MOST, out=scores)
         np.exp(scores, out=scores)
-        total = np.einsum("ij->i", scores)
-        chosen = scores[np.arange(len(right)), right]
-        return np.log(np.maximum(chosen / total, 1e-30)), scores, total
-
-    def levels(self, codes: np.ndarray, features: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For classes, then for the choices in them: priors, table rows and right choices of each word."""
+        scores /= np.einsum("ij->i", scores)[:, None]
+        return scores
+
+    def log_chances(self, codes: np.ndarray, features: np.ndarray) -> np.ndarray:
+        """Natural log of the chance of each code's class and choice.
+
+        Multiplies exponentials of the weights, which are worked out once for the whole table.
+        """
+        if self.factors is None:
+            self.factors = np.exp(np.minimum(self.weights, FEATURE_MOST))
+        logs = np.zeros(len(codes))
+        for share, rows, right in self.levels(codes, features, self.shares):
+            odds = _taken(self.factors, rows[0])
+            odds *= share
+            for more in rows[1:]:
+                odds *= _taken(self.factors, more)
+            logs += np.log(np.maximum(odds[np.arange(len(right)), right] / np.einsum("ij->i", odds), 1e-30))
+        return logs
+
+    def levels(
+        self, codes: np.ndarray, features: np.ndarray, known: tuple[np.ndarray, np.ndarray]
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For classes, then for the choices in them: what is ``known`` of them, table rows and right choices of each word."""
         classes, choices = np.divmod(self.places[codes], WIDTH)
-        yield self.class_prior, (features % np.uint64(FEATURES)).astype(np.int64), classes
+        yield known[0], (features % np.uint64(FEATURES)).astype(np.int64), classes
         within = mixed(features + classes.astype(np.uint64), 14)
-        yield self.word_prior[classes], (within % np.uint64(FEATURES)).astype(np.int64), choices
+        yield _taken(known[1], classes), (within % np.uint64(FEATURES)).astype(np.int64), choices
 
 
 def _token_parts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -210,9 +229,8 @@ def _moves(batches: Iterator[pa.RecordBatch], known: Vocabulary, weights: np.nda
         features = model.features(codes, lengths)
         for at in range(0, len(codes), BATCH):
             some = slice(at, at + BATCH)
-            for prior, rows, right in model.levels(codes[some], features[:, some]):
-                _, wrong, total = model.step(prior, rows, right)
-                wrong /= total[:, None]
+            for prior, rows, right in model.levels(codes[some], features[:, some], model.priors):
+                wrong = model.chances(prior, rows)
                 wrong[np.arange(len(right)), right] -= 1
                 flat = rows.ravel()
                 order = np.argsort(flat.astype(np.uint16), kind="stable")
@@ -275,8 +293,7 @@ def _scored(batches: Iterator[pa.RecordBatch], known: Vocabulary, weights: np.nd
         features, score = model.features(codes, lengths), inside[codes]
         for at in range(0, len(codes), BATCH):
             some = slice(at, at + BATCH)
-            for prior, rows, right in model.levels(codes[some], features[:, some]):
-                score[some] += model.step(prior, rows, right)[0] / np.log(10)
+            score[some] += model.log_chances(codes[some], features[:, some]) / np.log(10)
         first = np.cumsum(lengths) - lengths
         sums = [np.add.reduceat(x, first) for x in (base[codes], score, (codes < LISTED).astype(np.int64))]
         columns = [*(batch.column(c) for c in ("row_no", "doc_id", "held_out")), pa.array(lengths), *map(pa.array, sums)]

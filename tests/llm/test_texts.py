@@ -203,7 +203,9 @@ def test_chances_of_all_words_add_up_to_one():
     groups = np.arange(language_model.GROUPS)
     every = np.concatenate([np.arange(5000), language_model.LISTED + groups])  # and one unknown word in each group
     features = np.repeat(np.array([[3], [4], [5]], np.uint64), len(every), axis=1)
-    chance = sum(model.step(prior, rows, right)[0].astype(float) for prior, rows, right in model.levels(every, features))
+    chance = model.log_chances(every, features)
+    learnt = [model.chances(prior, rows)[np.arange(len(right)), right] for prior, rows, right in model.levels(every, features, model.priors)]
+    assert np.allclose(np.log(learnt).sum(axis=0), chance, atol=1e-3)
     rare = np.arange(language_model.MODELLED, 5000)
     chance[rare] += np.log((counts[rare] + 0.5) / mass[keys[rare] % language_model.GROUPS])
     chance[5000:] += np.log(0.5 / mass)
