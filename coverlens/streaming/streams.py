@@ -175,8 +175,10 @@ def stream_listing_registry(pages: DataFrame, out_dir: str, checkpoint: str, wai
     sighted = extract.extract_listings(pages, ("snapshot_id", "run_id", "fetched_at"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # both writes use the listings of one parse
         write_version(registry.registry_state(batch), f"{out_dir}/state", batch_id)
         write_version(registry.ad_run_pairs(batch), f"{out_dir}/runs", batch_id)
+        batch.unpersist()
 
     return run_stream(sighted, handle, checkpoint, wait)
 
@@ -219,7 +221,8 @@ def stream_daily_page_counts(pages: DataFrame, out_dir: str, checkpoint: str, gr
             (F.col("arrived_at") <= closes).alias("_on_time"),
             F.col("_readable"),
             F.size(F.filter("cards", lambda c: c["reason"].isNull())).alias("_listings"),
-        )
+            "arrived_at",
+        ).persist()  # the counts and the stream's clock come from one parse
         part = counted.groupBy("day").agg(
             F.count_if("_on_time").alias("pages"),
             F.count_if(F.col("_on_time") & F.col("_readable")).alias("readable"),
@@ -227,7 +230,8 @@ def stream_daily_page_counts(pages: DataFrame, out_dir: str, checkpoint: str, gr
             F.count_if(~F.col("_on_time")).alias("late"),
         )
         write_version(part, f"{out_dir}/counts", batch_id)
-        clock = batch.agg(F.max("arrived_at")).first()[0]
+        clock = counted.agg(F.max("arrived_at")).first()[0]
+        counted.unpersist()
         if clock is not None:
             totals = read_daily_page_counts(spark, out_dir)
             closing = totals.where(closing_time(F.col("day")) < F.lit(clock))
