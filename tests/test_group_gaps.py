@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import re
 
 import pytest
 
-from coverlens.plans import runs
+from coverlens.plans import jobs, runs
+from coverlens.sources.tables import Tables
+from tests.compare import rows_multiset
 
 KEYED = "run_id long, group0 string, group1 string, group2 string"
 CATALOG = "group0 string, group1 string, group2 string, marka string, model string"
@@ -42,3 +45,13 @@ def test_without_groups_or_catalog_there_are_no_gaps(spark, catalog):
     listings, groups = spark.createDataFrame([], KEYED), spark.createDataFrame([(1,)], "run_id long")
     assert runs.group_gap_rows(listings, "run_id", groups.limit(0), catalog).isEmpty()
     assert runs.group_gap_rows(listings, "run_id", groups, catalog.limit(0)).isEmpty()
+
+
+def test_a_replay_stores_each_runs_list_in_one_piece(spark, scratch, test_data_dir):
+    folder = os.path.join(test_data_dir, "odd")
+    t = Tables(spark, folder)
+    runs.replay_coverage_run(t.snapshots, t.service_calls, t.crawl_runs, t.catalog_entries, scratch)
+    gaps = spark.read.parquet(f"{scratch}/missing_coverage")
+    wanted = jobs.gap_list_per_run(spark, folder)
+    assert rows_multiset(gaps.select(*wanted.columns).collect()) == rows_multiset(wanted.collect())
+    assert len(gaps.inputFiles()) == gaps.select("run_id").distinct().count()
