@@ -1,10 +1,10 @@
-"""Pages are parsed a few at a time, however many a batch holds."""
+"""Pages are parsed and requests sent a few at a time, however many a batch holds."""
 
 from __future__ import annotations
 
 import pyarrow as pa
 
-from coverlens.operators import extract
+from coverlens.operators import extract, service
 
 # a page made up for the test
 PAGE = '<div data-item-id="7"><h3 data-marker="item-title">pump</h3></div>'
@@ -19,3 +19,20 @@ def test_a_large_batch_is_parsed_in_small_parts():
     rows = [r for p in parts for r in p.to_pylist()]
     assert [r["snapshot_id"] for r in rows] == list(range(n))
     assert [[c["title"] for c in r["cards"]] for r in rows] == [["pump"] if h else [] for h in html]
+
+
+def test_a_large_batch_of_requests_is_logged_in_small_parts():
+    n = 2 * service.REQUESTS_AT_ONCE + 1
+    sent = []
+
+    def transport(request_json, attempt, row):
+        sent.append(row["batch_no"])
+        return service.Reply(200, None, "{}", 1)
+
+    lane = service.Lane(transport, 0, sleep=lambda s: None)
+    columns = {"run_id": [1] * n, "batch_no": list(range(n)), "source": ["s"] * n, "data": [[]] * n, "n_titles": [0] * n, "max_attempts": [1] * n}
+    logs = service.sent_requests(iter([pa.RecordBatch.from_pydict(columns)]), lane)
+    first = next(logs)
+    assert sent == first["batch_no"].to_pylist() == list(range(service.REQUESTS_AT_ONCE))
+    rest = [b for log in logs for b in log["batch_no"].to_pylist()]
+    assert sent == first["batch_no"].to_pylist() + rest == list(range(n))
