@@ -36,9 +36,12 @@ def file_stream(spark: SparkSession, landing_dir: str, schema: StructType, files
     )
 
 
-def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, wait: bool) -> StreamingQuery:
+def run_stream(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, wait: bool, output_mode: str = "append"
+) -> StreamingQuery:
     query = (
         stream.writeStream.foreachBatch(handle)
+        .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -101,62 +104,29 @@ def read_page_dedup(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
-FIRST_SEEN_COLUMNS = ["ad_id", "snapshot_id", "run_id", "fetched_at", "title", "price"]
-FIRST_SEEN_SCHEMA = "ad_id string, snapshot_id bigint, run_id bigint, fetched_at timestamp, title string, price string"
-# the order that decides which sighting of an ad is its first
-ARRIVAL_ORDER = ["arrived_at", "snapshot_id", "card_pos"]
-
-
-def _arrival_key(row) -> tuple:
-    # nulls first, as in Spark's ascending order
-    return tuple((0, 0) if pd.isna(v) else (1, v) for v in row)
-
-
-def _announce_first(key, chunks, state: GroupState):
-    """One ad's rows in one micro-batch: its earliest sighting, unless the
-    ad was announced in an earlier batch. The rows arrive in Arrow-sized
-    chunks, so an ad on every page never has to fit in memory at once."""
-    if state.exists:
-        for _ in chunks:
-            pass
-        return
-    best, best_key = None, None
-    for pdf in chunks:
-        if pdf.empty:
-            continue
-        top = pdf.sort_values(ARRIVAL_ORDER, na_position="first", kind="mergesort").iloc[[0]]
-        k = _arrival_key(top[ARRIVAL_ORDER].iloc[0])
-        if best_key is None or k < best_key:
-            best, best_key = top, k
-    if best is not None:
-        state.update((True,))
-        yield best[FIRST_SEEN_COLUMNS]
-
-
 def stream_first_seen_ads(pages: DataFrame, out_dir: str, checkpoint: str, wait: bool = True) -> StreamingQuery:
     """Announce every listing once, from the first page in arrival order that has it.
 
-    The announced ads live in the query's keyed state store, one flag per ad,
-    so a micro-batch looks up only its own ads instead of reading back
-    everything announced so far. Per ad and batch the earliest
-    ``(arrived_at, snapshot_id, card_pos)`` sighting is announced; the state
-    and the versioned output both follow the batch id, so a replayed batch
-    announces the same rows again into the same version.
+    The query's keyed state holds each ad's first sighting: of the micro-batch that had the
+    ad first, the one with the smallest ``(arrived_at, snapshot_id, card_pos)``. A
+    micro-batch looks up only its own ads, reduced to one row each before the shuffle, and
+    announces those whose first sighting is its own. The time of a micro-batch is stored
+    with its offsets, so a replayed batch announces the same rows again into the same version.
     """
     ship_package(pages.sparkSession)
     listings = extract.extract_listings(pages, ("snapshot_id", "run_id", "fetched_at", "arrived_at"))
-    firsts = listings.select(*FIRST_SEEN_COLUMNS, "arrived_at", "card_pos").groupBy("ad_id").applyInPandasWithState(
-        _announce_first,
-        outputStructType=FIRST_SEEN_SCHEMA,
-        stateStructType="announced boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    order = ("batch_time", "arrived_at", "snapshot_id", "card_pos")
+    sighting = F.struct(*order, "run_id", "fetched_at", "title", "price")
+    firsts = listings.withColumn("batch_time", F.current_timestamp()).groupBy("ad_id").agg(
+        F.min(sighting).alias("first"), F.max("batch_time").alias("batch_time")
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, out_dir, batch_id)
+        new = batch.where(F.col("first.batch_time") == F.col("batch_time"))
+        columns = ("snapshot_id", "run_id", "fetched_at", "title", "price")
+        write_version(new.select("ad_id", *[f"first.{c}" for c in columns]), out_dir, batch_id)
 
-    return run_stream(firsts, handle, checkpoint, wait)
+    return run_stream(firsts, handle, checkpoint, wait, "update")
 
 
 def read_first_seen_ads(spark: SparkSession, out_dir: str) -> DataFrame:
