@@ -10,23 +10,29 @@ takes its label with the label's share as confidence. Any other title takes
 the label that a multinomial naive Bayes model finds most likely among those
 that share a word with it, or the most frequent label if none does.
 
-Training is a count and prediction a join with the counts, so neither the
-vocabulary nor the number of labels has to fit into a task.
+Training is a count. Prediction compares groups of titles with parts of the
+labels, so neither the vocabulary nor the number of labels has to fit into a task.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverlens.functions.keys import KEY, null_as_empty
-from coverlens.session import stored
+from coverlens.session import ship_package, stored
 
 # separator of the key parts inside one label string
 _SEP = "\u0001"
 SMOOTHING = 0.1  # times that every word counts as seen with every label
+TITLES_AT_ONCE = 50_000  # unseen titles that one task compares with a part of the labels
+LABELS_AT_ONCE = 128  # about the size of such a part
+TITLES_IN_MATRIX = 256  # titles whose scores for the part are in memory together
 
 
 def _terms(text: str) -> Column:
@@ -38,7 +44,7 @@ def _terms(text: str) -> Column:
 
 @dataclass
 class TitleModel:
-    """``memory`` has ``title, label, share``; ``terms`` has ``term, label, gain``; ``labels`` has ``label, rows, absent``."""
+    """``memory`` has ``title, label, share``; ``terms`` has ``term, label, gain``; ``labels`` has ``label, rows, absent, label_no``, numbered in order."""
 
     memory: DataFrame
     terms: DataFrame
@@ -59,14 +65,66 @@ class TitleModel:
         return listings.join(titles, "title", "left")
 
     def _guess(self, titles: DataFrame) -> DataFrame:
-        words = titles.select("title", F.explode(_terms("title")).alias("term")).groupBy("title", "term").agg(F.count("*").alias("times"))
-        known = words.join(self.terms.select("term").distinct(), "term", "left_semi").groupBy("title").agg(F.sum("times").alias("known"))
-        shared = words.join(self.terms, "term").groupBy("title", "label").agg(F.sum(F.col("times") * F.col("gain")).alias("gain"))
-        score = F.log("rows") + F.col("known") * F.col("absent") + F.col("gain")
-        scored = shared.join(known, "title").join(self.labels, "label").select("title", "label", score.alias("score"))
-        against_best = F.exp(F.col("score") - F.max("score").over(Window.partitionBy("title")))
-        best = scored.withColumn("odds", against_best).groupBy("title")
-        return best.agg(F.max(F.struct("odds", "label"))["label"].alias("guess"), (F.max("odds") / F.sum("odds")).alias("chance"))
+        """The likeliest label of each title that shares a word with one.
+
+        Titles times labels are far more than both, so their scores stay inside tasks: each
+        compares a group of titles with a part of the labels and passes on its best label
+        for each title.
+        """
+        ship_package(titles.sparkSession)
+        words = titles.select("title", F.explode(_terms("title")).alias("term"))
+        known = words.join(self.terms.select("term").distinct(), "term", "left_semi")
+        known = stored(known.groupBy("title").agg(F.collect_list("term").alias("terms")), "title-words")
+        groups = 1 + known.count() // TITLES_AT_ONCE
+        parts = 1 + self.labels.count() // LABELS_AT_ONCE
+        group = F.pmod(F.hash("title"), F.lit(groups))
+        labels = self.labels.withColumns({"prior": F.log("rows"), "part": F.pmod(F.hash("label"), F.lit(parts))})
+        needed = known.select(group.alias("group"), F.explode("terms").alias("term")).distinct()
+        gains = self.terms.join(needed, "term").join(labels, "label").select("group", "part", "term", "label_no", "gain", "prior", "absent")
+        each = known.select(group.alias("group"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"), "title", "terms")
+        tasks = each.groupBy("group", "part").cogroup(gains.groupBy("group", "part"))
+        best = tasks.applyInArrow(best_labels, "title string, label_no bigint, score double, odds double")
+        against_best = F.col("odds") * F.exp(F.col("score") - F.max("score").over(Window.partitionBy("title")))
+        best = best.withColumn("odds", against_best).groupBy("title")
+        best = best.agg(F.max(F.struct("score", "label_no"))["label_no"].alias("label_no"), (1 / F.sum("odds")).alias("chance"))
+        return best.join(self.labels, "label_no").select("title", F.col("label").alias("guess"), "chance")
+
+
+def best_labels(titles: pa.Table, gains: pa.Table) -> pa.Table:
+    """For each title its likeliest label among those in ``gains``, and the odds of all of them against it.
+
+    ``titles`` has ``title`` and ``terms``, ``gains`` has ``term, label_no, gain, prior, absent``.
+    Titles that share no term with a label are left out; of equally likely labels the last one is taken.
+    """
+    vocabulary = gains["term"].unique()
+    term = pc.index_in(gains["term"], value_set=vocabulary).to_numpy()
+    by_term = np.argsort(term, kind="stable")
+    starts = np.searchsorted(term[by_term], np.arange(len(vocabulary) + 1))
+    label_nos, first, label = np.unique(gains["label_no"].to_numpy(), return_index=True, return_inverse=True)
+    prior, absent = (gains[c].to_numpy()[first] for c in ("prior", "absent"))
+    label, gain = label[by_term], gains["gain"].to_numpy()[by_term]
+    known = pc.list_value_length(titles["terms"]).to_numpy()
+    ends = np.cumsum(known)
+    terms = pc.fill_null(pc.index_in(pc.list_flatten(titles["terms"]), value_set=vocabulary), -1).to_numpy()
+
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0))]
+    for start in range(0, len(known) if len(label_nos) else 0, TITLES_IN_MATRIX):
+        n = known[start : start + TITLES_IN_MATRIX]
+        held = terms[ends[start] - known[start] : ends[start + len(n) - 1]]
+        row = np.repeat(np.arange(len(n)), n)[held >= 0]
+        held = held[held >= 0]
+        sizes = starts[held + 1] - starts[held]
+        at = np.repeat(starts[held] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        cells = np.repeat(row, sizes) * len(label_nos) + label[at]
+        gained = np.bincount(cells, gain[at], len(n) * len(label_nos)).reshape(len(n), -1)
+        sharing = np.flatnonzero(gained.any(axis=1))
+        gained = gained[sharing]
+        score = np.where(gained > 0, prior + n[sharing, None] * absent + gained, -np.inf)
+        best = len(label_nos) - 1 - score[:, ::-1].argmax(axis=1)
+        top = score.max(axis=1)
+        found.append((start + sharing, label_nos[best], top, np.exp(score - top[:, None]).sum(axis=1)))
+    rows, label_no, score, odds = (np.concatenate(c) for c in zip(*found, strict=True))
+    return pa.table({"title": titles["title"].take(pa.array(rows)), "label_no": label_no, "score": score, "odds": odds})
 
 
 def train_title_model(rows: DataFrame) -> TitleModel:
@@ -80,10 +138,11 @@ def train_title_model(rows: DataFrame) -> TitleModel:
     sizes = terms.groupBy("label").agg(F.sum("n").alias("words"))
     labels = counts.groupBy("label").agg(F.sum("n").alias("rows")).join(sizes, "label", "left").crossJoin(vocabulary)  # one row
     absent = F.log(SMOOTHING / (F.coalesce("words", F.lit(0)) + SMOOTHING * F.greatest("vocabulary", F.lit(1))))
+    labels = labels.select("label", "rows", absent.alias("absent")).orderBy("label")
     return TitleModel(
         stored(memory, "title-memory"),
         terms.select("term", "label", F.log((F.col("n") + SMOOTHING) / SMOOTHING).alias("gain")),
-        stored(labels.select("label", "rows", absent.alias("absent")), "title-label-sizes"),
+        stored(labels.withColumn("label_no", F.monotonically_increasing_id()), "title-label-sizes"),
     )
 
 

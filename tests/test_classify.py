@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import os
+import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -49,3 +52,37 @@ def test_unseen_titles_take_the_likeliest_label(spark):
     }
     assert found["red pump"].confidence == 1 and found["nothing known"].confidence == 0.5
     assert 0.5 < found["old blue thing"].confidence < 1
+
+
+def test_scores_of_titles_and_labels_stay_inside_tasks(spark, monkeypatch, capsys):
+    monkeypatch.setattr(classify, "TITLES_AT_ONCE", 10)
+    monkeypatch.setattr(classify, "LABELS_AT_ONCE", 3)
+    monkeypatch.setattr(classify, "TITLES_IN_MATRIX", 2)
+    rows = [(f"pump w{i % 7} v{i % 5}", f"L{i % 11:02}") for i in range(150)] + [("pump w1", "L00")] * 3
+    titles = [f"w{i % 7} w{i % 4} pump v{i % 3} x{i}" for i in range(40)]
+    model = classify.train_title_model(spark.createDataFrame(rows, "title string, label string"))
+    found = model.label(spark.createDataFrame([(t,) for t in titles], "title string"))
+    capsys.readouterr()
+    found.explain()
+    assert not re.search(r"hashpartitioning\(title#\d+, label#\d+", capsys.readouterr().out)
+
+    def terms(title):
+        words = title.split()
+        return words + [f"{a} {b}" for a, b in zip(words, words[1:])]
+
+    held = Counter((term, label) for title, label in rows for term in terms(title))
+    sizes, vocabulary = Counter(label for _, label in rows), {term for term, _ in held}
+    words = {label: sum(n for (_, other), n in held.items() if other == label) for label in sizes}
+    smooth = classify.SMOOTHING
+
+    def score(title, label):
+        seen = [(held[term, label] + smooth) / (words[label] + smooth * len(vocabulary)) for term in terms(title) if term in vocabulary]
+        return math.log(sizes[label]) + sum(map(math.log, seen))
+
+    result = found.collect()
+    assert sorted(r.title for r in result) == sorted(titles)
+    for r in result:
+        scores = {label: score(r.title, label) for label in sizes}  # all labels hold "pump"
+        best = max(scores.values())
+        assert abs(scores[r.label] - best) < 1e-9
+        assert abs(r.confidence - 1 / sum(math.exp(s - best) for s in scores.values())) < 1e-9
